@@ -1,0 +1,19 @@
+"""Joins against small lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are shipped to every task; beyond it the
+# planner chooses (sort-merge or shuffled hash join).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it provably has at most ``max_rows`` rows, else ``df``.
+
+    The check reads at most ``max_rows + 1`` rows of the lookup, never the fact side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
