@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.config import PUBLISHED
-from shelfshare.plans import reports
-from shelfshare.plans.inputs import Cubes, ReportInputs
+from shelfshare.operators.classify import classify_lines, classify_market
+from shelfshare.operators.versions import newest_line_versions
+from shelfshare.plans import analytics, audits, reports
+from shelfshare.plans.inputs import CORE, FULL, Cubes, ReportInputs
+from shelfshare.sources.tables import read_table
 
 
 def _cubes(spark: SparkSession, base: str) -> Cubes:
@@ -95,3 +98,136 @@ def monthly_grocery_share(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_convenience_share(spark: SparkSession, base: str) -> DataFrame:
     return reports.monthly_channel_share(_cubes(spark, base), PUBLISHED, "CONVENIENCE")
+
+
+# Classification and monthly cubes ------------------------------------------
+
+def classify_brand_lines(spark: SparkSession, base: str) -> DataFrame:
+    inputs = ReportInputs.load(spark, base)
+    return classify_lines(newest_line_versions(inputs.raw.brand_lines),
+                          inputs.taxonomy(FULL), inputs.taxonomy(CORE))
+
+
+def classify_market_rows(spark: SparkSession, base: str) -> DataFrame:
+    inputs = ReportInputs.load(spark, base)
+    return classify_market(inputs.market, inputs.sub_map)
+
+
+def brand_monthly_cube(spark: SparkSession, base: str) -> DataFrame:
+    return _cubes(spark, base).brand
+
+
+def market_monthly_cube(spark: SparkSession, base: str) -> DataFrame:
+    return _cubes(spark, base).market
+
+
+# Analyses -----------------------------------------------------------------
+
+def like_for_like_channel_share(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.like_for_like_channel_share(_cubes(spark, base), PUBLISHED)
+
+
+def ytd_share_yoy_change(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.ytd_share_yoy_change(_cubes(spark, base), PUBLISHED)
+
+
+def monthly_share_rolling_3m(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.monthly_share_rolling_3m(_cubes(spark, base), PUBLISHED)
+
+
+def monthly_share_mom_change(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.monthly_share_mom_change(_cubes(spark, base), PUBLISHED)
+
+
+def monthly_share_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.monthly_share_anomalies(_cubes(spark, base), PUBLISHED)
+
+
+def monthly_channel_share_every_channel(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.monthly_channel_share_every_channel(_cubes(spark, base), PUBLISHED)
+
+
+def city_category_share(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.city_category_share(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def ytd_category_share_by_country(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.ytd_category_share_by_country(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def top_brands_by_category_month(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.top_brands_by_category_month(_cubes(spark, base), PUBLISHED)
+
+
+def top_cities_by_sales(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.top_cities_by_sales(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def distinct_stores_by_brand_month(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.distinct_stores_by_brand_month(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def approx_distinct_stores_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_distinct_stores_by_month(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def order_basket_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.order_basket_summary(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def approx_order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def approx_top_items_by_units(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_top_items_by_units(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def segment_channel_mix(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.segment_channel_mix(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def price_per_unit_by_brand_month(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.price_per_unit_by_brand_month(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def store_retention_ytd(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.store_retention_ytd(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def taxonomy_gap_full_vs_core(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.taxonomy_gap_full_vs_core(_cubes(spark, base), PUBLISHED)
+
+
+# Audits -------------------------------------------------------------------
+
+def unlisted_brand_audit(spark: SparkSession, base: str) -> DataFrame:
+    return audits.unlisted_brand_audit(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def unmapped_sub_category_audit(spark: SparkSession, base: str) -> DataFrame:
+    return audits.unmapped_sub_category_audit(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def unknown_city_audit(spark: SparkSession, base: str) -> DataFrame:
+    return audits.unknown_city_audit(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    return audits.duplicate_delivery_report(read_table(spark, base, "brand_lines"))
+
+
+def column_profile_brand_lines(spark: SparkSession, base: str) -> DataFrame:
+    return audits.column_profile(read_table(spark, base, "brand_lines"))
+
+
+def market_restatement_changes(spark: SparkSession, base: str) -> DataFrame:
+    return audits.market_restatement_changes(read_table(spark, base, "market_daily"))
+
+
+def late_row_impact(spark: SparkSession, base: str) -> DataFrame:
+    return audits.late_row_impact(read_table(spark, base, "brand_lines"), PUBLISHED)
+
+
+def quarantine_brand_lines(spark: SparkSession, base: str) -> DataFrame:
+    return audits.quarantined_versions(read_table(spark, base, "brand_lines"))
