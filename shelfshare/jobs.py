@@ -8,14 +8,17 @@ current versions and build one report with the published parameters
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.config import PUBLISHED
 from shelfshare.operators.classify import classify_lines, classify_market
 from shelfshare.operators.versions import newest_line_versions
-from shelfshare.plans import analytics, audits, reports
+from shelfshare.plans import analytics, audits, backfill, ingest, publish, refresh, reports
 from shelfshare.plans.inputs import CORE, FULL, Cubes, ReportInputs
-from shelfshare.sources.tables import read_table
+from shelfshare.session import scratch_path
+from shelfshare.sources.tables import CITIES_SCHEMA, read_table
 
 
 def _cubes(spark: SparkSession, base: str) -> Cubes:
@@ -231,3 +234,82 @@ def late_row_impact(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_brand_lines(spark: SparkSession, base: str) -> DataFrame:
     return audits.quarantined_versions(read_table(spark, base, "brand_lines"))
+
+
+# Loading, merging and publishing -------------------------------------------
+
+# Deliveries loaded at or after this instant form the incremental batch of
+# the merge jobs; everything before it is the initial load.
+INCREMENT_START = datetime(2025, 8, 1, tzinfo=timezone.utc)
+
+
+def ingest_brand_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Full load of the clean sales table (and its quarantine); returns the table as stored."""
+    out = scratch_path(spark, "clean-brand-lines")
+    ingest.write_clean_brand_lines(read_table(spark, base, "brand_lines"), f"{out}/table",
+                                   f"{out}/quarantine")
+    return ingest.read_clean_brand_lines(spark, f"{out}/table")
+
+
+def ingest_market_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Full load of the clean market table; returns the table as stored."""
+    out = scratch_path(spark, "clean-market-daily")
+    ingest.write_clean_market_daily(read_table(spark, base, "market_daily"), out)
+    return ingest.read_clean_market_daily(spark, out)
+
+
+def ingest_cities(spark: SparkSession, base: str) -> DataFrame:
+    """City lookup with repeated ids quarantined; returns the lookup as stored."""
+    out = scratch_path(spark, "city-lookup")
+    ingest.write_city_lookup(read_table(spark, base, "cities"), f"{out}/table",
+                             f"{out}/quarantine")
+    return spark.read.schema(CITIES_SCHEMA).parquet(f"{out}/table")
+
+
+def upsert_brand_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Initial load of deliveries before the increment, then a merge of the increment."""
+    out = scratch_path(spark, "merge-brand-lines")
+    before, batch = ingest.split_at(read_table(spark, base, "brand_lines"), "ingested_at",
+                                    INCREMENT_START)
+    ingest.write_clean_brand_lines(before, f"{out}/table")
+    ingest.merge_brand_lines(spark, f"{out}/table", batch, f"{out}/quarantine")
+    return ingest.read_clean_brand_lines(spark, f"{out}/table")
+
+
+def upsert_market_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Initial load of snapshots before the increment, then a merge of the increment."""
+    out = scratch_path(spark, "merge-market-daily")
+    before, batch = ingest.split_at(read_table(spark, base, "market_daily"), "snapshot_at",
+                                    INCREMENT_START)
+    ingest.write_clean_market_daily(before, out)
+    ingest.merge_market_daily(spark, out, batch)
+    return ingest.read_clean_market_daily(spark, out)
+
+
+def stringify_report_dates(spark: SparkSession, base: str) -> DataFrame:
+    return publish.stringify_temporal(market_by_category(spark, base))
+
+
+def weekly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Compute and publish the whole catalog for the published run date; one status per report."""
+    out = scratch_path(spark, "weekly-refresh")
+    return refresh.weekly_refresh(ReportInputs.load(spark, base), PUBLISHED, out)
+
+
+def run_report_by_key(spark: SparkSession, base: str, key: str = "ytd_share_cereal") -> DataFrame:
+    """Compute and publish one catalogued report; returns its rows as published."""
+    out = scratch_path(spark, "report-on-demand")
+    return refresh.run_report_by_key(ReportInputs.load(spark, base), PUBLISHED, out, key)
+
+
+BACKFILL_FIRST = date(2024, 2, 7)
+
+
+def ytd_share_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date category shares as of every Wednesday up to the published run date."""
+    out = scratch_path(spark, "ytd-share-backfill")
+    inputs = ReportInputs.load(spark, base)
+    backfill.write_ytd_share_backfill(spark, inputs.raw.brand_lines, inputs.raw.market_daily,
+                                      inputs.taxonomy(FULL), inputs.sub_map, PUBLISHED,
+                                      BACKFILL_FIRST, PUBLISHED.as_of, out)
+    return backfill.read_ytd_share_backfill(spark, out)
