@@ -3,13 +3,17 @@
 Both feeds are append-only logs: a sales line is delivered again when it is
 corrected (newer ``ingested_at``) or re-sent unchanged (an exact copy), and a
 market key is restated by a later snapshot. Reports read the current version
-only. Picking it is one shuffle on the identifying key with a ``max_by``
-aggregate; exact copies compare equal and so count once.
+only. Picking it is one shuffle on the identifying key and a
+``row_number() = 1`` window: Catalyst prunes unused columns through the
+window (so a report reads only the columns it needs) and inserts a
+per-partition group limit before the shuffle, which drops superseded
+versions and exact copies map-side. Exact copies are identical, so which
+copy is kept does not matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.functions.dates import parse_sale_date
@@ -33,10 +37,9 @@ def newest_line_versions(lines: DataFrame) -> DataFrame:
 
     Rows equal in (line_id, ingested_at) are copies, so the choice is unique.
     """
-    payload = [c for c in lines.columns if c != "line_id"]
-    return (lines.groupBy("line_id")
-            .agg(F.max_by(F.struct(*payload), F.col("ingested_at")).alias("_v"))
-            .select("line_id", *[F.col(f"_v.{c}").alias(c) for c in payload]))
+    w = Window.partitionBy("line_id").orderBy(F.col("ingested_at").desc())
+    return (lines.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).drop("_rn"))
 
 
 def clean_brand_lines(lines: DataFrame) -> DataFrame:
@@ -56,9 +59,8 @@ def current_market_rows(market: DataFrame) -> DataFrame:
     """One row per (processed_date, store_id, sub_category), NULL matching NULL.
 
     The kept row has the latest ``snapshot_at``; ties go to the larger ``row_id``.
+    Filters on the key columns are pushed below the window by Catalyst.
     """
-    payload = [c for c in market.columns if c not in MARKET_KEY]
-    return (market.groupBy(*MARKET_KEY)
-            .agg(F.max_by(F.struct(*payload), F.struct("snapshot_at", "row_id")).alias("_v"))
-            .select(*[F.col(c) if c in MARKET_KEY else F.col(f"_v.{c}").alias(c)
-                      for c in MARKET_COLUMNS]))
+    w = Window.partitionBy(*MARKET_KEY).orderBy(F.col("snapshot_at").desc(), F.col("row_id").desc())
+    return (market.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).select(*MARKET_COLUMNS))
