@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfshare.config import PUBLISHED
 from shelfshare.operators.classify import classify_lines, classify_market
 from shelfshare.operators.versions import newest_line_versions
-from shelfshare.plans import analytics, audits, backfill, ingest, publish, refresh, reports
+from shelfshare.plans import (
+    analytics, audits, backfill, estimates, ingest, publish, refresh, reports,
+)
 from shelfshare.plans.inputs import CORE, FULL, Cubes, ReportInputs
 from shelfshare.session import scratch_path
 from shelfshare.sources.tables import CITIES_SCHEMA, read_table
@@ -313,3 +315,13 @@ def ytd_share_backfill(spark: SparkSession, base: str) -> DataFrame:
                                       inputs.taxonomy(FULL), inputs.sub_map, PUBLISHED,
                                       BACKFILL_FIRST, PUBLISHED.as_of, out)
     return backfill.read_ytd_share_backfill(spark, out)
+
+
+# Estimates ----------------------------------------------------------------
+
+def market_month_nowcast(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.market_month_nowcast(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def brand_category_suggester(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.brand_category_suggester(ReportInputs.load(spark, base), PUBLISHED)
