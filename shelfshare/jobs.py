@@ -292,10 +292,23 @@ def stringify_report_dates(spark: SparkSession, base: str) -> DataFrame:
     return publish.stringify_temporal(market_by_category(spark, base))
 
 
+def load_clean_inputs(spark: SparkSession, base: str) -> ReportInputs:
+    """Load both clean tables once, then bind the reports to them.
+
+    De-duplication happens once per refresh; the reports read the stored
+    clean tables with partition and column pruning.
+    """
+    out = scratch_path(spark, "clean-tables")
+    raw = read_table(spark, base, "brand_lines"), read_table(spark, base, "market_daily")
+    ingest.write_clean_brand_lines(raw[0], f"{out}/lines")
+    ingest.write_clean_market_daily(raw[1], f"{out}/market")
+    return ReportInputs.from_clean_tables(spark, f"{out}/lines", f"{out}/market", base)
+
+
 def weekly_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Compute and publish the whole catalog for the published run date; one status per report."""
     out = scratch_path(spark, "weekly-refresh")
-    return refresh.weekly_refresh(ReportInputs.load(spark, base), PUBLISHED, out)
+    return refresh.weekly_refresh(load_clean_inputs(spark, base), PUBLISHED, out)
 
 
 def run_report_by_key(spark: SparkSession, base: str, key: str = "ytd_share_cereal") -> DataFrame:

@@ -41,7 +41,13 @@ def brand_monthly_cube(lines: DataFrame, full: Taxonomy, core: Taxonomy,
 
 
 def market_monthly_cube(market: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Current market rows per (month, country_name, business_type, sub_category), text as stored."""
+    """Current market rows per (month, country_name, business_type, sub_category), text as stored.
+
+    When the rows come from the clean table partitioned by ``month``, the
+    year filter is also applied to that column so only those partitions are read.
+    """
+    if "month" in market.columns:
+        market = market.filter(in_years(F.col("month"), cfg.years)).drop("month")
     return (market.filter(in_years(F.col("processed_date"), cfg.years))
             .groupBy(month_start(F.col("processed_date")).alias("month"), "country_name",
                      "business_type", "sub_category")

@@ -94,9 +94,11 @@ def write_clean_market_daily(market: DataFrame, table: str) -> None:
      .write.mode("overwrite").partitionBy("month").parquet(table))
 
 
-def read_clean_market_daily(spark: SparkSession, table: str) -> DataFrame:
+def read_clean_market_daily(spark: SparkSession, table: str, keep_month: bool = False) -> DataFrame:
+    """The clean market table; ``keep_month`` keeps the partition column for pruning."""
     schema = T.StructType(MARKET_DAILY_SCHEMA.fields + [T.StructField("month", T.DateType())])
-    return spark.read.schema(schema).parquet(table).select(*MARKET_COLUMNS)
+    df = spark.read.schema(schema).parquet(table)
+    return df if keep_month else df.select(*MARKET_COLUMNS)
 
 
 def merge_market_daily(spark: SparkSession, table: str, batch: DataFrame) -> None:

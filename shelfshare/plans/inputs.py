@@ -48,6 +48,25 @@ class ReportInputs:
     def load(cls, spark: SparkSession, base: str) -> "ReportInputs":
         return cls.from_raw(load_tables(spark, base))
 
+    @classmethod
+    def from_clean_tables(cls, spark: SparkSession, lines_table: str, market_table: str,
+                          base: str) -> "ReportInputs":
+        """Inputs over stored clean tables (see :mod:`shelfshare.plans.ingest`).
+
+        Reports then read only the partitions and columns they need: the
+        clean lines are partitioned by portfolio, the market rows by month.
+        The small rule tables and the catalog are read from ``base``.
+        """
+        from shelfshare.plans.ingest import read_clean_brand_lines, read_clean_market_daily
+        raw = load_tables(spark, base)
+        return cls(lines=read_clean_brand_lines(spark, lines_table),
+                   market=read_clean_market_daily(spark, market_table, keep_month=True),
+                   cities=raw.cities,
+                   taxonomies=load_taxonomies(raw.brand_rules),
+                   sub_map=load_sub_category_map(raw.sub_category_map),
+                   targets=raw.report_targets,
+                   raw=raw)
+
     def taxonomy(self, name: str) -> Taxonomy:
         try:
             return self.taxonomies[name]

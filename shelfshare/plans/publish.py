@@ -7,7 +7,7 @@ completely, also with zero rows, so a shorter result never leaves old rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,18 +32,21 @@ def stringify_temporal(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report(df: DataFrame, destination: str, fmt: str = "csv") -> None:
+def write_report(df: DataFrame, destination: str, fmt: str = "csv") -> int:
     """Replace ``destination`` with the report's rows, in order, dates as ISO text.
 
     CSV is written without a header, as a positional block; the frame's sort
-    order is kept across the part files.
+    order is kept across the part files. Returns the number of rows written,
+    observed during the write itself (no second pass over the report).
     """
-    out = stringify_temporal(df)
+    written = Observation("rows_written")
+    out = stringify_temporal(df).observe(written, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite")
     if fmt == "csv":
         writer.option("header", False).csv(destination)
     else:
         writer.format(fmt).save(destination)
+    return int(written.get.get("rows", 0))
 
 
 def replace_rows(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:

@@ -80,17 +80,41 @@ SHAPES: dict[str, tuple[ShapeFn, str | None]] = {
 }
 
 
+def _shape_key(target: Target) -> tuple:
+    """Reports with the same key differ only by subject and share one computation."""
+    if target.shape == "monthly_channel_share":
+        return (target.shape, None)
+    return (target.shape, target.taxonomy)
+
+
+def build_shape(target: Target, inputs: ReportInputs, cubes: Cubes,
+                cfg: ReportConfig) -> DataFrame:
+    """The whole report of a target's shape, every subject included."""
+    try:
+        builder, _ = SHAPES[target.shape]
+    except KeyError:
+        raise ValueError(f"unknown report shape {target.shape!r} for {target.report_key}") from None
+    if target.shape == "monthly_channel_share":
+        return reports.monthly_channel_share_all(cubes, cfg, None)
+    return builder(inputs, cubes, cfg, target)
+
+
+def subject_of(target: Target, whole: DataFrame) -> DataFrame:
+    """One catalogued report cut from its shape: its subject's rows, subject column dropped."""
+    _, subject_col = SHAPES[target.shape]
+    if subject_col is not None and target.subject is not None:
+        return reports.one_subject(whole, subject_col, target.subject)
+    return whole
+
+
 def build_report(target: Target, inputs: ReportInputs, cubes: Cubes,
                  cfg: ReportConfig) -> DataFrame:
     """One catalogued report: its shape, restricted to its subject, subject column dropped."""
     try:
-        builder, subject_col = SHAPES[target.shape]
+        builder, _ = SHAPES[target.shape]
     except KeyError:
         raise ValueError(f"unknown report shape {target.shape!r} for {target.report_key}") from None
-    df = builder(inputs, cubes, cfg, target)
-    if subject_col is not None and target.subject is not None:
-        df = reports.one_subject(df, subject_col, target.subject)
-    return df
+    return subject_of(target, builder(inputs, cubes, cfg, target))
 
 
 def destination(out_root: str, target: Target) -> str:
@@ -99,11 +123,19 @@ def destination(out_root: str, target: Target) -> str:
 
 def compute_reports(inputs: ReportInputs, cfg: ReportConfig,
                     targets: list[Target]) -> dict[str, DataFrame]:
-    """Materialise every report (checkpointed) before anything is published."""
+    """Materialise every report (checkpointed) before anything is published.
+
+    Each shape is computed once over all its subjects and checkpointed; the
+    catalogued reports are cut from those small results.
+    """
     checkpoint_root(inputs.lines.sparkSession)
     cubes = Cubes.build(inputs, cfg).persist()
-    return {t.report_key: build_report(t, inputs, cubes, cfg).checkpoint(eager=True)
-            for t in targets}
+    shapes: dict[tuple, DataFrame] = {}
+    for t in targets:
+        key = _shape_key(t)
+        if key not in shapes:
+            shapes[key] = build_shape(t, inputs, cubes, cfg).checkpoint(eager=True)
+    return {t.report_key: subject_of(t, shapes[_shape_key(t)]) for t in targets}
 
 
 def publish_reports(computed: dict[str, DataFrame], targets: list[Target],
@@ -113,8 +145,8 @@ def publish_reports(computed: dict[str, DataFrame], targets: list[Target],
     for t in targets:
         df = computed[t.report_key]
         try:
-            write_report(df, destination(out_root, t))
-            statuses.append((t.report_key, t.sheet_tab, t.anchor_cell, df.count(), "ok"))
+            rows = write_report(df, destination(out_root, t))
+            statuses.append((t.report_key, t.sheet_tab, t.anchor_cell, rows, "ok"))
         except Exception as exc:  # the status records the failure; the run raises at the end
             statuses.append((t.report_key, t.sheet_tab, t.anchor_cell, None,
                              f"failed: {type(exc).__name__}: {exc}"[:500]))

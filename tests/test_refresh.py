@@ -62,7 +62,7 @@ def test_failed_write_does_not_block_others(spark, inputs, scratch, monkeypatch)
     def flaky(df, dest, fmt="csv"):
         if dest.endswith("market_by_channel"):
             raise IOError("destination unavailable")
-        real(df, dest, fmt)
+        return real(df, dest, fmt)
 
     monkeypatch.setattr(refresh, "write_report", flaky)
     with pytest.raises(refresh.RefreshFailed) as err:
