@@ -22,6 +22,14 @@ def portfolio_lines(lines: DataFrame, cfg: ReportConfig) -> DataFrame:
     return lines.filter(F.col("portfolio").isin(list(cfg.portfolios)))
 
 
+def prune_sale_months(lines: DataFrame, window) -> DataFrame:
+    """Apply a month-aligned date window to ``sale_month`` too, when the stored
+    clean table carries it as a partition column, so only those partitions are read."""
+    if "sale_month" in lines.columns:
+        return lines.filter(window(F.col("sale_month"))).drop("sale_month")
+    return lines
+
+
 def brand_monthly_cube(lines: DataFrame, full: Taxonomy, core: Taxonomy,
                        cfg: ReportConfig) -> DataFrame:
     """Portfolio sales per (month, brand, merchant_type, category_full, category_core).
@@ -30,6 +38,7 @@ def brand_monthly_cube(lines: DataFrame, full: Taxonomy, core: Taxonomy,
     is on that list's allow-list; NULL merchant types form their own group.
     """
     brand, item = F.col("brand"), F.col("item_name")
+    lines = prune_sale_months(lines, lambda m: in_years(m, cfg.years))
     return (portfolio_lines(lines, cfg)
             .filter(in_years(F.col("sale_date"), cfg.years))
             .groupBy(month_start(F.col("sale_date")).alias("month"), "brand", "merchant_type",

@@ -22,7 +22,7 @@ from shelfshare.operators.versions import (
     newest_line_versions,
 )
 from shelfshare.plans.audits import quarantined_versions
-from shelfshare.session import scratch_path
+from shelfshare.session import checkpoint_root, scratch_path
 from shelfshare.sources.tables import BRAND_LINES_SCHEMA, CITIES_SCHEMA, MARKET_DAILY_SCHEMA
 
 CLEAN_LINES_SCHEMA = T.StructType(
@@ -32,26 +32,65 @@ CLEAN_LINES_SCHEMA = T.StructType(
 
 # ------------------------------------------------------------ brand lines ----
 
+# The clean line table is partitioned by portfolio and sale month: reports
+# prune to their portfolio and months, and a merge rewrites only the
+# partitions that hold a touched line before or after the merge.
+LINE_PARTITIONS = ("portfolio", "sale_month")
+CLEAN_LINES_TABLE_SCHEMA = T.StructType(
+    CLEAN_LINES_SCHEMA.fields + [T.StructField("sale_month", T.DateType())])
+# Partition lists larger than this are matched with a join instead of a literal filter.
+MAX_LITERAL_PARTITIONS = 20_000
+
+
+def _with_sale_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("sale_month", month_start(F.col("sale_date")))
+
+
 def write_clean_brand_lines(lines: DataFrame, table: str, quarantine: str | None = None) -> None:
-    """Full load: newest valid version per line, partitioned by portfolio; rejects to quarantine."""
-    (clean_brand_lines(lines).write.mode("overwrite")
-     .partitionBy("portfolio").parquet(table))
+    """Full load: newest valid version per line; rejects to quarantine."""
+    (_with_sale_month(clean_brand_lines(lines)).write.mode("overwrite")
+     .partitionBy(*LINE_PARTITIONS).parquet(table))
     if quarantine is not None:
         quarantined_versions(lines).write.mode("overwrite").parquet(quarantine)
 
 
-def read_clean_brand_lines(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(CLEAN_LINES_SCHEMA).parquet(table).select(*CLEAN_LINE_COLUMNS)
+def read_clean_brand_lines(spark: SparkSession, table: str, keep_month: bool = False) -> DataFrame:
+    """The clean line table; ``keep_month`` keeps ``sale_month`` for partition pruning.
+
+    Rows with a NULL ``line_id`` are partition tombstones written by merges
+    and are never returned.
+    """
+    df = (spark.read.schema(CLEAN_LINES_TABLE_SCHEMA).parquet(table)
+          .filter(F.col("line_id").isNotNull()))
+    return df.select(*CLEAN_LINE_COLUMNS, *(["sale_month"] if keep_month else []))
 
 
-def _swap_partitions(spark: SparkSession, rows: DataFrame, table: str, partition: str,
-                     columns: tuple[str, ...]) -> None:
+def _swap_partitions(spark: SparkSession, rows: DataFrame, table: str,
+                     partitions: tuple[str, ...], columns: tuple[str, ...]) -> None:
     """Stage ``rows`` and then replace exactly the partitions they cover."""
     staged = scratch_path(spark, "merge-stage")
     rows.select(*columns).write.mode("overwrite").parquet(staged)
     (spark.read.parquet(staged).select(*columns)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(table))
+     .partitionBy(*partitions).parquet(table))
+
+
+def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows of ``df`` in the listed partitions, as a literal filter when the list is small.
+
+    A literal filter on partition columns prunes directories at planning time.
+    """
+    listed = parts.distinct().limit(MAX_LITERAL_PARTITIONS + 1).collect()
+    if len(listed) > MAX_LITERAL_PARTITIONS:
+        return df.join(parts.distinct(), list(LINE_PARTITIONS), "left_semi")
+    by_portfolio: dict = {}
+    for r in listed:
+        by_portfolio.setdefault(r["portfolio"], []).append(r["sale_month"])
+    cond = F.lit(False)
+    for portfolio, months in by_portfolio.items():
+        cond = cond | ((F.col("portfolio") == F.lit(portfolio))
+                       & F.col("sale_month").isin(months))
+    return df.filter(cond)
 
 
 def merge_brand_lines(spark: SparkSession, table: str, batch: DataFrame,
@@ -61,24 +100,37 @@ def merge_brand_lines(spark: SparkSession, table: str, batch: DataFrame,
     Per line, the newest of the stored row and the batch versions wins; when
     that winner has an invalid sale date the line is removed (and its invalid
     versions quarantined). The result equals a full load over all deliveries.
+
+    The lines' current partitions are found with a scan of the key columns
+    only; just those partitions and the winners' partitions are rewritten,
+    each with one tombstone row so that a partition emptied by the merge is
+    replaced too.
     """
-    stored = read_clean_brand_lines(spark, table)
+    checkpoint_root(spark)
+    stored = read_clean_brand_lines(spark, table, keep_month=True)
     newest = newest_line_versions(batch)
     touched = newest.select("line_id")
-    stored_touched = stored.join(touched, "line_id", "left_semi")
-    incoming = (newest.withColumn("sale_date", parse_sale_date(F.col("datestr")))
-                .select(*CLEAN_LINE_COLUMNS, F.col("sale_date").isNotNull().alias("_valid")))
+    old_parts = (stored.select("line_id", *LINE_PARTITIONS)
+                 .join(touched, "line_id", "left_semi").select(*LINE_PARTITIONS))
+    stored_touched = _in_partitions(stored, old_parts).join(touched, "line_id", "left_semi")
+    incoming = _with_sale_month(
+        newest.withColumn("sale_date", parse_sale_date(F.col("datestr")))
+        .select(*CLEAN_LINE_COLUMNS)).withColumn("_valid", F.col("sale_date").isNotNull())
     candidates = stored_touched.withColumn("_valid", F.lit(True)).unionByName(incoming)
     payload = [c for c in candidates.columns if c != "line_id"]
     winners = (candidates.groupBy("line_id")
                .agg(F.max_by(F.struct(*payload), F.col("ingested_at")).alias("_w"))
                .select("line_id", "_w.*")
-               .filter(F.col("_valid")).drop("_valid"))
-    affected = (stored_touched.select("portfolio")
-                .unionByName(winners.select("portfolio")).distinct())
-    kept = (stored.join(affected, "portfolio", "left_semi")
-            .join(touched, "line_id", "left_anti"))
-    _swap_partitions(spark, kept.unionByName(winners), table, "portfolio", CLEAN_LINE_COLUMNS)
+               .filter(F.col("_valid")).drop("_valid")
+               .checkpoint(eager=True))
+    affected = old_parts.unionByName(winners.select(*LINE_PARTITIONS)).distinct()
+    kept = _in_partitions(stored, affected).join(touched, "line_id", "left_anti")
+    tombstones = affected.select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_LINES_SCHEMA.fields
+          if f.name != "portfolio"], *LINE_PARTITIONS)
+    columns = CLEAN_LINE_COLUMNS + ("sale_month",)
+    _swap_partitions(spark, kept.unionByName(winners).unionByName(tombstones.select(*columns)),
+                     table, LINE_PARTITIONS, columns)
     if quarantine is not None:
         quarantined_versions(batch).write.mode("overwrite").parquet(quarantine)
 
@@ -114,7 +166,7 @@ def merge_market_daily(spark: SparkSession, table: str, batch: DataFrame) -> Non
                      .join(months, "month", "left_semi").drop("month"))
     latest = current_market_rows(stored_months.unionByName(batch.select(*MARKET_COLUMNS)))
     _swap_partitions(spark, latest.withColumn("month", month_start(F.col("processed_date"))),
-                     table, "month", MARKET_TABLE_COLUMNS)
+                     table, ("month",), MARKET_TABLE_COLUMNS)
 
 
 # ----------------------------------------------------------------- cities ----

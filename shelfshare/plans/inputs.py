@@ -59,7 +59,7 @@ class ReportInputs:
         """
         from shelfshare.plans.ingest import read_clean_brand_lines, read_clean_market_daily
         raw = load_tables(spark, base)
-        return cls(lines=read_clean_brand_lines(spark, lines_table),
+        return cls(lines=read_clean_brand_lines(spark, lines_table, keep_month=True),
                    market=read_clean_market_daily(spark, market_table, keep_month=True),
                    cities=raw.cities,
                    taxonomies=load_taxonomies(raw.brand_rules),

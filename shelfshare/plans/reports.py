@@ -25,7 +25,7 @@ from shelfshare.config import ReportConfig
 from shelfshare.functions.dates import closed_months, in_years, month_start, year_to_date, ytd_label
 from shelfshare.functions.labels import channel_or_unknown, merchant_segment
 from shelfshare.functions.shares import money, share_text, whole_units
-from shelfshare.operators.cubes import portfolio_lines
+from shelfshare.operators.cubes import portfolio_lines, prune_sale_months
 from shelfshare.operators.joins import fits_broadcast
 from shelfshare.operators.share import align
 from shelfshare.plans.inputs import FULL, Cubes, ReportInputs
@@ -47,7 +47,9 @@ def brand_detail(inputs: ReportInputs, cfg: ReportConfig, taxonomy: str = FULL)
     """
     tax = inputs.taxonomy(taxonomy)
     brand, item = F.col("brand"), F.col("item_name")
-    lines = (portfolio_lines(inputs.lines, cfg)
+    pruned = prune_sale_months(
+        inputs.lines, lambda m: closed_months(m, cfg.start.replace(day=1), cfg.as_of))
+    lines = (portfolio_lines(pruned, cfg)
              .filter(closed_months(F.col("sale_date"), cfg.start, cfg.as_of) & tax.listed(brand))
              .select("country_name", "city_id", "order_id", "store_id", "units", "sales_amount",
                      channel_or_unknown(F.col("merchant_type")).alias("channel"),
