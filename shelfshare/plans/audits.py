@@ -79,9 +79,11 @@ def duplicate_delivery_report(brand_lines: DataFrame) -> DataFrame:
 
     Rows are first grouped on every column (NULL equal to NULL), which counts
     the copies of each distinct row; a second aggregate per line follows.
+    Both aggregates are clustered by ``line_id``, so one shuffle on it serves both.
     """
     cols = brand_lines.columns
-    distinct_rows = brand_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = (brand_lines.repartition("line_id")
+                     .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
     return (distinct_rows.groupBy("line_id")
             .agg(F.sum("_copies").alias("raw_rows"),
                  F.countDistinct("ingested_at").alias("versions"),
