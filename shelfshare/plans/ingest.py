@@ -46,9 +46,20 @@ def _with_sale_month(df: DataFrame) -> DataFrame:
     return df.withColumn("sale_month", month_start(F.col("sale_date")))
 
 
+def _clustered(df: DataFrame, partitions: tuple[str, ...], key: str) -> DataFrame:
+    """Range-partition rows on (partition columns, key) before a partitioned write.
+
+    Tasks get balanced ranges (sampled), so a large table partition is split
+    over several tasks and a small one lands in one file; files come out
+    sorted by ``key``, which gives tight min/max statistics for lookups.
+    """
+    return df.repartitionByRange(*partitions, key).sortWithinPartitions(*partitions, key)
+
+
 def write_clean_brand_lines(lines: DataFrame, table: str, quarantine: str | None = None) -> None:
     """Full load: newest valid version per line; rejects to quarantine."""
-    (_with_sale_month(clean_brand_lines(lines)).write.mode("overwrite")
+    clean = _with_sale_month(clean_brand_lines(lines))
+    (_clustered(clean, LINE_PARTITIONS, "line_id").write.mode("overwrite")
      .partitionBy(*LINE_PARTITIONS).parquet(table))
     if quarantine is not None:
         quarantined_versions(lines).write.mode("overwrite").parquet(quarantine)
@@ -66,11 +77,11 @@ def read_clean_brand_lines(spark: SparkSession, table: str, keep_month: bool = F
 
 
 def _swap_partitions(spark: SparkSession, rows: DataFrame, table: str,
-                     partitions: tuple[str, ...], columns: tuple[str, ...]) -> None:
+                     partitions: tuple[str, ...], columns: tuple[str, ...], key: str) -> None:
     """Stage ``rows`` and then replace exactly the partitions they cover."""
     staged = scratch_path(spark, "merge-stage")
     rows.select(*columns).write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).select(*columns)
+    (_clustered(spark.read.parquet(staged).select(*columns), partitions, key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(table))
 
@@ -130,7 +141,7 @@ def merge_brand_lines(spark: SparkSession, table: str, batch: DataFrame,
           if f.name != "portfolio"], *LINE_PARTITIONS)
     columns = CLEAN_LINE_COLUMNS + ("sale_month",)
     _swap_partitions(spark, kept.unionByName(winners).unionByName(tombstones.select(*columns)),
-                     table, LINE_PARTITIONS, columns)
+                     table, LINE_PARTITIONS, columns, "line_id")
     if quarantine is not None:
         quarantined_versions(batch).write.mode("overwrite").parquet(quarantine)
 
@@ -142,8 +153,9 @@ MARKET_TABLE_COLUMNS = MARKET_COLUMNS + ("month",)
 
 def write_clean_market_daily(market: DataFrame, table: str) -> None:
     """Full load: latest snapshot per natural key, partitioned by month of processed_date."""
-    (current_market_rows(market).withColumn("month", month_start(F.col("processed_date")))
-     .write.mode("overwrite").partitionBy("month").parquet(table))
+    rows = current_market_rows(market).withColumn("month", month_start(F.col("processed_date")))
+    (_clustered(rows, ("month",), "processed_date").write.mode("overwrite")
+     .partitionBy("month").parquet(table))
 
 
 def read_clean_market_daily(spark: SparkSession, table: str, keep_month: bool = False) -> DataFrame:
@@ -166,7 +178,7 @@ def merge_market_daily(spark: SparkSession, table: str, batch: DataFrame) -> Non
                      .join(months, "month", "left_semi").drop("month"))
     latest = current_market_rows(stored_months.unionByName(batch.select(*MARKET_COLUMNS)))
     _swap_partitions(spark, latest.withColumn("month", month_start(F.col("processed_date"))),
-                     table, ("month",), MARKET_TABLE_COLUMNS)
+                     table, ("month",), MARKET_TABLE_COLUMNS, "processed_date")
 
 
 # ----------------------------------------------------------------- cities ----
