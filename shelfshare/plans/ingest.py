@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from shelfshare.functions.dates import month_start, parse_sale_date
 from shelfshare.operators.versions import (
-    CLEAN_LINE_COLUMNS, MARKET_COLUMNS, MARKET_KEY, clean_brand_lines, current_market_rows,
+    CLEAN_LINE_COLUMNS, MARKET_COLUMNS, clean_brand_lines, current_market_rows,
     newest_line_versions,
 )
 from shelfshare.plans.audits import quarantined_versions
