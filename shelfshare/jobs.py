@@ -132,6 +132,10 @@ def like_for_like_channel_share(spark: SparkSession, base: str) -> DataFrame:
     return analytics.like_for_like_channel_share(_cubes(spark, base), PUBLISHED)
 
 
+def ytd_like_for_like_channel_share(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.ytd_like_for_like_channel_share(_cubes(spark, base), PUBLISHED)
+
+
 def ytd_share_yoy_change(spark: SparkSession, base: str) -> DataFrame:
     return analytics.ytd_share_yoy_change(_cubes(spark, base), PUBLISHED)
 

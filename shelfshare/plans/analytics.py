@@ -39,28 +39,26 @@ def _report_lines(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
 # ------------------------------------------------------- share variants ----
 
 def like_for_like_channel_share(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
-    """Monthly channel share with both sides restricted alike.
+    """Monthly channel share with both sides restricted alike, amounts to the cent.
 
     Listed brands sold in the channel over tracked sub-categories sold in the
     channel (a NULL channel matches neither side).
     """
-    channels = list(cfg.channels)
-    brand = (cubes.brand.filter(F.col("category_full").isNotNull()
-                                & F.col("merchant_type").isin(channels))
-             .groupBy(F.col("merchant_type").alias("channel"), "month")
-             .agg(F.sum("sales").alias("brand_sales")))
-    market = (cubes.market.filter((F.col("country_name") == F.lit(cfg.country))
-                                  & F.col("business_type").isin(channels)
-                                  & cubes.sub_map.tracked(F.col("sub_category")))
-              .groupBy(F.col("business_type").alias("channel"), "month")
-              .agg(F.sum("sales").alias("market_sales")))
-    return (align(brand, market, ["channel", "month"])
+    from shelfshare.plans.reports import monthly_channel_totals
+    brand, market, keys = monthly_channel_totals(cubes, cfg, cfg.channels, like_for_like=True)
+    return (align(brand, market, keys + ["month"])
             .select("channel", "month", money(F.col("brand_sales")).alias("brand_sales"),
                     money(F.col("market_sales")).alias("market_sales"),
                     share_text(F.col("brand_sales"), F.col("market_sales")).alias("share"))
             .orderBy("channel", "month"))
 
 
+def ytd_like_for_like_channel_share(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
+    """Year-to-date channel share with both sides restricted alike, per channel and year."""
+    from shelfshare.plans.reports import ytd_channel_share_all
+    return ytd_channel_share_all(cubes, cfg, like_for_like=True)
+
+
 def ytd_category_totals(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
     """Unrounded year-to-date brand and market totals per (category, year), both sides present."""
     m = cubes.sub_map

@@ -143,13 +143,38 @@ def ytd_category_share_all(cubes: Cubes, cfg: ReportConfig,
     return _ytd_output(align(brand, market, ["category", "year"]), "category", cfg)
 
 
-def ytd_channel_share_all(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
-    """All the portfolio's year-to-date sales over each channel's whole market, per year."""
-    brand = _ytd_totals(cubes.brand, cfg, None, "brand_sales")
-    market = _ytd_totals(_country_market(cubes, cfg)
-                         .filter(F.col("business_type").isin(list(cfg.channels))),
-                         cfg, F.col("business_type").alias("channel"), "market_sales")
-    return _ytd_output(align(brand, market, ["year"]), "channel", cfg)
+def _channel_sides(cubes: Cubes, cfg: ReportConfig, channels: list[str] | None,
+                   like_for_like: bool) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Brand and market rows of a channel share, and the keys that tie them.
+
+    As published, the brand side is every portfolio line (all brands, all
+    channels) and the market side is the channel's whole market, so they
+    join on the period only. ``like_for_like`` restricts both sides alike:
+    listed brands sold in the channel over tracked sub-categories sold in it.
+    """
+    market = _country_market(cubes, cfg)
+    market = market.filter(F.col("business_type").isNotNull() if channels is None
+                           else F.col("business_type").isin(channels))
+    if not like_for_like:
+        return cubes.brand, market.withColumn("channel", F.col("business_type")), []
+    brand = cubes.brand.filter(F.col("category_full").isNotNull()
+                               & (F.col("merchant_type").isNotNull() if channels is None
+                                  else F.col("merchant_type").isin(channels)))
+    market = market.filter(cubes.sub_map.tracked(F.col("sub_category")))
+    return (brand.withColumn("channel", F.col("merchant_type")),
+            market.withColumn("channel", F.col("business_type")), ["channel"])
+
+
+def ytd_channel_share_all(cubes: Cubes, cfg: ReportConfig, like_for_like: bool = False) -> DataFrame:
+    """The portfolio's year-to-date sales over each channel's market, per year.
+
+    By default all the portfolio's sales (every brand and channel) over the
+    channel's whole market, as published; see :func:`_channel_sides`.
+    """
+    brand, market, keys = _channel_sides(cubes, cfg, list(cfg.channels), like_for_like)
+    b = _ytd_totals(brand, cfg, F.col("channel") if keys else None, "brand_sales")
+    m = _ytd_totals(market, cfg, F.col("channel"), "market_sales")
+    return _ytd_output(align(b, m, ["year"] + keys), "channel", cfg)
 
 
 # -------------------------------------------------------- share: monthly ----
@@ -181,31 +206,31 @@ def monthly_category_share_all(cubes: Cubes, cfg: ReportConfig,
             .orderBy("category", "month"))
 
 
-def monthly_channel_totals(cubes: Cubes, cfg: ReportConfig,
-                           channels: tuple[str, ...] | None) -> tuple[DataFrame, DataFrame]:
-    """Brand total per month and market total per (channel, month).
+def monthly_channel_totals(cubes: Cubes, cfg: ReportConfig, channels: tuple[str, ...] | None,
+                           like_for_like: bool = False) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Brand and market totals per month (and channel) over the whole report years.
 
     ``channels=None`` takes every non-NULL channel of the report country.
     """
-    brand = (cubes.brand.filter(in_years(F.col("month"), cfg.years))
-             .groupBy("month").agg(F.sum("sales").alias("brand_sales")))
-    market = _country_market(cubes, cfg).filter(in_years(F.col("month"), cfg.years))
-    market = market.filter(F.col("business_type").isNotNull() if channels is None
-                           else F.col("business_type").isin(list(channels)))
-    market = (market.groupBy(F.col("business_type").alias("channel"), "month")
-              .agg(F.sum("sales").alias("market_sales")))
-    return brand, market
+    brand, market, keys = _channel_sides(cubes, cfg, None if channels is None else list(channels),
+                                         like_for_like)
+    years = in_years(F.col("month"), cfg.years)
+    b = (brand.filter(years).groupBy(*keys, "month").agg(F.sum("sales").alias("brand_sales")))
+    m = (market.filter(years).groupBy("channel", "month").agg(F.sum("sales").alias("market_sales")))
+    return b, m, keys
 
 
 def monthly_channel_share_all(cubes: Cubes, cfg: ReportConfig,
-                              channels: tuple[str, ...] | None = ()) -> DataFrame:
-    """All the portfolio's monthly sales over each channel's whole market, amounts in whole units.
+                              channels: tuple[str, ...] | None = (),
+                              like_for_like: bool = False) -> DataFrame:
+    """The portfolio's monthly sales over each channel's market, amounts in whole units.
 
     The share is computed from the unrounded totals. ``channels=()`` means the
     published channels of ``cfg``; ``None`` means every channel.
     """
-    brand, market = monthly_channel_totals(cubes, cfg, cfg.channels if channels == () else channels)
-    return (align(brand, market, ["month"])
+    b, m, keys = monthly_channel_totals(cubes, cfg, cfg.channels if channels == () else channels,
+                                        like_for_like)
+    return (align(b, m, keys + ["month"])
             .select("channel", "month",
                     whole_units(F.col("brand_sales")).alias("brand_sales"),
                     whole_units(F.col("market_sales")).alias("market_sales"),
