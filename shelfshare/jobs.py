@@ -30,78 +30,105 @@ def _cubes(spark: SparkSession, base: str) -> Cubes:
 # The published reports ----------------------------------------------------
 
 def brand_detail(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly orders, store counts, units and sales of the listed brands by place, channel,
+    segment and category, every closed month since the start.
+    """
     return reports.brand_detail(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def market_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Market sales per month and tracked category in the report country, whole report years."""
     return reports.market_by_category(_cubes(spark, base), PUBLISHED)
 
 
 def market_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Market sales of tracked sub-categories per month and channel, year-to-date months only."""
     return reports.market_by_channel(_cubes(spark, base), PUBLISHED)
 
 
 def ytd_category_share_all(spark: SparkSession, base: str) -> DataFrame:
+    """Brand (full list) over market sales per tracked category and year, same year-to-date
+    months of each year.
+    """
     return reports.ytd_category_share_all(_cubes(spark, base), PUBLISHED)
 
 
 def ytd_channel_share_all(spark: SparkSession, base: str) -> DataFrame:
+    """All the portfolio's year-to-date sales over each published channel's whole market, per
+    year.
+    """
     return reports.ytd_channel_share_all(_cubes(spark, base), PUBLISHED)
 
 
 def monthly_category_share_all(spark: SparkSession, base: str) -> DataFrame:
+    """Brand (core list) over market sales per tracked category and month."""
     return reports.monthly_category_share_all(_cubes(spark, base), PUBLISHED)
 
 
 def monthly_channel_share_all(spark: SparkSession, base: str) -> DataFrame:
+    """All the portfolio's monthly sales over each published channel's whole market, amounts in
+    whole units.
+    """
     return reports.monthly_channel_share_all(_cubes(spark, base), PUBLISHED)
 
 
 def ytd_bars_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published year-to-date share of Bars."""
     return reports.ytd_category_share(_cubes(spark, base), PUBLISHED, "Bars")
 
 
 def ytd_cereal_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published year-to-date share of Cereal."""
     return reports.ytd_category_share(_cubes(spark, base), PUBLISHED, "Cereal")
 
 
 def ytd_fruit_snacks_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published year-to-date share of Fruit Snacks."""
     return reports.ytd_category_share(_cubes(spark, base), PUBLISHED, "Fruit Snacks")
 
 
 def ytd_yogurt_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published year-to-date share of Yogurt."""
     return reports.ytd_category_share(_cubes(spark, base), PUBLISHED, "Yogurt")
 
 
 def ytd_grocery_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published year-to-date share of the grocery channel."""
     return reports.ytd_channel_share(_cubes(spark, base), PUBLISHED, "GROCERY")
 
 
 def ytd_convenience_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published year-to-date share of the convenience channel."""
     return reports.ytd_channel_share(_cubes(spark, base), PUBLISHED, "CONVENIENCE")
 
 
 def monthly_bars_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published monthly share of Bars (core list)."""
     return reports.monthly_category_share(_cubes(spark, base), PUBLISHED, "Bars")
 
 
 def monthly_cereal_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published monthly share of Cereal (core list)."""
     return reports.monthly_category_share(_cubes(spark, base), PUBLISHED, "Cereal")
 
 
 def monthly_fruit_snacks_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published monthly share of Fruit Snacks (core list)."""
     return reports.monthly_category_share(_cubes(spark, base), PUBLISHED, "Fruit Snacks")
 
 
 def monthly_yogurt_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published monthly share of Yogurt (core list)."""
     return reports.monthly_category_share(_cubes(spark, base), PUBLISHED, "Yogurt")
 
 
 def monthly_grocery_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published monthly share of the grocery channel, amounts in whole units."""
     return reports.monthly_channel_share(_cubes(spark, base), PUBLISHED, "GROCERY")
 
 
 def monthly_convenience_share(spark: SparkSession, base: str) -> DataFrame:
+    """Published monthly share of the convenience channel, amounts in whole units."""
     return reports.monthly_channel_share(_cubes(spark, base), PUBLISHED, "CONVENIENCE")
 
 
@@ -119,126 +146,162 @@ def classify_market_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def brand_monthly_cube(spark: SparkSession, base: str) -> DataFrame:
+    """The brand-side monthly aggregate every brand-side report figure is summed from."""
     return _cubes(spark, base).brand
 
 
 def market_monthly_cube(spark: SparkSession, base: str) -> DataFrame:
+    """The market-side monthly aggregate every market-side report figure is summed from."""
     return _cubes(spark, base).market
 
 
 # Analyses -----------------------------------------------------------------
 
 def like_for_like_channel_share(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly channel share with listed brands sold in the channel over tracked sub-categories
+    sold in it.
+    """
     return analytics.like_for_like_channel_share(_cubes(spark, base), PUBLISHED)
 
 
 def ytd_like_for_like_channel_share(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date channel share with both sides restricted alike."""
     return analytics.ytd_like_for_like_channel_share(_cubes(spark, base), PUBLISHED)
 
 
 def ytd_share_yoy_change(spark: SparkSession, base: str) -> DataFrame:
+    """Year-over-year growth of year-to-date brand and market sales per category, and the change
+    in share points.
+    """
     return analytics.ytd_share_yoy_change(_cubes(spark, base), PUBLISHED)
 
 
 def monthly_share_rolling_3m(spark: SparkSession, base: str) -> DataFrame:
+    """Three-month rolling category share, smoothing the monthly report."""
     return analytics.monthly_share_rolling_3m(_cubes(spark, base), PUBLISHED)
 
 
 def monthly_share_mom_change(spark: SparkSession, base: str) -> DataFrame:
+    """Month-over-month change of each category's share, in points."""
     return analytics.monthly_share_mom_change(_cubes(spark, base), PUBLISHED)
 
 
 def monthly_share_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Months whose category share departs from the previous six months by more than three
+    standard deviations.
+    """
     return analytics.monthly_share_anomalies(_cubes(spark, base), PUBLISHED)
 
 
 def monthly_channel_share_every_channel(spark: SparkSession, base: str) -> DataFrame:
+    """The monthly channel share for every channel of the report country."""
     return analytics.monthly_channel_share_every_channel(_cubes(spark, base), PUBLISHED)
 
 
 def city_category_share(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly share per city and category, both sides joined on city."""
     return analytics.city_category_share(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def ytd_category_share_by_country(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date category share for every country over its own market."""
     return analytics.ytd_category_share_by_country(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def top_brands_by_category_month(spark: SparkSession, base: str) -> DataFrame:
+    """The five best-selling listed brands per month and category."""
     return analytics.top_brands_by_category_month(_cubes(spark, base), PUBLISHED)
 
 
 def top_cities_by_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The ten cities with most portfolio sales per month."""
     return analytics.top_cities_by_sales(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def distinct_stores_by_brand_month(spark: SparkSession, base: str) -> DataFrame:
+    """Exact distinct stores and orders per listed brand and month."""
     return analytics.distinct_stores_by_brand_month(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def approx_distinct_stores_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct stores per month and channel (HyperLogLog++)."""
     return analytics.approx_distinct_stores_by_month(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def order_basket_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per order: lines, units, sales, distinct brands, first sale date, store."""
     return analytics.order_basket_summary(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def approx_order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value per month."""
     return analytics.approx_order_value_quantiles(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def approx_top_items_by_units(spark: SparkSession, base: str) -> DataFrame:
+    """Items each selling more than 0.5% of all units."""
     return analytics.approx_top_items_by_units(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def segment_channel_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sales by channel and merchant segment, with each cell's percentage of the month."""
     return analytics.segment_channel_mix(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def price_per_unit_by_brand_month(spark: SparkSession, base: str) -> DataFrame:
+    """Average selling price per unit of each listed brand per month."""
     return analytics.price_per_unit_by_brand_month(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def store_retention_ytd(spark: SparkSession, base: str) -> DataFrame:
+    """Stores buying in last year's year-to-date window, this year's, or both."""
     return analytics.store_retention_ytd(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def taxonomy_gap_full_vs_core(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly sales per category under the full and core lists, and the gap."""
     return analytics.taxonomy_gap_full_vs_core(_cubes(spark, base), PUBLISHED)
 
 
 # Audits -------------------------------------------------------------------
 
 def unlisted_brand_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio brands the full list does not name exactly, with their sales."""
     return audits.unlisted_brand_audit(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def unmapped_sub_category_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Untracked market sub-categories of the report country and the key they likely mean."""
     return audits.unmapped_sub_category_audit(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def unknown_city_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Lines whose city is missing from the lookup, per city id."""
     return audits.unknown_city_audit(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """Lines delivered more than once: raw rows, versions and exact copies."""
     return audits.duplicate_delivery_report(read_table(spark, base, "brand_lines"))
 
 
 def column_profile_brand_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Row, NULL, distinct and empty-string counts for every delivered column."""
     return audits.column_profile(read_table(spark, base, "brand_lines"))
 
 
 def market_restatement_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Market keys restated at least once, first and latest sales and the change."""
     return audits.market_restatement_changes(read_table(spark, base, "market_daily"))
 
 
 def late_row_impact(spark: SparkSession, base: str) -> DataFrame:
+    """How much each month's sales changed after its first report."""
     return audits.late_row_impact(read_table(spark, base, "brand_lines"), PUBLISHED)
 
 
 def quarantine_brand_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every delivered line version with a missing or malformed sale date, with the reason."""
     return audits.quarantined_versions(read_table(spark, base, "brand_lines"))
 
 
@@ -293,6 +356,7 @@ def upsert_market_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stringify_report_dates(spark: SparkSession, base: str) -> DataFrame:
+    """The market-by-category report with dates rendered as ISO text for export."""
     return publish.stringify_temporal(market_by_category(spark, base))
 
 
@@ -337,8 +401,10 @@ def ytd_share_backfill(spark: SparkSession, base: str) -> DataFrame:
 # Estimates ----------------------------------------------------------------
 
 def market_month_nowcast(spark: SparkSession, base: str) -> DataFrame:
+    """Full-month market sales estimate per category for the open month."""
     return estimates.market_month_nowcast(ReportInputs.load(spark, base), PUBLISHED)
 
 
 def brand_category_suggester(spark: SparkSession, base: str) -> DataFrame:
+    """Category suggestions for unlisted brands from the words of their item names."""
     return estimates.brand_category_suggester(ReportInputs.load(spark, base), PUBLISHED)
