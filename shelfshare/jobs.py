@@ -360,17 +360,22 @@ def stringify_report_dates(spark: SparkSession, base: str) -> DataFrame:
     return publish.stringify_temporal(market_by_category(spark, base))
 
 
-def load_clean_inputs(spark: SparkSession, base: str) -> ReportInputs:
-    """Load both clean tables once, then bind the reports to them.
+def load_clean_inputs(spark: SparkSession, base: str, out: str | None = None) -> ReportInputs:
+    """Load both clean tables and the checked city lookup once, then bind the reports to them.
 
     De-duplication happens once per refresh; the reports read the stored
-    clean tables with partition and column pruning.
+    clean tables with partition and column pruning. City ids that repeat are
+    quarantined rather than allowed to multiply sales in the detail report.
     """
-    out = scratch_path(spark, "clean-tables")
-    raw = read_table(spark, base, "brand_lines"), read_table(spark, base, "market_daily")
-    ingest.write_clean_brand_lines(raw[0], f"{out}/lines")
-    ingest.write_clean_market_daily(raw[1], f"{out}/market")
-    return ReportInputs.from_clean_tables(spark, f"{out}/lines", f"{out}/market", base)
+    out = out or scratch_path(spark, "clean-tables")
+    ingest.write_clean_brand_lines(read_table(spark, base, "brand_lines"), f"{out}/lines",
+                                   f"{out}/lines_quarantine")
+    ingest.write_clean_market_daily(read_table(spark, base, "market_daily"), f"{out}/market")
+    ingest.write_city_lookup(read_table(spark, base, "cities"), f"{out}/cities",
+                             f"{out}/cities_quarantine")
+    inputs = ReportInputs.from_clean_tables(spark, f"{out}/lines", f"{out}/market", base)
+    inputs.cities = spark.read.schema(CITIES_SCHEMA).parquet(f"{out}/cities")
+    return inputs
 
 
 def weekly_refresh(spark: SparkSession, base: str) -> DataFrame:
