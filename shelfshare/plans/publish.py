@@ -1,7 +1,7 @@
 """Publishing reports: text rendering of dates, whole-report writes, positional replace.
 
 A published report is a positional block (no header), so column order is
-the contract and names are not. Every write replaces its destination
+the interface and names are not. Every write replaces its destination
 completely, also with zero rows, so a shorter result never leaves old rows.
 """
 
