@@ -27,7 +27,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfshare.config import ReportConfig
@@ -83,6 +82,18 @@ def _record_months(spark: SparkSession, months: DataFrame, state: str, batch_id:
     return spark.read.schema("month date").parquet(path)
 
 
+# A batch touching more months than this is a reload, not an increment.
+MAX_TOUCHED_MONTHS = 10_000
+
+
+def _month_list(months: DataFrame) -> list:
+    """The (calendar-bounded) months a batch touches, as literals for partition pruning."""
+    rows = months.distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
+    if len(rows) > MAX_TOUCHED_MONTHS:
+        raise ValueError("batch touches too many months for an incremental update")
+    return [r["month"] for r in rows if r["month"] is not None]
+
+
 @dataclass
 class BrandLineState:
     """Folders of the maintained brand-side state."""
@@ -136,9 +147,10 @@ def apply_brand_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
             months = _record_months(spark, old_months.unionByName(new_months), state.root, batch_id)
         ingest.merge_brand_lines(spark, state.lines, batch)
         if full is not None:
-            lines = ingest.read_clean_brand_lines(spark, state.lines)
-            fresh = (brand_monthly_cube(lines, full, core, cfg)
-                     .join(F.broadcast(months), "month", "left_semi"))
+            touched = _month_list(months)
+            lines = (ingest.read_clean_brand_lines(spark, state.lines, keep_month=True)
+                     .filter(F.col("sale_month").isin(touched)))
+            fresh = brand_monthly_cube(lines, full, core, cfg)
             kept = None
             if _exists(spark, state.cube):
                 kept = spark.read.parquet(state.cube).join(F.broadcast(months), "month", "left_anti")
@@ -157,9 +169,8 @@ def apply_market_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sta
         ingest.merge_market_daily(spark, state.rows, batch)
         if cfg is not None:
             months = batch.select(month_start(F.col("processed_date")).alias("month")).distinct()
-            schema = T.StructType(MARKET_DAILY_SCHEMA.fields + [T.StructField("month", T.DateType())])
-            clean = (spark.read.schema(schema).parquet(state.rows)
-                     .join(F.broadcast(months), "month", "left_semi").drop("month"))
+            clean = (ingest.read_clean_market_daily(spark, state.rows, keep_month=True)
+                     .filter(F.col("month").isin(_month_list(months))))
             fresh = market_monthly_cube(clean, cfg)
             kept = None
             if _exists(spark, state.cube):
