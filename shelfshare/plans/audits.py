@@ -79,11 +79,11 @@ def duplicate_delivery_report(brand_lines: DataFrame) -> DataFrame:
 
     Rows are first grouped on every column (NULL equal to NULL), which counts
     the copies of each distinct row; a second aggregate per line follows.
-    Both aggregates are clustered by ``line_id``, so one shuffle on it serves both.
+    The first aggregate is partially applied before its shuffle, so even a
+    very large group of copies collapses map-side instead of landing in one task.
     """
     cols = brand_lines.columns
-    distinct_rows = (brand_lines.repartition("line_id")
-                     .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    distinct_rows = brand_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     return (distinct_rows.groupBy("line_id")
             .agg(F.sum("_copies").alias("raw_rows"),
                  F.countDistinct("ingested_at").alias("versions"),
@@ -155,7 +155,9 @@ def late_row_impact(brand_lines: DataFrame, cfg: ReportConfig, grace_day: int =
     newest at the month's cutoff and whether it is the newest now; exact
     copies collapse because the earlier copy is superseded at the same instant.
     """
-    versions = brand_lines.filter(F.col("portfolio").isin(list(cfg.portfolios)))
+    # Copies collapse map-side (partial aggregation) before the per-line window.
+    versions = (brand_lines.filter(F.col("portfolio").isin(list(cfg.portfolios)))
+                .dropDuplicates(["line_id", "ingested_at"]))
     by_line = Window.partitionBy("line_id").orderBy("ingested_at")
     d = parse_sale_date(F.col("datestr"))
     nxt = F.add_months(month_start(d), 1)

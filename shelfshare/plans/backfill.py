@@ -101,14 +101,17 @@ def ytd_share_backfill(brand_lines: DataFrame, market_daily: DataFrame, full: Ta
     n = len(dates)
     d = parse_sale_date(F.col("datestr"))
     brand, item = F.col("brand"), F.col("item_name")
+    # Copies collapse map-side (partial aggregation) before the per-key windows.
     lines_weekly = _weekly_totals(
-        brand_lines, ["ingested_at"], ["line_id"], "ingested_at",
+        brand_lines.dropDuplicates(["line_id", "ingested_at"]), ["ingested_at"], ["line_id"],
+        "ingested_at",
         keep=(d.isNotNull() & F.col("portfolio").isin(list(cfg.portfolios)) & full.listed(brand)),
         category=full.category(brand, item), month=month_start(d), amount=F.col("sales_amount"),
         first=first, n_dates=n, step_days=step_days)
     sub = F.col("sub_category")
     market_weekly = _weekly_totals(
-        market_daily, ["snapshot_at", "row_id"], list(MARKET_KEY), "snapshot_at",
+        market_daily.dropDuplicates(["row_id"]), ["snapshot_at", "row_id"], list(MARKET_KEY),
+        "snapshot_at",
         keep=(F.col("country_name") == F.lit(cfg.country)) & sub_map.tracked(sub),
         category=sub_map.category(sub), month=month_start(F.col("processed_date")),
         amount=F.col("sales"), first=first, n_dates=n, step_days=step_days)
