@@ -11,11 +11,16 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", [
-    "brand_detail", "ytd_category_share_all", "ytd_channel_share_all", "monthly_category_share_all",
-    "monthly_channel_share_all", "market_by_channel", "city_category_share", "late_row_impact",
-    "top_brands_by_category_month", "column_profile_brand_lines", "brand_category_suggester",
-])
+WRITING_JOBS = {"ingest_brand_lines", "ingest_market_daily", "ingest_cities", "upsert_brand_lines",
+                "upsert_market_daily", "weekly_refresh", "run_report_by_key", "ytd_share_backfill",
+                "load_clean_inputs"}
+READ_ONLY_JOBS = sorted(
+    name for name, fn in vars(jobs).items()
+    if callable(fn) and getattr(fn, "__module__", "") == jobs.__name__
+    and not name.startswith("_") and name not in WRITING_JOBS)
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_cartesian_product_or_python(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     for op in FORBIDDEN:
