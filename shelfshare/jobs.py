@@ -169,6 +169,16 @@ def ytd_like_for_like_channel_share(spark: SparkSession, base: str) -> DataFrame
     return analytics.ytd_like_for_like_channel_share(_cubes(spark, base), PUBLISHED)
 
 
+def brand_mix_within_category(spark: SparkSession, base: str) -> DataFrame:
+    """Each listed brand's part of the manufacturer's category sales per month."""
+    return analytics.brand_mix_within_category(_cubes(spark, base), PUBLISHED)
+
+
+def ytd_category_channel_share(spark: SparkSession, base: str) -> DataFrame:
+    """Year-to-date share per channel and category, both sides restricted alike."""
+    return analytics.ytd_category_channel_share(_cubes(spark, base), PUBLISHED)
+
+
 def ytd_share_yoy_change(spark: SparkSession, base: str) -> DataFrame:
     """Year-over-year growth of year-to-date brand and market sales per category, and the change
     in share points.

@@ -372,3 +372,50 @@ def taxonomy_gap_full_vs_core(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
     return (both.select("month", "category", full.alias("sales_full"),
                         core.alias("sales_core"), money(full - core).alias("gap"))
             .orderBy("month", "category"))
+
+
+def brand_mix_within_category(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
+    """Each listed brand's part of the manufacturer's category sales per month (full list).
+
+    ``pct_of_category`` is brand sales over the category's sales that month,
+    NULL when either is NULL or the category total is 0.
+    """
+    per_brand = (cubes.brand.filter(F.col("category_full").isNotNull())
+                 .groupBy("month", F.col("category_full").alias("category"), "brand")
+                 .agg(money(F.sum("sales")).alias("brand_sales")))
+    total = F.sum("brand_sales").over(Window.partitionBy("month", "category"))
+    return (per_brand.withColumn("_t", total)
+            .select("month", "category", "brand", "brand_sales",
+                    share_pct(F.col("brand_sales"), F.col("_t")).alias("pct_of_category"))
+            .orderBy("month", "category", F.desc_nulls_last("brand_sales"), "brand"))
+
+
+def ytd_category_channel_share(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
+    """Year-to-date share per channel and category, both sides restricted alike.
+
+    Listed brands of the category sold in the channel over the category's
+    tracked sub-categories sold in the channel, per year.
+    """
+    m = cubes.sub_map
+    window = year_to_date(F.col("month"), cfg.years, cfg.as_of)
+    channels = list(cfg.channels)
+    brand = (cubes.brand.filter(window & F.col("category_full").isNotNull()
+                                & F.col("merchant_type").isin(channels))
+             .groupBy(F.col("merchant_type").alias("channel"),
+                      F.col("category_full").alias("category"), F.year("month").alias("year"))
+             .agg(F.sum("sales").alias("brand_sales")))
+    market = (cubes.market.filter(window & (F.col("country_name") == F.lit(cfg.country))
+                                  & F.col("business_type").isin(channels)
+                                  & m.tracked(F.col("sub_category")))
+              .groupBy(F.col("business_type").alias("channel"),
+                       m.category(F.col("sub_category")).alias("category"),
+                       F.year("month").alias("year"))
+              .agg(F.sum("sales").alias("market_sales")))
+    return (align(brand, market, ["channel", "category", "year"])
+            .select("channel", "category", "year",
+                    ytd_label(F.col("year"), cfg.as_of).alias("time_period"),
+                    money(F.col("brand_sales")).alias("brand_sales"),
+                    money(F.col("market_sales")).alias("market_sales"),
+                    share_text(F.col("brand_sales"), F.col("market_sales")).alias("share"))
+            .orderBy("channel", "category", "year")
+            .drop("year"))
