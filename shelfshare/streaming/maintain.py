@@ -21,6 +21,7 @@ watermarked window.
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections import defaultdict
 from dataclasses import dataclass
@@ -268,11 +269,10 @@ def monitor_late_rows(spark: SparkSession, landing: str, state_root: str, checkp
         rows.write.mode("overwrite").parquet(staged)
         (spark.read.parquet(staged).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table))
-        if alert is not None:
-            closed = [r["month"] for r in months.filter(
-                F.col("month") < F.lit(cfg.as_of.replace(day=1))).limit(1000).collect()]
-            if closed:
-                alert(sorted(closed))
+        closed = [r["month"] for r in months.filter(
+            F.col("month") < F.lit(cfg.as_of.replace(day=1))).limit(1000).collect()]
+        if closed:
+            (alert or _log_alert)(sorted(closed))
 
     writer = (read_landing(spark, landing, BRAND_LINES_SCHEMA, files_per_batch)
               .writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
@@ -280,6 +280,12 @@ def monitor_late_rows(spark: SparkSession, landing: str, state_root: str, checkp
     return writer.start()
 
 
+def _log_alert(months: list) -> None:
+    logging.getLogger("shelfshare.late_rows").warning(
+        "late versions changed %d already published month(s): %s", len(months),
+        ", ".join(m.isoformat() for m in months))
+
+
 def late_rows_by_month(spark: SparkSession, state_root: str) -> DataFrame:
     v = spark.read.parquet(f"{state_root}/late_versions")
     return (v.groupBy("month")
