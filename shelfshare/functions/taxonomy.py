@@ -14,6 +14,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Leading or trailing white space, including Unicode space separators.
+SURROUNDING_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
 # A rule table beyond this size is not configuration any more; classifying
 # against it would need a join rather than an inline expression.
 MAX_RULES = 5000
@@ -131,10 +134,10 @@ class SubCategoryMap:
 
     def near_key(self, sub_category: Column) -> Column:
         """The tracked key equal to the text after trimming and lower-casing both sides."""
-        folded = F.lower(F.trim(sub_category))
+        folded = F.lower(F.regexp_replace(sub_category, SURROUNDING_SPACE, ""))
         expr = None
         for k in self.keys:
-            cond = folded == F.lit(k.strip().lower())
+            cond = folded == F.lower(F.regexp_replace(F.lit(k), SURROUNDING_SPACE, ""))
             expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
         return expr if expr is not None else F.lit(None).cast("string")
 

@@ -10,7 +10,8 @@ WITH current_market AS (
 )
 SELECT sub_category, count(*) AS rows, CAST(sum(sales) AS DECIMAL(38,2)) AS sales,
        (SELECT min(s.sub_category) FROM sub_category_map s
-        WHERE lower(trim(s.sub_category)) = lower(trim(h.sub_category))) AS near_key
+        WHERE lower(regexp_replace(s.sub_category, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+            = lower(regexp_replace(h.sub_category, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))) AS near_key
 FROM home_market h
 WHERE year(processed_date) IN (2024, 2025) AND category IS NULL
 GROUP BY sub_category

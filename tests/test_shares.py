@@ -37,3 +37,11 @@ def test_ties_round_away_from_zero(spark):
                                 (None, Decimal("3.00"))], "b decimal(38,2), m decimal(38,2)")
     got = [r[0] for r in df.select(share_text(df.b, df.m)).collect()]
     assert got == ["0.13%", "-0.13%", None, None]
+
+
+def test_near_key_trims_any_surrounding_space(spark):
+    from shelfshare.functions.taxonomy import SubCategoryMap
+    m = SubCategoryMap((("Bars", "Bars"), ("Yogurt", "Yogurt")))
+    # Made-up spellings: trailing space, no-break space, tab, other case, unrelated.
+    df = spark.createDataFrame([("Yogurt ",), ("bars ",), ("\tBARS",), ("Soda",), (None,)], "s string")
+    assert [r[0] for r in df.select(m.near_key(df.s)).collect()] == ["Yogurt", "Bars", "Bars", None, None]
