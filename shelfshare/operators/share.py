@@ -1,25 +1,15 @@
-"""Aligning two totals on a period key and dividing them."""
+"""Aligning two totals on a period key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from shelfshare.functions.shares import money, share_text
 
 
 def align(brand: DataFrame, market: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join of two totals (columns ``brand_sales`` and ``market_sales``).
 
     A period missing on either side disappears: there is no 0% row. Both
-    inputs are aggregates bounded by periods x subjects, so the join is small.
+    inputs are aggregates bounded by periods x subjects, so the join is small
+    and the planner broadcasts one side.
     """
     return brand.join(market, keys, "inner")
-
-
-def with_share_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("share", share_text(F.col("brand_sales"), F.col("market_sales")))
-
-
-def as_money(df: DataFrame, *cols: str) -> DataFrame:
-    return df.select(*[money(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns])
