@@ -82,3 +82,15 @@ def test_stringify_keeps_nulls_and_other_columns(spark):
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "int"]
     assert [tuple(r) for r in out.collect()] == [("2024-02-29", "2024-01-01 23:30:00", 1),
                                                  (None, None, 2)]
+
+
+def test_failed_query_writes_nothing(spark, inputs, scratch, monkeypatch):
+    def broken(i, c, cfg, t):
+        raise RuntimeError("query failed")
+
+    shapes = dict(refresh.SHAPES)
+    shapes["market_by_channel"] = (broken, None)
+    monkeypatch.setattr(refresh, "SHAPES", shapes)
+    with pytest.raises(RuntimeError, match="query failed"):
+        refresh.weekly_refresh(inputs, CFG, scratch)
+    assert os.listdir(scratch) == []
