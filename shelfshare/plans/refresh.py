@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshare.config import ReportConfig
 from shelfshare.plans import reports
@@ -166,10 +167,16 @@ def weekly_refresh(inputs: ReportInputs, cfg: ReportConfig, out_root: str,
         targets = [t for t in targets if t.report_key in keys]
     computed = compute_reports(inputs, cfg, targets)
     statuses = publish_reports(computed, targets, out_root)
+    spark: SparkSession = inputs.lines.sparkSession
+    result = spark.createDataFrame(statuses, STATUS_SCHEMA).orderBy("report_key")
+    # The manifest tells a downstream placer where each block goes and how long it is.
+    (result.withColumn("run_date", F.lit(cfg.as_of))
+     .withColumn("path", F.concat(F.lit(out_root.rstrip("/") + "/"), F.col("sheet_tab"),
+                                  F.lit("/"), F.col("report_key")))
+     .coalesce(1).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/_manifest"))
     if any(s[4] != "ok" for s in statuses):
         raise RefreshFailed(statuses)
-    spark: SparkSession = inputs.lines.sparkSession
-    return spark.createDataFrame(statuses, STATUS_SCHEMA).orderBy("report_key")
+    return result
 
 
 def run_report_by_key(inputs: ReportInputs, cfg: ReportConfig, out_root: str,

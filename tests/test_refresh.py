@@ -33,6 +33,9 @@ def test_refresh_publishes_every_report(spark, inputs, scratch):
     assert [s.status for s in statuses] == ["ok"] * len(fixtures.TARGETS)
     counts = {s.report_key: s.rows_written for s in statuses}
     assert counts["ytd_share_grocery"] == 2
+    manifest = {r.report_key: r for r in spark.read.parquet(f"{scratch}/_manifest").collect()}
+    assert manifest["monthly_share_bars"].anchor_cell == "Z2"
+    assert manifest["monthly_share_bars"].rows_written == 3
     assert published(spark, scratch, "monthly_share_bars") == [
         ("2024-02-01", "8.00", "24.00", "33.33%"), ("2025-02-01", "9.00", "36.00", "25.00%"),
         ("2025-03-01", "20.00", "80.00", "25.00%")]
