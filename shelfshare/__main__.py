@@ -1,6 +1,8 @@
 """Command line: ``python -m shelfshare <command> --tables DIR ...``.
 
 Commands
+  load      full load of the clean tables (current versions, checked city lookup, quarantines)
+  merge     merge a folder of newly delivered brand_lines/market_daily files into them
   refresh   compute and publish every catalogued report for one run date
   report    compute and publish one catalogued report by its key
   backfill  rebuild the year-to-date category shares for past weekly run dates
@@ -35,7 +37,7 @@ def _config(args):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfshare")
-    parser.add_argument("command", choices=["refresh", "report", "backfill"])
+    parser.add_argument("command", choices=["load", "merge", "refresh", "report", "backfill"])
     parser.add_argument("--tables", required=True, help="folder with the input tables")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--as-of", help="run date, yyyy-MM-dd (default: the published one)")
@@ -43,13 +45,33 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--portfolio", action="append")
     parser.add_argument("--key", help="report key, for the report command")
     parser.add_argument("--first", help="first run date of the backfill, yyyy-MM-dd")
+    parser.add_argument("--batch", help="folder with new deliveries, for the merge command")
+    parser.add_argument("--reuse-clean", action="store_true",
+                        help="refresh from the clean tables under --out instead of reloading them")
     args = parser.parse_args(argv)
 
     spark = build_session()
     cfg = _config(args)
-    if args.command == "refresh":
+    clean = f"{args.out}/clean"
+    if args.command == "load":
         from shelfshare.jobs import load_clean_inputs
-        inputs = load_clean_inputs(spark, args.tables, f"{args.out}/clean")
+        load_clean_inputs(spark, args.tables, clean)
+    elif args.command == "merge":
+        if not args.batch:
+            parser.error("merge needs --batch")
+        from shelfshare.plans import ingest
+        from shelfshare.sources.tables import read_table
+        ingest.merge_brand_lines(spark, f"{clean}/lines", read_table(spark, args.batch, "brand_lines"),
+                                 f"{clean}/lines_quarantine_{date.today().isoformat()}")
+        ingest.merge_market_daily(spark, f"{clean}/market", read_table(spark, args.batch, "market_daily"))
+    elif args.command == "refresh":
+        from shelfshare.jobs import load_clean_inputs
+        if args.reuse_clean:
+            inputs = ReportInputs.from_clean_tables(spark, f"{clean}/lines", f"{clean}/market",
+                                                    args.tables)
+            inputs.cities = spark.read.parquet(f"{clean}/cities")
+        else:
+            inputs = load_clean_inputs(spark, args.tables, clean)
         refresh.weekly_refresh(inputs, cfg, f"{args.out}/reports").show(100, truncate=False)
     elif args.command == "report":
         if not args.key:
