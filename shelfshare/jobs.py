@@ -311,8 +311,13 @@ def late_row_impact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_brand_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every delivered line version with a missing or malformed sale date, with the reason."""
-    return audits.quarantined_versions(read_table(spark, base, "brand_lines"))
+    """Every delivered line version with a missing or malformed sale date, with the reason,
+    written to a quarantine table and returned as stored."""
+    out = scratch_path(spark, "quarantine")
+    audits.quarantined_versions(read_table(spark, base, "brand_lines")).write.mode("overwrite") \
+        .parquet(out)
+    return spark.read.schema("line_id bigint, ingested_at timestamp, datestr string, "
+                             "reason string").parquet(out)
 
 
 # Loading, merging and publishing -------------------------------------------

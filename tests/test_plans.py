@@ -13,7 +13,7 @@ def plan_text(df) -> str:
 
 WRITING_JOBS = {"ingest_brand_lines", "ingest_market_daily", "ingest_cities", "upsert_brand_lines",
                 "upsert_market_daily", "weekly_refresh", "run_report_by_key", "ytd_share_backfill",
-                "load_clean_inputs"}
+                "load_clean_inputs", "quarantine_brand_lines"}
 READ_ONLY_JOBS = sorted(
     name for name, fn in vars(jobs).items()
     if callable(fn) and getattr(fn, "__module__", "") == jobs.__name__
