@@ -5,13 +5,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.llm import exact_dedup, mixing, sharding
+from shelfshare.llm import byte_bpe, exact_dedup, mixing, sharding
 from shelfshare.session import scratch_path
 
 SHARDS = 40
+BPE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -35,3 +38,16 @@ def shard_assignment(spark: SparkSession, base: str) -> DataFrame:
     return assigned.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                            F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
                            "virtual_slot")
+
+
+def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count and digests of ids and decoded bytes for every whole text.
+
+    ``tokenizer_dir`` holds the vocabulary; it defaults to ``TOKENIZER_DIR``.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BPE_RANKS)
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    rows = byte_bpe.decoded(byte_bpe.encoded(docs, ranks), ranks)
+    return rows.select("doc_id", byte_bpe.n_tokens(F.col("token_ids")).alias("n_tokens"),
+                       F.sha2("token_ids", 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
