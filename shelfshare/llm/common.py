@@ -28,3 +28,15 @@ def free_name(df: DataFrame, wanted: str) -> str:
 def whole_text(column: str = "text") -> Column:
     """The text of a row; a missing text counts as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def document_key() -> Column:
+    """Identifies a document by its ``doc_id`` and text; only repeated rows share a key."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), F.md5(whole_text()))
+
+
+def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each document key in the only column of ``keys``."""
+    key = free_name(docs, "document_key")
+    return (docs.withColumn(key, document_key()).join(keys.toDF(key), key, "left_semi")
+            .dropDuplicates([key]).drop(key))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.llm.common import free_name, stored, whole_text
+from shelfshare.llm.common import document_key, rows_with_keys, stored, whole_text
 
 TEXT_KEY = ["digest", "n_bytes", "second_hash"]
 
@@ -40,7 +40,8 @@ def exact_groups(docs: DataFrame, round_bits: int = 3) -> DataFrame:
     """Group the documents whose texts are identical; nothing is normalised.
 
     Returns one row per input row: ``doc_id``, ``keep_id`` (the largest
-    ``doc_id`` of its group), ``group_size``, ``kept`` and ``text_sha256``.
+    ``doc_id`` of its group), ``group_size``, ``kept``,
+    ``text_sha256`` and ``doc_key``.
 
     * A null text counts as empty; all empty texts form one group.
     * A null ``doc_id`` is smaller than any other.
@@ -50,7 +51,7 @@ def exact_groups(docs: DataFrame, round_bits: int = 3) -> DataFrame:
     """
     text = whole_text()
     rows = stored(docs.select(
-        F.monotonically_increasing_id().alias("row_id"), F.col("doc_id"),
+        F.monotonically_increasing_id().alias("row_id"), "doc_id", document_key().alias("doc_key"),
         F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"),
         F.xxhash64(text).alias("second_hash")))
     # the upper bits of a row's number are its partition
@@ -73,16 +74,9 @@ def exact_groups(docs: DataFrame, round_bits: int = 3) -> DataFrame:
     return rows.join(answers, ["run", *TEXT_KEY]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
         (F.col("row_id") == F.col("keep.row_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+        F.lower(F.hex("digest")).alias("text_sha256"), "doc_key")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, that of the largest ``doc_id``."""
-    key = free_name(docs, "text_key")
-
-    def keyed(sha: Column) -> Column:
-        return F.concat_ws(":", F.col("doc_id").cast("string"), sha)
-
-    kept = exact_groups(docs).where("kept").select(keyed(F.col("text_sha256")).alias(key))
-    return (docs.withColumn(key, keyed(F.sha2(whole_text(), 256)))
-            .join(kept, key, "left_semi").dropDuplicates([key]).drop(key))
+    return rows_with_keys(docs, exact_groups(docs).where("kept").select("doc_key"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.llm import byte_bpe, exact_dedup, mixing, sharding
+from shelfshare.llm import byte_bpe, exact_dedup, jaccard_join, mixing, sharding
 from shelfshare.session import scratch_path
 
 SHARDS = 40
@@ -23,7 +23,12 @@ def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Every document with the identical document that stays for it."""
-    return exact_dedup.exact_groups(_table(spark, base, "documents"))
+    return exact_dedup.exact_groups(_table(spark, base, "documents")).drop("doc_key")
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its class of near copies and the number of its links."""
+    return jaccard_join.near_classes(_table(spark, base, "documents")).drop("doc_key")
 
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
