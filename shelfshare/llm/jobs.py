@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.llm import byte_bpe, exact_dedup, jaccard_join, mixing, sharding
+from shelfshare.llm import byte_bpe, exact_dedup, jaccard_join, mixing, sharding, toxicity
 from shelfshare.session import scratch_path
 
 SHARDS = 40
@@ -56,3 +56,17 @@ def token_round_trip(spark: SparkSession, base: str, tokenizer_dir: str | None =
     return rows.select("doc_id", byte_bpe.n_tokens(F.col("token_ids")).alias("n_tokens"),
                        F.sha2("token_ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Documents whose labels no model learns from: a fifth, chosen by their identifier."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity score and verdict of every document, with the held-out ones marked."""
+    docs = _table(spark, base, "documents")
+    model = toxicity.train(docs, _table(spark, base, "labels").where(~held_out()))
+    return toxicity.scored(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
