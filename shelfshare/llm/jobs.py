@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.llm import byte_bpe, exact_dedup, jaccard_join, mixing, sharding, toxicity
+from shelfshare.llm import byte_bpe, exact_dedup, jaccard_join, mixing, nearest, sharding, toxicity
 from shelfshare.session import scratch_path
 
 SHARDS = 40
@@ -70,3 +70,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return toxicity.scored(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"),
         F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched among all."""
+    return nearest.nearest_neighbours(_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
