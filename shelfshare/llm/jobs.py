@@ -10,7 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfshare.llm import byte_bpe, exact_dedup, jaccard_join, mixing, nearest, sharding, toxicity
+from shelfshare.llm import (
+    byte_bpe,
+    chat_format,
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    nearest,
+    sharding,
+    toxicity,
+)
 from shelfshare.session import scratch_path
 
 SHARDS = 40
@@ -75,3 +84,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, searched among all."""
     return nearest.nearest_neighbours(_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def chat_transcripts(spark: SparkSession, base: str) -> DataFrame:
+    """Every conversation with legal turns, rendered for training."""
+    return chat_format.transcripts(_table(spark, base, "conversations"))
