@@ -15,11 +15,13 @@ from shelfshare.llm import (
     chat_format,
     exact_dedup,
     jaccard_join,
+    license_scan,
     mixing,
     nearest,
     sharding,
     toxicity,
 )
+from shelfshare.llm.license_notices import NOTICES
 from shelfshare.session import scratch_path
 
 SHARDS = 40
@@ -89,3 +91,9 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, base: str) -> DataFrame:
     """Every conversation with legal turns, rendered for training."""
     return chat_format.transcripts(_table(spark, base, "conversations"))
+
+
+def license_notices(spark: SparkSession, base: str) -> DataFrame:
+    """Public licence notices found in every document."""
+    return license_scan.find_notices(_table(spark, base, "documents"),
+                                     license_scan.notice_table(spark, NOTICES))
