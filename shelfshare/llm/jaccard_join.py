@@ -135,7 +135,7 @@ def _verify(threshold: float):
         common = _overlaps(sets).astype(np.float64)
         linked = common / (sizes[:, None] + sizes - common) >= threshold
         np.fill_diagonal(linked, False)
-        if side.any():  # two blocks: pairs inside either are checked elsewhere
+        if rows["low"].iat[0] != rows["high"].iat[0]:  # pairs inside a block are checked elsewhere
             linked &= side[:, None] != side
         nodes = rows["node"].to_numpy()
         label, before = nodes.copy(), None
