@@ -21,10 +21,10 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
 def parse_sale_date(text: Column) -> Column:
     """Text that is exactly a valid ``yyyy-MM-dd`` calendar date, as a date; else NULL.
 
-    Slash forms, time suffixes, surrounding spaces, empty text and impossible
-    days such as 2025-02-30 all give NULL (the parser is strict).
+    Slash forms, signed or longer years, time suffixes, surrounding spaces,
+    empty text and impossible days such as 2025-02-30 all give NULL.
     """
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_start(d: Column) -> Column:
@@ -75,5 +75,13 @@ def utc_midnight(d: date) -> datetime:
 
 
 def timestamp_text_utc(ts: Column) -> Column:
-    """A timestamp rendered as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+    """A timestamp rendered as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone.
+
+    The text is built from seconds since the epoch. Functions that go through
+    the session's time zone shift times that its clock changes skip or repeat.
+    """
+    seconds = F.unix_seconds(ts)
+    clock = [F.lpad(F.floor(F.pmod(seconds, F.lit(size)) / unit).cast("string"), 2, "0")
+             for size, unit in ((86400, 3600), (3600, 60), (60, 1))]
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    return F.concat(day.cast("string"), F.lit(" "), F.concat_ws(":", *clock))

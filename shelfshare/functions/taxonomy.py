@@ -1,9 +1,9 @@
 """Brand and sub-category classification built from the rule tables.
 
 The rule tables are small configuration (tens of rows that do not grow with
-the sales data). They are read once per run, checked against a size bound,
-and turned into a single ``CASE`` expression, so classification runs inside
-whole-stage codegen with no join and no Python on the data path.
+the sales data). They are read once per run and turned into a single ``CASE``
+expression, so classification runs inside whole-stage codegen with no join and
+no Python on the data path.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 # Leading or trailing white space, including Unicode space separators.
 SURROUNDING_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
-# A rule table beyond this size is not configuration any more; classifying
-# against it would need a join rather than an inline expression.
-MAX_RULES = 5000
-
 
 @dataclass(frozen=True)
 class BrandRule:
@@ -90,16 +86,9 @@ class Taxonomy:
         return tuple(r.brand_text for r in self.rules if r.match_kind == "contains")
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{what} has more than {MAX_RULES} rows; it is not a rule table")
-    return rows
-
-
 def load_taxonomies(brand_rules: DataFrame) -> dict[str, Taxonomy]:
     """All taxonomies of the brand rule table, keyed by name."""
-    rows = _bounded_collect(brand_rules, "brand_rules")
+    rows = brand_rules.collect()
     by_name: dict[str, list[BrandRule]] = {}
     for r in rows:
         by_name.setdefault(r["taxonomy"], []).append(BrandRule(
@@ -143,5 +132,5 @@ class SubCategoryMap:
 
 
 def load_sub_category_map(sub_category_map: DataFrame) -> SubCategoryMap:
-    rows = _bounded_collect(sub_category_map, "sub_category_map")
+    rows = sub_category_map.collect()
     return SubCategoryMap(tuple(sorted((r["sub_category"], r["category"]) for r in rows)))

@@ -16,7 +16,7 @@ from shelfshare.config import PUBLISHED
 from shelfshare.operators.classify import classify_lines, classify_market
 from shelfshare.operators.versions import newest_line_versions
 from shelfshare.plans import (
-    analytics, audits, backfill, estimates, ingest, publish, refresh, reports,
+    analytics, assortment, audits, backfill, estimates, ingest, publish, refresh, reports,
 )
 from shelfshare.plans.inputs import CORE, FULL, Cubes, ReportInputs
 from shelfshare.session import scratch_path
@@ -147,12 +147,12 @@ def classify_market_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def brand_monthly_cube(spark: SparkSession, base: str) -> DataFrame:
     """The brand-side monthly aggregate every brand-side report figure is summed from."""
-    return _cubes(spark, base).brand
+    return _cubes(spark, base).persist(market=False).brand
 
 
 def market_monthly_cube(spark: SparkSession, base: str) -> DataFrame:
     """The market-side monthly aggregate every market-side report figure is summed from."""
-    return _cubes(spark, base).market
+    return _cubes(spark, base).persist(brand=False).market
 
 
 # Analyses -----------------------------------------------------------------
@@ -273,8 +273,39 @@ def taxonomy_gap_full_vs_core(spark: SparkSession, base: str) -> DataFrame:
     return analytics.taxonomy_gap_full_vs_core(_cubes(spark, base), PUBLISHED)
 
 
+def monthly_share_by_city_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly category share in large, medium and small cities."""
+    return analytics.monthly_share_by_city_tier(
+        ReportInputs.load(spark, base), read_table(spark, base, "city_population"), PUBLISHED)
+
+
+def share_change_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Each channel's part in the year-over-year change of a category's share."""
+    return analytics.share_change_drivers(_cubes(spark, base).persist(), PUBLISHED)
+
+
+def brand_distribution_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Part of a category's stores that sell each listed brand, by count and by turnover."""
+    return assortment.brand_distribution_by_month(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def category_white_space_stores(spark: SparkSession, base: str) -> DataFrame:
+    """Stores that sell a category but none of the manufacturer's brands in it."""
+    return assortment.category_white_space_stores(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def brands_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of listed brands that orders combine more or less often than by chance."""
+    return assortment.brands_bought_together(ReportInputs.load(spark, base), PUBLISHED)
+
+
 # Audits -------------------------------------------------------------------
 
+def refresh_input_check(spark: SparkSession, base: str) -> DataFrame:
+    """Sale days with no rows, or far fewer than usual, in either feed."""
+    return audits.refresh_input_check(ReportInputs.load(spark, base), PUBLISHED)
+
+
 def unlisted_brand_audit(spark: SparkSession, base: str) -> DataFrame:
     """Portfolio brands the full list does not name exactly, with their sales."""
     return audits.unlisted_brand_audit(ReportInputs.load(spark, base), PUBLISHED)
@@ -395,8 +426,16 @@ def load_clean_inputs(spark: SparkSession, base: str, out: str | None = None) ->
 
 def weekly_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Compute and publish the whole catalog for the published run date; one status per report."""
-    out = scratch_path(spark, "weekly-refresh")
-    return refresh.weekly_refresh(load_clean_inputs(spark, base), PUBLISHED, out)
+    inputs = ReportInputs.load(spark, base)
+    inputs.cities = ingest.unique_cities(inputs.cities)
+    return refresh.weekly_refresh(inputs, PUBLISHED, scratch_path(spark, "weekly-refresh"))
+
+
+def published_report_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the whole catalog and read every destination back, line by line."""
+    inputs, out = ReportInputs.load(spark, base), scratch_path(spark, "published-rows")
+    refresh.weekly_refresh(inputs, PUBLISHED, out)
+    return refresh.published_rows(spark, refresh.load_catalog(inputs.targets), out)
 
 
 def run_report_by_key(spark: SparkSession, base: str, key: str = "ytd_share_cereal") -> DataFrame:
@@ -425,6 +464,19 @@ def market_month_nowcast(spark: SparkSession, base: str) -> DataFrame:
     return estimates.market_month_nowcast(ReportInputs.load(spark, base), PUBLISHED)
 
 
+def market_month_nowcast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """The mid-month estimate of every closed month, held against the month's sales."""
+    return estimates.market_month_nowcast_accuracy(ReportInputs.load(spark, base), PUBLISHED,
+                                                   date(2024, 1, 1), date(2025, 8, 1))
+
+
+def brand_category_suggester_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Category suggestions for brands that only the full list names, held against it."""
+    inputs = ReportInputs.load(spark, base)
+    return estimates.brand_category_suggester_accuracy(
+        inputs, newest_line_versions(inputs.raw.brand_lines), PUBLISHED)
+
+
 def brand_category_suggester(spark: SparkSession, base: str) -> DataFrame:
     """Category suggestions for unlisted brands from the words of their item names."""
     return estimates.brand_category_suggester(ReportInputs.load(spark, base), PUBLISHED)

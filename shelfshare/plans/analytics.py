@@ -9,7 +9,7 @@ aggregated frames, partitioned by their subject.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.config import ReportConfig
@@ -17,14 +17,13 @@ from shelfshare.functions.dates import in_years, month_start, year_to_date, ytd_
 from shelfshare.functions.labels import channel_or_unknown, merchant_segment
 from shelfshare.functions.shares import growth_pct, money, share_pct, share_text
 from shelfshare.operators.cubes import portfolio_lines
-from shelfshare.operators.joins import bounded_broadcast
 from shelfshare.operators.ranking import top_k
 from shelfshare.operators.share import align
-from shelfshare.plans.inputs import FULL, Cubes, ReportInputs
+from shelfshare.plans.inputs import CORE, FULL, Cubes, ReportInputs
 from shelfshare.plans.reports import monthly_category_share_all, monthly_category_totals
 
 
-def _month_index(month: F.Column) -> F.Column:
+def _month_index(month: Column) -> Column:
     """Months since year 0, so calendar-month ranges become integer ranges."""
     return F.year(month) * 12 + F.month(month)
 
@@ -79,7 +78,7 @@ def ytd_share_yoy_change(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
     prev, curr = cfg.prev_year, cfg.curr_year
     totals = ytd_category_totals(cubes, cfg)
 
-    def pick(col: str, year: int) -> F.Column:
+    def pick(col: str, year: int) -> Column:
         return F.max(F.when(F.col("year") == year, F.col(col)))
 
     wide = (totals.groupBy("category")
@@ -174,7 +173,7 @@ def city_category_share(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
           .groupBy(month_start(F.col("processed_date")).alias("month"), "city_id",
                    m.category(F.col("sub_category")).alias("category"))
           .agg(F.sum("sales").alias("market_sales")))
-    cities = bounded_broadcast(inputs.cities.select("city_id", "city_name"))
+    cities = inputs.cities.select("city_id", "city_name")
     return (align(b, mk, ["month", "city_id", "category"])
             .join(cities, "city_id", "left")
             .select("month", "city_id", "city_name", "category",
@@ -232,7 +231,7 @@ def top_cities_by_sales(inputs: ReportInputs, cfg: ReportConfig, k: int = 10) ->
                 .groupBy("month", "city_id")
                 .agg(money(F.sum("sales_amount")).alias("sales"))
                 .filter(F.col("sales").isNotNull()))
-    cities = bounded_broadcast(inputs.cities.select("city_id", "city_name"))
+    cities = inputs.cities.select("city_id", "city_name")
     return (top_k(per_city, ["month"], [F.desc("sales"), F.asc("city_id")], k)
             .join(cities, "city_id", "left")
             .select("month", "rank", "city_id", "city_name", "sales")
@@ -419,3 +418,74 @@ def ytd_category_channel_share(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
                     share_text(F.col("brand_sales"), F.col("market_sales")).alias("share"))
             .orderBy("channel", "category", "year")
             .drop("year"))
+
+
+# ------------------------------------------------- city size and drivers ----
+
+LARGE_CITY, MEDIUM_CITY = 500_000, 100_000
+
+
+def monthly_share_by_city_tier(inputs: ReportInputs, city_population: DataFrame,
+                               cfg: ReportConfig) -> DataFrame:
+    """Monthly category share (core list) in large, medium, small and unknown cities.
+
+    Both sides are totalled per city first, so the population table meets
+    small tables only.
+    """
+    tax, m = inputs.taxonomy(CORE), inputs.sub_map
+    brand, item = F.col("brand"), F.col("item_name")
+    keys = ["category", "month", "tier"]
+    people = F.col("population")
+    tier = (F.when(people >= LARGE_CITY, "large").when(people >= MEDIUM_CITY, "medium")
+            .when(people.isNotNull(), "small").otherwise("unknown"))
+
+    def by_tier(per_city: DataFrame, name: str) -> DataFrame:
+        return (per_city.join(city_population.select("city_id", "population"), "city_id", "left")
+                .groupBy("category", "month", tier.alias("tier")).agg(F.sum("sales").alias(name)))
+
+    b = (_report_lines(inputs, cfg).filter(tax.listed(brand))
+         .groupBy("month", "city_id", tax.category(brand, item).alias("category"))
+         .agg(F.sum("sales_amount").alias("sales")))
+    mk = (inputs.market.filter((F.col("country_name") == F.lit(cfg.country)) & m.tracked(F.col("sub_category"))
+                               & in_years(F.col("processed_date"), cfg.years))
+          .groupBy(month_start(F.col("processed_date")).alias("month"), "city_id",
+                   m.category(F.col("sub_category")).alias("category"))
+          .agg(F.sum("sales").alias("sales")))
+    return align(by_tier(b, "brand_sales"), by_tier(mk, "market_sales"), keys).select(
+        *keys, money(F.col("brand_sales")).alias("brand_sales"), money(F.col("market_sales")).alias("market_sales"),
+        share_text(F.col("brand_sales"), F.col("market_sales")).alias("share"))
+
+
+def share_change_drivers(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
+    """Each channel's part in a category's year-over-year share change.
+
+    ``mix_pts`` comes from the channel's weight in the market, ``share_pts``
+    from the share within it; together they are ``change_pts``.
+    """
+    m = cubes.sub_map
+    window = year_to_date(F.col("month"), cfg.years, cfg.as_of)
+
+    def sales(df: DataFrame, category: Column, channel: str, side: str) -> DataFrame:
+        def of(year: int, name: str) -> Column:
+            return F.coalesce(F.sum(F.when(F.year("month") == year, F.col("sales"))), F.lit(0)).cast("double").alias(name)
+
+        return (df.filter(window).groupBy(category.alias("category"), channel_or_unknown(F.col(channel)).alias("channel"))
+                .agg(of(cfg.prev_year, f"{side}0"), of(cfg.curr_year, f"{side}1")))
+
+    b = sales(cubes.brand.filter(F.col("category_full").isNotNull()), F.col("category_full"), "merchant_type", "b")
+    mk = sales(cubes.market.filter((F.col("country_name") == F.lit(cfg.country)) & m.tracked(F.col("sub_category"))),
+               m.category(F.col("sub_category")), "business_type", "m")
+    whole = Window.partitionBy("category")
+    rows = b.join(mk, ["category", "channel"], "full").na.fill(0.0)
+    rows = (rows.withColumns({"all0": F.sum("m0").over(whole), "all1": F.sum("m1").over(whole)})
+            .filter("all0 > 0 and all1 > 0"))
+
+    def moved(side: str) -> Column:
+        return F.col(f"{side}1") / F.col("all1") - F.col(f"{side}0") / F.col("all0")
+
+    change = moved("b") * 100
+    mean_share = (F.try_divide("b0", "m0") + F.try_divide("b1", "m1")) / 2
+    mix = F.coalesce(moved("m") * mean_share * 100, F.lit(0.0))
+    return (rows.join(ytd_share_yoy_change(cubes, cfg).select("category"), "category", "left_semi")
+            .select("category", "channel", change.alias("change_pts"), mix.alias("mix_pts"),
+                    (change - mix).alias("share_pts")))

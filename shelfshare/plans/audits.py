@@ -7,14 +7,17 @@ the mapping maintained.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from shelfshare.config import ReportConfig
 from shelfshare.functions.dates import in_years, month_start, parse_sale_date
 from shelfshare.functions.shares import money
 from shelfshare.operators.cubes import portfolio_lines
-from shelfshare.operators.joins import bounded_broadcast
 from shelfshare.operators.versions import MARKET_KEY
 from shelfshare.plans.inputs import FULL, ReportInputs
 
@@ -68,8 +71,7 @@ def unknown_city_audit(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("lines"),
                      money(F.sum("sales_amount")).alias("sales"),
                      F.countDistinct("store_id").alias("stores")))
-    known = bounded_broadcast(inputs.cities.select("city_id").distinct())
-    return (per_city.join(known, "city_id", "left_anti")
+    return (per_city.join(inputs.cities.select("city_id"), "city_id", "left_anti")
             .select("city_id", "lines", "sales", "stores")
             .orderBy(F.asc_nulls_first("city_id")))
 
@@ -77,56 +79,40 @@ def unknown_city_audit(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
 def duplicate_delivery_report(brand_lines: DataFrame) -> DataFrame:
     """Lines delivered more than once: raw rows, distinct versions and exact copies.
 
-    Rows are first grouped on every column (NULL equal to NULL), which counts
-    the copies of each distinct row; a second aggregate per line follows.
-    The first aggregate is partially applied before its shuffle, so even a
-    very large group of copies collapses map-side instead of landing in one task.
+    Rows with one ``line_id`` and ``ingested_at`` are copies of each other, so
+    counting these pairs is enough. Copies collapse before the first shuffle,
+    however many there are.
     """
-    cols = brand_lines.columns
-    distinct_rows = brand_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return (distinct_rows.groupBy("line_id")
-            .agg(F.sum("_copies").alias("raw_rows"),
-                 F.countDistinct("ingested_at").alias("versions"),
-                 F.count(F.lit(1)).alias("_distinct"),
-                 F.min("ingested_at").alias("first_at"),
-                 F.max("ingested_at").alias("last_at"))
+    versions = brand_lines.groupBy("line_id", "ingested_at").agg(F.count("*").alias("rows"))
+    return (versions.groupBy("line_id")
+            .agg(F.sum("rows").alias("raw_rows"), F.count("*").alias("versions"),
+                 F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
             .filter(F.col("raw_rows") > 1)
             .select("line_id", "raw_rows", "versions",
-                    (F.col("raw_rows") - F.col("_distinct")).alias("exact_copies"),
-                    "first_at", "last_at")
-            .orderBy("line_id"))
+                    (F.col("raw_rows") - F.col("versions")).alias("exact_copies"),
+                    "first_at", "last_at"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Rows, NULLs, exact distinct values and empty strings for every column.
 
-    The table is unpivoted to (column, value-as-text) and counted per value
-    with partial aggregation, then per column. Timestamps are compared as
-    microseconds since the epoch, decimals by value, text exactly.
+    Each column is read alone and counted per value in its own type, so only
+    distinct values are shuffled. An empty table has a row per column, too.
     """
-    fields = df.schema.fields
-
-    def as_text(f):
-        c = F.col(f.name)
-        if f.dataType.typeName() in ("timestamp", "timestamp_ntz"):
-            return F.unix_micros(c.cast("timestamp")).cast("string")
-        return c.cast("string")
-
-    string_cols = [f.name for f in fields if f.dataType.typeName() == "string"]
-    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), as_text(f).alias("value"))
-                      for f in fields])
-    per_value = (df.select(F.explode(pairs).alias("_p")).select("_p.*")
-                 .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")))
-    is_string = F.col("column_name").isin(string_cols) if string_cols else F.lit(False)
-    order = F.array_position(F.array(*[F.lit(f.name) for f in fields]), F.col("column_name"))
-    return (per_value.groupBy("column_name")
-            .agg(F.sum("_n").alias("rows"),
-                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0))
-                  .cast("bigint").alias("nulls"),
-                 F.count("value").alias("distinct_values"),
-                 F.coalesce(F.sum(F.when(is_string & (F.col("value") == ""), F.col("_n"))),
-                            F.lit(0)).cast("bigint").alias("empty_strings"))
-            .orderBy(order))
+
+    def profile(field: StructField) -> DataFrame:
+        value, n = F.col("value"), F.col("n")
+        empty = (value == "") if isinstance(field.dataType, StringType) else F.lit(False)
+
+        def total(which: Column) -> Column:
+            return F.coalesce(F.sum(F.when(which, n)), F.lit(0)).cast("bigint")
+
+        return (df.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count("*").alias("n"))
+                .agg(total(F.lit(True)).alias("rows"), total(value.isNull()).alias("nulls"),
+                     F.count("value").alias("distinct_values"), total(empty).alias("empty_strings"))
+                .select(F.lit(field.name).alias("column_name"), "*"))
+
+    return reduce(DataFrame.union, map(profile, df.schema.fields))
 
 
 def market_restatement_changes(market_daily: DataFrame) -> DataFrame:
@@ -192,5 +178,32 @@ def quarantined_versions(brand_lines: DataFrame) -> DataFrame:
     return (brand_lines.filter(parse_sale_date(F.col("datestr")).isNull())
             .select("line_id", "ingested_at", "datestr")
             .dropDuplicates(["line_id", "ingested_at"])
-            .withColumn("reason", reason)
-            .orderBy("line_id", "ingested_at"))
+            .withColumn("reason", reason))
+
+
+def refresh_input_check(inputs: ReportInputs, cfg: ReportConfig, low: float = 0.5) -> DataFrame:
+    """Sale days on which a feed has no rows or far fewer than on the same weekday before.
+
+    One row per feed and day from the start of the first report year to the
+    day before ``cfg.as_of``. Rows are counted per day first, so what follows
+    is one small row per calendar day.
+    """
+    first = date(cfg.prev_year, 1, 1)
+    lines = portfolio_lines(inputs.lines, cfg).groupBy(F.col("sale_date").alias("day"))
+    market = (inputs.market.filter(F.col("country_name") == F.lit(cfg.country))
+              .groupBy(F.col("processed_date").alias("day")))
+    counts = (lines.agg(F.count("*").alias("rows")).withColumn("feed", F.lit("brand_lines")).unionByName(
+        market.agg(F.count("*").alias("rows")).withColumn("feed", F.lit("market_daily"))))
+    # a day's count is also a quarter of what is usual 7, 14, 21 and 28 days later
+    weeks = counts.withColumn("ahead", F.explode(F.array(*map(F.lit, (0, 7, 14, 21, 28)))))
+    found = (weeks.groupBy("feed", F.date_add("day", F.col("ahead")).alias("day"))
+             .agg(F.sum(F.when(F.col("ahead") == 0, F.col("rows"))).alias("rows"),
+                  (F.sum(F.when(F.col("ahead") > 0, F.col("rows"))) / 4).alias("usual_rows")))
+    days = F.sequence(F.lit(first), F.lit(cfg.as_of - timedelta(days=1)))
+    wanted = (inputs.lines.sparkSession.range(1).select(F.explode(days).alias("day"))
+              .withColumn("feed", F.explode(F.array(F.lit("brand_lines"), F.lit("market_daily")))))
+    rows = F.coalesce("rows", F.lit(0))
+    usual = F.coalesce("usual_rows", F.lit(0.0))
+    return wanted.join(found, ["feed", "day"], "left").select(
+        "feed", "day", rows.alias("rows"), usual.alias("usual_rows"),
+        F.when(rows == 0, "missing").when(rows < usual * low, "low").otherwise("ok").alias("status"))

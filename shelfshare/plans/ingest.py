@@ -1,28 +1,27 @@
 """Loading the delivered feeds into clean tables, and merging later deliveries.
 
-Clean tables hold one current row per key and are rewritten idempotently:
-a full load overwrites the table; a merge rewrites only the partitions its
-batch touches. Merged partitions are first staged under the session's
-checkpoint folder and then swapped in with a dynamic partition overwrite, so
-the job never reads and overwrites the same files, and a merge that failed
-part-way can simply be run again (merging is idempotent per key).
+Clean tables hold one current row per key. A full load overwrites the table;
+a merge rewrites only the partitions that its batch touches, and a merge that
+was interrupted is completed by the next one (see
+:mod:`shelfshare.sources.swap`). Merging is idempotent per key.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfshare.functions.dates import month_start, parse_sale_date
 from shelfshare.operators.versions import (
-    CLEAN_LINE_COLUMNS, MARKET_COLUMNS, clean_brand_lines, current_market_rows,
-    newest_line_versions,
+    CLEAN_LINE_COLUMNS, MARKET_COLUMNS, current_market_rows, newest_line_versions,
 )
 from shelfshare.plans.audits import quarantined_versions
-from shelfshare.session import checkpoint_root, scratch_path
+from shelfshare.session import checkpoint_root
+from shelfshare.sources.swap import clustered, finish_swaps, replace_partitions
 from shelfshare.sources.tables import BRAND_LINES_SCHEMA, CITIES_SCHEMA, MARKET_DAILY_SCHEMA
 
 CLEAN_LINES_SCHEMA = T.StructType(
@@ -34,128 +33,98 @@ CLEAN_LINES_SCHEMA = T.StructType(
 
 # The clean line table is partitioned by portfolio and sale month: reports
 # prune to their portfolio and months, and a merge rewrites only the
-# partitions that hold a touched line before or after the merge.
+# partitions that hold a touched line before or after the merge. A line whose
+# newest version has no valid date stays in the table without a sale date:
+# readers skip it, and it keeps an older version delivered late from coming back.
 LINE_PARTITIONS = ("portfolio", "sale_month")
-CLEAN_LINES_TABLE_SCHEMA = T.StructType(
+STORED_LINE_COLUMNS = CLEAN_LINE_COLUMNS + ("sale_month",)
+STORED_LINES_SCHEMA = T.StructType(
     CLEAN_LINES_SCHEMA.fields + [T.StructField("sale_month", T.DateType())])
-# Partition lists larger than this are matched with a join instead of a literal filter.
-MAX_LITERAL_PARTITIONS = 20_000
 
 
-def _with_sale_month(df: DataFrame) -> DataFrame:
-    return df.withColumn("sale_month", month_start(F.col("sale_date")))
-
-
-def _clustered(df: DataFrame, partitions: tuple[str, ...], key: str) -> DataFrame:
-    """Range-partition rows on (partition columns, key) before a partitioned write.
-
-    Tasks get balanced ranges (sampled), so a large table partition is split
-    over several tasks and a small one lands in one file; files come out
-    sorted by ``key``, which gives tight min/max statistics for lookups.
-    """
-    return df.repartitionByRange(*partitions, key).sortWithinPartitions(*partitions, key)
+def _newest_lines(lines: DataFrame) -> DataFrame:
+    """The newest version of each delivered line, as stored: invalid dates are NULL."""
+    return (newest_line_versions(lines).withColumn("sale_date", parse_sale_date(F.col("datestr")))
+            .withColumn("sale_month", month_start(F.col("sale_date"))).select(*STORED_LINE_COLUMNS))
 
 
 def write_clean_brand_lines(lines: DataFrame, table: str, quarantine: str | None = None) -> None:
-    """Full load: newest valid version per line; rejects to quarantine."""
-    clean = _with_sale_month(clean_brand_lines(lines))
-    (_clustered(clean, LINE_PARTITIONS, "line_id").write.mode("overwrite")
+    """Full load: newest version per line; invalid versions to quarantine."""
+    (clustered(_newest_lines(lines), LINE_PARTITIONS, "line_id").write.mode("overwrite")
      .partitionBy(*LINE_PARTITIONS).parquet(table))
     if quarantine is not None:
         quarantined_versions(lines).write.mode("overwrite").parquet(quarantine)
 
 
-def read_clean_brand_lines(spark: SparkSession, table: str, keep_month: bool = False) -> DataFrame:
-    """The clean line table; ``keep_month`` keeps ``sale_month`` for partition pruning.
+def _stored_lines(spark: SparkSession, table: str) -> DataFrame:
+    """All stored lines, removed ones included.
 
-    Rows with a NULL ``line_id`` are partition tombstones written by merges
-    and are never returned.
+    Rows without a ``line_id`` only mark partitions that a merge has emptied.
     """
-    df = (spark.read.schema(CLEAN_LINES_TABLE_SCHEMA).parquet(table)
-          .filter(F.col("line_id").isNotNull()))
-    return df.select(*CLEAN_LINE_COLUMNS, *(["sale_month"] if keep_month else []))
+    return spark.read.schema(STORED_LINES_SCHEMA).parquet(table).filter(F.col("line_id").isNotNull())
 
 
-def _swap_partitions(spark: SparkSession, rows: DataFrame, table: str,
-                     partitions: tuple[str, ...], columns: tuple[str, ...], key: str) -> None:
-    """Stage ``rows`` and then replace exactly the partitions they cover."""
-    staged = scratch_path(spark, "merge-stage")
-    rows.select(*columns).write.mode("overwrite").parquet(staged)
-    (_clustered(spark.read.parquet(staged).select(*columns), partitions, key)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partitions).parquet(table))
-
+def read_clean_brand_lines(spark: SparkSession, table: str, keep_month: bool = False) -> DataFrame:
+    """The clean line table; ``keep_month`` keeps ``sale_month`` for partition pruning."""
+    df = _stored_lines(spark, table).filter(F.col("sale_month").isNotNull())
+    return df.select(*CLEAN_LINE_COLUMNS, *(["sale_month"] if keep_month else []))
 
-def _in_partitions(df: DataFrame, parts: DataFrame) -> DataFrame:
-    """Rows of ``df`` in the listed partitions, as a literal filter when the list is small.
 
-    A literal filter on partition columns prunes directories at planning time.
-    """
-    listed = parts.distinct().limit(MAX_LITERAL_PARTITIONS + 1).collect()
-    if len(listed) > MAX_LITERAL_PARTITIONS:
-        return df.join(parts.distinct(), list(LINE_PARTITIONS), "left_semi")
-    by_portfolio: dict = {}
-    for r in listed:
-        by_portfolio.setdefault(r["portfolio"], []).append(r["sale_month"])
-    cond = F.lit(False)
-    for portfolio, months in by_portfolio.items():
-        cond = cond | ((F.col("portfolio") == F.lit(portfolio))
-                       & F.col("sale_month").isin(months))
-    return df.filter(cond)
+def _in_partitions(partitions: list[Row]) -> Column:
+    """A condition on partition columns alone, so that only these folders are read."""
+    months: dict[str, list[date | None]] = {}
+    for r in partitions:
+        months.setdefault(r["portfolio"], []).append(r["sale_month"])
+    found = F.lit(False)
+    for portfolio, listed in months.items():
+        month = F.col("sale_month").isin([m for m in listed if m is not None])
+        if None in listed:
+            month = F.coalesce(month, F.lit(False)) | F.col("sale_month").isNull()
+        found = found | ((F.col("portfolio") == F.lit(portfolio)) & month)
+    return found
 
 
 def merge_brand_lines(spark: SparkSession, table: str, batch: DataFrame,
-                      quarantine: str | None = None) -> None:
+                      quarantine: str | None = None,
+                      before_swap: Callable[[list[date]], None] | None = None) -> None:
     """Merge newly delivered line versions into the clean table at ``table``.
 
-    Per line, the newest of the stored row and the batch versions wins; when
-    that winner has an invalid sale date the line is removed (and its invalid
-    versions quarantined). The result equals a full load over all deliveries.
+    Per line, the newest of the stored and the delivered versions wins; if its
+    sale date is invalid, readers no longer see the line. The result equals a
+    full load over all deliveries, in whatever order batches arrive.
 
-    The lines' current partitions are found with a scan of the key columns
-    only; just those partitions and the winners' partitions are rewritten,
-    each with one tombstone row so that a partition emptied by the merge is
-    replaced too.
+    One scan of the key columns finds the partitions that hold the batch's
+    lines; those and the partitions they move to are rewritten.
+    ``before_swap`` gets the sale months of both before anything changes.
     """
     checkpoint_root(spark)
-    stored = read_clean_brand_lines(spark, table, keep_month=True)
-    newest = newest_line_versions(batch)
-    touched = newest.select("line_id")
-    old_parts = (stored.select("line_id", *LINE_PARTITIONS)
-                 .join(touched, "line_id", "left_semi").select(*LINE_PARTITIONS))
-    stored_touched = _in_partitions(stored, old_parts).join(touched, "line_id", "left_semi")
-    incoming = _with_sale_month(
-        newest.withColumn("sale_date", parse_sale_date(F.col("datestr")))
-        .select(*CLEAN_LINE_COLUMNS)).withColumn("_valid", F.col("sale_date").isNotNull())
-    candidates = stored_touched.withColumn("_valid", F.lit(True)).unionByName(incoming)
-    payload = [c for c in candidates.columns if c != "line_id"]
-    winners = (candidates.groupBy("line_id")
-               .agg(F.max_by(F.struct(*payload), F.col("ingested_at")).alias("_w"))
-               .select("line_id", "_w.*")
-               .filter(F.col("_valid")).drop("_valid")
-               .checkpoint(eager=True))
-    affected = old_parts.unionByName(winners.select(*LINE_PARTITIONS)).distinct()
-    kept = _in_partitions(stored, affected).join(touched, "line_id", "left_anti")
-    tombstones = affected.select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_LINES_SCHEMA.fields
-          if f.name != "portfolio"], *LINE_PARTITIONS)
-    columns = CLEAN_LINE_COLUMNS + ("sale_month",)
-    _swap_partitions(spark, kept.unionByName(winners).unionByName(tombstones.select(*columns)),
-                     table, LINE_PARTITIONS, columns, "line_id")
+    finish_swaps(spark, table, LINE_PARTITIONS, "line_id")
+    stored = _stored_lines(spark, table)
+    newest = _newest_lines(batch).checkpoint()
+    touched = (stored.select("line_id", *LINE_PARTITIONS)
+               .join(newest.select("line_id"), "line_id", "left_semi").select(*LINE_PARTITIONS)
+               .union(newest.select(*LINE_PARTITIONS)).distinct().collect())  # one row per partition
+    if before_swap is not None:
+        before_swap(sorted({r["sale_month"] for r in touched if r["sale_month"] is not None}))
+    if touched:
+        marks = spark.createDataFrame([tuple(r) for r in touched], "portfolio string, sale_month date")
+        merged = newest_line_versions(stored.filter(_in_partitions(touched)).unionByName(newest))
+        replace_partitions(merged.unionByName(marks, allowMissingColumns=True), table,
+                           LINE_PARTITIONS, "line_id")
     if quarantine is not None:
         quarantined_versions(batch).write.mode("overwrite").parquet(quarantine)
 
 
 # ----------------------------------------------------------- market daily ----
 
-MARKET_TABLE_COLUMNS = MARKET_COLUMNS + ("month",)
+def _with_month(market: DataFrame) -> DataFrame:
+    return market.withColumn("month", month_start(F.col("processed_date")))
 
 
 def write_clean_market_daily(market: DataFrame, table: str) -> None:
     """Full load: latest snapshot per natural key, partitioned by month of processed_date."""
-    rows = current_market_rows(market).withColumn("month", month_start(F.col("processed_date")))
-    (_clustered(rows, ("month",), "processed_date").write.mode("overwrite")
-     .partitionBy("month").parquet(table))
+    (clustered(_with_month(current_market_rows(market)), ("month",), "processed_date")
+     .write.mode("overwrite").partitionBy("month").parquet(table))
 
 
 def read_clean_market_daily(spark: SparkSession, table: str, keep_month: bool = False) -> DataFrame:
@@ -165,20 +134,25 @@ def read_clean_market_daily(spark: SparkSession, table: str, keep_month: bool =
     return df if keep_month else df.select(*MARKET_COLUMNS)
 
 
+def months_of(rows: DataFrame, column: str) -> list[date]:
+    """The calendar months that a date column of ``rows`` falls into."""
+    months = rows.select(month_start(F.col(column)).alias("month")).distinct().dropna()
+    return sorted(r["month"] for r in months.collect())
+
+
 def merge_market_daily(spark: SparkSession, table: str, batch: DataFrame) -> None:
     """Merge later snapshots: a batch row replaces the stored row of its key when it is later.
 
     Later means a larger ``snapshot_at``, or an equal one with a larger
     ``row_id``; new keys are inserted and nothing is deleted. Keys never
-    change month, so only the batch's months are rewritten.
+    change month, so only the batch's months are read and rewritten.
     """
-    stored = read_clean_market_daily(spark, table)
-    months = (batch.select(month_start(F.col("processed_date")).alias("month")).distinct())
-    stored_months = (stored.withColumn("month", month_start(F.col("processed_date")))
-                     .join(months, "month", "left_semi").drop("month"))
-    latest = current_market_rows(stored_months.unionByName(batch.select(*MARKET_COLUMNS)))
-    _swap_partitions(spark, latest.withColumn("month", month_start(F.col("processed_date"))),
-                     table, ("month",), MARKET_TABLE_COLUMNS, "processed_date")
+    finish_swaps(spark, table, ("month",), "processed_date")
+    months = months_of(batch, "processed_date")
+    if months:
+        stored = read_clean_market_daily(spark, table, keep_month=True).filter(F.col("month").isin(months))
+        latest = current_market_rows(stored.select(*MARKET_COLUMNS).unionByName(batch.select(*MARKET_COLUMNS)))
+        replace_partitions(_with_month(latest), table, ("month",), "processed_date")
 
 
 # ----------------------------------------------------------------- cities ----

@@ -12,6 +12,7 @@ from shelfshare.functions.taxonomy import (
 )
 from shelfshare.operators.cubes import brand_monthly_cube, market_monthly_cube
 from shelfshare.operators.versions import clean_brand_lines, current_market_rows
+from shelfshare.session import checkpoint_root
 from shelfshare.sources.tables import RawTables, load_tables
 
 FULL = "full"
@@ -89,12 +90,13 @@ class Cubes:
                    market=market_monthly_cube(inputs.market, cfg),
                    sub_map=inputs.sub_map)
 
-    def persist(self) -> "Cubes":
-        """Materialise both cubes reliably so every report reuses them.
+    def persist(self, brand: bool = True, market: bool = True) -> "Cubes":
+        """Materialise the wanted cubes reliably so every report reuses them.
 
         ``checkpoint`` writes them to the session's checkpoint directory, so a
         lost executor does not send the reports back to the fact tables.
         """
-        return Cubes(brand=self.brand.checkpoint(eager=True),
-                     market=self.market.checkpoint(eager=True),
+        checkpoint_root(self.brand.sparkSession)
+        return Cubes(brand=self.brand.checkpoint() if brand else self.brand,
+                     market=self.market.checkpoint() if market else self.market,
                      sub_map=self.sub_map)

@@ -14,6 +14,12 @@ from pyspark.sql import types as T
 from shelfshare.functions.dates import timestamp_text_utc
 
 
+# Options for writing and reading text unchanged: surrounding spaces, quotes
+# (doubled inside a quoted value) and line breaks survive.
+CSV_AS_IS = {"header": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+             "multiLine": True, "escape": '"'}
+
+
 def stringify_temporal(df: DataFrame) -> DataFrame:
     """Every date column as ``yyyy-MM-dd`` text and every timestamp as UTC ``yyyy-MM-dd HH:mm:ss``.
 
@@ -27,7 +33,7 @@ def stringify_temporal(df: DataFrame) -> DataFrame:
         elif isinstance(f.dataType, T.TimestampType):
             c = timestamp_text_utc(c)
         elif isinstance(f.dataType, T.TimestampNTZType):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            c = F.substring(c.cast("string"), 1, 19)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -43,7 +49,7 @@ def write_report(df: DataFrame, destination: str, fmt: str = "csv") -> int:
     out = stringify_temporal(df).observe(written, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", False).csv(destination)
+        writer.options(**CSV_AS_IS).csv(destination)
     else:
         writer.format(fmt).save(destination)
     return int(written.get.get("rows", 0))

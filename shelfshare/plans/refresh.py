@@ -3,8 +3,9 @@
 The catalog (``report_targets``) names each report's shape, subject,
 brand list and destination. The refresh
 
-1. reduces both fact tables once to monthly cubes and checkpoints them, so
-   the reports read a few thousand rows instead of rescanning the facts;
+1. picks the current lines of the report portfolio once, reduces both fact
+   tables to monthly cubes and checkpoints them, so the reports read a few
+   thousand rows instead of rescanning the facts;
 2. computes and checkpoints **every** report before the first write, so a
    failing query writes nothing;
 3. replaces each destination completely, even with zero rows; a failed
@@ -18,19 +19,21 @@ every destination as an uninterrupted run would.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Callable
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfshare.config import ReportConfig
+from shelfshare.functions.dates import closed_months, in_years
+from shelfshare.operators.cubes import portfolio_lines, prune_sale_months
 from shelfshare.plans import reports
 from shelfshare.plans.inputs import Cubes, ReportInputs
-from shelfshare.plans.publish import stringify_temporal, write_report
+from shelfshare.plans.publish import CSV_AS_IS, stringify_temporal, write_report
 from shelfshare.session import checkpoint_root
 
-MAX_TARGETS = 10_000
 STATUS_SCHEMA = ("report_key string, sheet_tab string, anchor_cell string, "
                  "rows_written bigint, status string")
 
@@ -54,10 +57,7 @@ class RefreshFailed(RuntimeError):
 
 def load_catalog(report_targets: DataFrame) -> list[Target]:
     """The report catalog (a small configuration table), ordered by key."""
-    rows = report_targets.limit(MAX_TARGETS + 1).collect()
-    if len(rows) > MAX_TARGETS:
-        raise ValueError("report_targets is too large to be a catalog")
-    return sorted((Target(**r.asDict()) for r in rows), key=lambda t: t.report_key)
+    return sorted((Target(**r.asDict()) for r in report_targets.collect()), key=lambda t: t.report_key)
 
 
 def _category_column(taxonomy: str | None, default: str) -> str:
@@ -66,77 +66,88 @@ def _category_column(taxonomy: str | None, default: str) -> str:
 
 ShapeFn = Callable[[ReportInputs, Cubes, ReportConfig, Target], DataFrame]
 
-# Shape name -> (builder of the whole report, subject column or None).
-SHAPES: dict[str, tuple[ShapeFn, str | None]] = {
-    "brand_detail": (lambda i, c, cfg, t: reports.brand_detail(i, cfg, t.taxonomy or "full"), None),
-    "market_by_category": (lambda i, c, cfg, t: reports.market_by_category(c, cfg), None),
-    "market_by_channel": (lambda i, c, cfg, t: reports.market_by_channel(c, cfg), None),
-    "ytd_category_share": (lambda i, c, cfg, t: reports.ytd_category_share_all(
+
+@dataclass(frozen=True)
+class Shape:
+    """How the whole report of a shape is built, its subject column, and the cubes it reads."""
+
+    build: ShapeFn
+    subject: str | None = None
+    brand_cube: bool = False
+    market_cube: bool = False
+
+
+def _share(build: ShapeFn, subject: str) -> Shape:
+    return Shape(build, subject, brand_cube=True, market_cube=True)
+
+
+SHAPES: dict[str, Shape] = {
+    "brand_detail": Shape(lambda i, c, cfg, t: reports.brand_detail(i, cfg, t.taxonomy or "full")),
+    "market_by_category": Shape(lambda i, c, cfg, t: reports.market_by_category(c, cfg), market_cube=True),
+    "market_by_channel": Shape(lambda i, c, cfg, t: reports.market_by_channel(c, cfg), market_cube=True),
+    "ytd_category_share": _share(lambda i, c, cfg, t: reports.ytd_category_share_all(
         c, cfg, _category_column(t.taxonomy, "full")), "category"),
-    "ytd_channel_share": (lambda i, c, cfg, t: reports.ytd_channel_share_all(c, cfg), "channel"),
-    "monthly_category_share": (lambda i, c, cfg, t: reports.monthly_category_share_all(
+    "ytd_channel_share": _share(lambda i, c, cfg, t: reports.ytd_channel_share_all(c, cfg), "channel"),
+    "monthly_category_share": _share(lambda i, c, cfg, t: reports.monthly_category_share_all(
         c, cfg, _category_column(t.taxonomy, "core")), "category"),
-    "monthly_channel_share": (lambda i, c, cfg, t: reports.monthly_channel_share_all(
-        c, cfg, (t.subject,) if t.subject else ()), "channel"),
+    # every channel, so that a target may name one that isn't published as a whole
+    "monthly_channel_share": _share(lambda i, c, cfg, t: reports.monthly_channel_share_all(
+        c, cfg, None), "channel"),
 }
 
 
 def _shape_key(target: Target) -> tuple:
     """Reports with the same key differ only by subject and share one computation."""
-    if target.shape == "monthly_channel_share":
-        return (target.shape, None)
-    return (target.shape, target.taxonomy)
-
-
-def build_shape(target: Target, inputs: ReportInputs, cubes: Cubes,
-                cfg: ReportConfig) -> DataFrame:
-    """The whole report of a target's shape, every subject included."""
-    try:
-        builder, _ = SHAPES[target.shape]
-    except KeyError:
-        raise ValueError(f"unknown report shape {target.shape!r} for {target.report_key}") from None
-    if target.shape == "monthly_channel_share":
-        return reports.monthly_channel_share_all(cubes, cfg, None)
-    return builder(inputs, cubes, cfg, target)
-
-
-def subject_of(target: Target, whole: DataFrame) -> DataFrame:
-    """One catalogued report cut from its shape: its subject's rows, subject column dropped."""
-    _, subject_col = SHAPES[target.shape]
-    if subject_col is not None and target.subject is not None:
-        return reports.one_subject(whole, subject_col, target.subject)
-    return whole
+    if target.shape not in SHAPES:
+        raise ValueError(f"unknown report shape {target.shape!r} for {target.report_key}")
+    return (target.shape, None if target.shape == "monthly_channel_share" else target.taxonomy)
 
 
-def build_report(target: Target, inputs: ReportInputs, cubes: Cubes,
-                 cfg: ReportConfig) -> DataFrame:
-    """One catalogued report: its shape, restricted to its subject, subject column dropped."""
-    try:
-        builder, _ = SHAPES[target.shape]
-    except KeyError:
-        raise ValueError(f"unknown report shape {target.shape!r} for {target.report_key}") from None
-    return subject_of(target, builder(inputs, cubes, cfg, target))
+def subject_of(target: Target, whole: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """One catalogued report cut from its shape: its subject's rows, subject column dropped.
+
+    A channel report without a subject has the published channels.
+    """
+    subject = SHAPES[target.shape].subject
+    if subject is not None and target.subject is not None:
+        return reports.one_subject(whole, subject, target.subject)
+    if subject == "channel":
+        return whole.filter(F.col("channel").isin(list(cfg.channels)))
+    return whole
 
 
 def destination(out_root: str, target: Target) -> str:
     return f"{out_root.rstrip('/')}/{target.sheet_tab}/{target.report_key}"
 
 
+def _report_lines(inputs: ReportInputs, cfg: ReportConfig) -> ReportInputs:
+    """``inputs`` with the current lines that any report reads, computed once and kept."""
+    month = F.col("sale_date")
+    lines = prune_sale_months(inputs.lines, lambda m: in_years(m, cfg.years) | closed_months(
+        m, cfg.start.replace(day=1), cfg.as_of))
+    lines = (portfolio_lines(lines, cfg)
+             .filter(in_years(month, cfg.years) | closed_months(month, cfg.start, cfg.as_of))
+             .drop("line_id", "ingested_at"))
+    return replace(inputs, lines=lines.checkpoint())
+
+
 def compute_reports(inputs: ReportInputs, cfg: ReportConfig,
                     targets: list[Target]) -> dict[str, DataFrame]:
     """Materialise every report (checkpointed) before anything is published.
 
-    Each shape is computed once over all its subjects and checkpointed; the
-    catalogued reports are cut from those small results.
+    Only the cubes that the targets' shapes read are built. Each shape is
+    computed once over all its subjects and checkpointed; the catalogued
+    reports are cut from those small results.
     """
     checkpoint_root(inputs.lines.sparkSession)
-    cubes = Cubes.build(inputs, cfg).persist()
-    shapes: dict[tuple, DataFrame] = {}
-    for t in targets:
-        key = _shape_key(t)
-        if key not in shapes:
-            shapes[key] = build_shape(t, inputs, cubes, cfg).checkpoint(eager=True)
-    return {t.report_key: subject_of(t, shapes[_shape_key(t)]) for t in targets}
+    keys = {_shape_key(t): t for t in targets}
+    shapes = [SHAPES[t.shape] for t in targets]
+    brand_cube = any(s.brand_cube for s in shapes)
+    if brand_cube and any(t.shape == "brand_detail" for t in targets):
+        inputs = _report_lines(inputs, cfg)
+    cubes = Cubes.build(inputs, cfg).persist(brand_cube, any(s.market_cube for s in shapes))
+    whole = {key: SHAPES[t.shape].build(inputs, cubes, cfg, t).checkpoint() for key, t in keys.items()}
+    return {t.report_key: subject_of(t, whole[_shape_key(t)], cfg) for t in targets}
 
 
 def publish_reports(computed: dict[str, DataFrame], targets: list[Target],
@@ -150,7 +161,7 @@ def publish_reports(computed: dict[str, DataFrame], targets: list[Target],
             statuses.append((t.report_key, t.sheet_tab, t.anchor_cell, rows, "ok"))
         except Exception as exc:  # the status records the failure; the run raises at the end
             statuses.append((t.report_key, t.sheet_tab, t.anchor_cell, None,
-                             f"failed: {type(exc).__name__}: {exc}"[:500]))
+                             f"failed: {type(exc).__name__}: {exc}"))
     return statuses
 
 
@@ -190,3 +201,21 @@ def run_report_by_key(inputs: ReportInputs, cfg: ReportConfig, out_root: str,
     if any(s[4] != "ok" for s in statuses):
         raise RefreshFailed(statuses)
     return stringify_temporal(computed[key])
+
+
+def published_rows(spark: SparkSession, targets: list[Target], out_root: str) -> DataFrame:
+    """Every line that the destinations hold: ``report_key``, ``row_no`` (from 1) and ``cells``.
+
+    Empty cells are NULL. A destination's files are read in the order in which
+    the report was written.
+    """
+
+    def lines(t: Target) -> DataFrame:
+        found = spark.read.options(**CSV_AS_IS).csv(destination(out_root, t))
+        cells = F.array(*(F.nullif(F.col(c), F.lit("")) for c in found.columns)) if found.columns else F.array(F.lit(""))
+        place = Window.partitionBy("report_key").orderBy("file", "line")
+        return (found.select(F.lit(t.report_key).alias("report_key"), F.col("_metadata.file_name").alias("file"),
+                             F.monotonically_increasing_id().alias("line"), cells.alias("cells"))
+                .select("report_key", F.row_number().over(place).cast("bigint").alias("row_no"), "cells"))
+
+    return reduce(DataFrame.union, map(lines, targets))

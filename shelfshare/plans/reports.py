@@ -26,7 +26,6 @@ from shelfshare.functions.dates import closed_months, in_years, month_start, yea
 from shelfshare.functions.labels import channel_or_unknown, merchant_segment
 from shelfshare.functions.shares import money, share_text, whole_units
 from shelfshare.operators.cubes import portfolio_lines, prune_sale_months
-from shelfshare.operators.joins import fits_broadcast
 from shelfshare.operators.share import align
 from shelfshare.plans.inputs import FULL, Cubes, ReportInputs
 
@@ -41,9 +40,7 @@ def brand_detail(inputs: ReportInputs, cfg: ReportConfig, taxonomy: str = FULL)
     Every closed month since ``cfg.start``, by country, city name, channel,
     segment, brand and category. Orders and stores count non-NULL ids (not
     distinct ones); the store count is reported twice, as published; namesake
-    cities merge. When the city lookup passes the broadcast size check it is
-    joined map-side and the lines are aggregated once; otherwise lines are
-    totalled per city id first, so the shuffled join only sees that aggregate.
+    cities merge. Spark joins the city lookup map-side as long as it is small.
     """
     tax = inputs.taxonomy(taxonomy)
     brand, item = F.col("brand"), F.col("item_name")
@@ -59,23 +56,12 @@ def brand_detail(inputs: ReportInputs, cfg: ReportConfig, taxonomy: str = FULL)
                      month_start(F.col("sale_date")).alias("month")))
     keys = ["country_name", "city_name", "channel", "segment", "brand_name", "category", "month"]
     cities = inputs.cities.select("city_id", "city_name")
-    if fits_broadcast(cities):
-        totals = (lines.join(F.broadcast(cities), "city_id", "left")
-                  .groupBy(*keys)
-                  .agg(F.count("order_id").alias("brand_orders"),
-                       F.count("store_id").alias("total_stores"),
-                       F.sum("units").alias("total_units_sold"),
-                       money(F.sum("sales_amount")).alias("total_sales")))
-    else:
-        per_city = (lines.groupBy("city_id", *[k for k in keys if k != "city_name"])
-                    .agg(F.count("order_id").alias("orders"), F.count("store_id").alias("stores"),
-                         F.sum("units").alias("units"), F.sum("sales_amount").alias("sales")))
-        totals = (per_city.join(cities, "city_id", "left")
-                  .groupBy(*keys)
-                  .agg(F.sum("orders").alias("brand_orders"),
-                       F.sum("stores").alias("total_stores"),
-                       F.sum("units").alias("total_units_sold"),
-                       money(F.sum("sales")).alias("total_sales")))
+    totals = (lines.join(cities, "city_id", "left")
+              .groupBy(*keys)
+              .agg(F.count("order_id").alias("brand_orders"),
+                   F.count("store_id").alias("total_stores"),
+                   F.sum("units").alias("total_units_sold"),
+                   money(F.sum("sales_amount")).alias("total_sales")))
     return (totals.withColumn("total_store", F.col("total_stores"))
             .select("country_name", "city_name", "channel", "segment", "brand_name", "category",
                     "brand_orders", "total_stores", "total_store", "total_units_sold",

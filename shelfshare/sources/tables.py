@@ -1,4 +1,4 @@
-"""Readers for the six input tables, with declared schemas.
+"""Readers for the input tables, with declared schemas.
 
 Reading with a declared schema (instead of inferring it) pins the column
 types the reports rely on and lets Parquet prune columns and push filters
@@ -8,7 +8,7 @@ files (for example a table partitioned by a key) reads the same way.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -75,6 +75,12 @@ REPORT_TARGETS_SCHEMA = T.StructType([
     T.StructField("anchor_cell", T.StringType()),
 ])
 
+CITY_POPULATION_SCHEMA = T.StructType([
+    T.StructField("city_id", T.LongType()),
+    T.StructField("population", T.LongType()),
+    T.StructField("census_year", T.IntegerType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "brand_lines": BRAND_LINES_SCHEMA,
     "market_daily": MARKET_DAILY_SCHEMA,
@@ -82,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "brand_rules": BRAND_RULES_SCHEMA,
     "sub_category_map": SUB_CATEGORY_MAP_SCHEMA,
     "report_targets": REPORT_TARGETS_SCHEMA,
+    "city_population": CITY_POPULATION_SCHEMA,
 }
 
 
@@ -107,5 +114,5 @@ class RawTables:
 
 
 def load_tables(spark: SparkSession, base: str) -> RawTables:
-    """Lazily bind all six tables under ``base``; nothing is read yet."""
-    return RawTables(**{name: read_table(spark, base, name) for name in SCHEMAS})
+    """Lazily bind the tables that reports read under ``base``; nothing is read yet."""
+    return RawTables(**{f.name: read_table(spark, base, f.name) for f in fields(RawTables)})

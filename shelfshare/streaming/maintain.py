@@ -9,10 +9,10 @@ with ``readStream`` and a declared schema and applies every micro-batch with
   versions leave the table), which is idempotent, so a batch replayed after a
   restart changes nothing;
 * the months whose totals the batch can change (months of the replaced rows
-  and of the new ones) are recorded per batch id *before* the merge, so a
-  replay still knows months a line moved away from;
-* only those months of the monthly cube are recomputed from the clean table,
-  and the cube (small: months x brands x channels x categories) is rewritten.
+  and of the new ones) are noted per batch id *before* the merge changes
+  anything, so a replay still knows months a line moved away from;
+* only those months of the monthly cube are recomputed from the clean table
+  and replaced.
 
 Progress is tracked by the streaming checkpoint; nothing is dropped for
 lateness, because the state is the clean table itself rather than a
@@ -25,22 +25,22 @@ import logging
 import threading
 from collections import defaultdict
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfshare.config import ReportConfig
 from shelfshare.functions.dates import month_start, parse_sale_date
 from shelfshare.functions.taxonomy import SubCategoryMap, Taxonomy
 from shelfshare.operators.cubes import brand_monthly_cube, market_monthly_cube
-from shelfshare.operators.versions import newest_line_versions
 from shelfshare.plans import ingest
-from shelfshare.plans.audits import quarantined_versions
 from shelfshare.plans.inputs import Cubes
 from shelfshare.plans.publish import write_report
 from shelfshare.plans.reports import monthly_category_share_all
-from shelfshare.session import scratch_path
+from shelfshare.sources.swap import exists, finish_swaps, replace_partitions
 from shelfshare.sources.tables import BRAND_LINES_SCHEMA, MARKET_DAILY_SCHEMA
 
 
@@ -52,47 +52,43 @@ def read_landing(spark: SparkSession, folder: str, schema, files_per_batch: int
     return reader.parquet(folder)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # Streams of one application share the driver; these locks keep a reader of a
-# derived table from seeing it half rewritten by another stream's batch.
+# cube from seeing it half replaced by another stream's batch. Streams that run
+# as separate applications should publish from one of them only.
 _TABLE_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
 
 
-def _replace_small_table(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Rewrite a small derived table: stage first, then overwrite from the staged copy."""
-    staged = scratch_path(spark, "stage")
-    df.write.mode("overwrite").parquet(staged)
+def _replace_months(spark: SparkSession, rows: DataFrame, months: list[date], path: str) -> None:
+    """Replace the listed months of a monthly table with ``rows``, months without rows included.
+
+    An emptied month keeps one row that has nothing but its month; readers skip it.
+    """
+    marks = spark.createDataFrame([(m,) for m in months], "month date")
     with _TABLE_LOCKS[path]:
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+        finish_swaps(spark, path, ("month",), "month")
+        if months:
+            replace_partitions(rows.unionByName(marks, allowMissingColumns=True), path, ("month",), "month")
 
 
-def _record_months(spark: SparkSession, months: DataFrame, state: str, batch_id: int) -> DataFrame:
-    """Months a batch may change, kept per batch id so that a replay sees them too."""
-    path = f"{state}/touched_months/batch={batch_id}"
-    if _exists(spark, path):
-        months = months.unionByName(spark.read.schema("month date").parquet(path))
-    months = months.distinct()
-    staged = scratch_path(spark, "months")
-    months.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    return spark.read.schema("month date").parquet(path)
+def _read_months(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A monthly table as declared, whether or not anything was written yet."""
+    columns = StructType.fromDDL(schema)
+    if not exists(spark, path):
+        return spark.createDataFrame([], columns)
+    table = spark.read.schema(columns).parquet(path)
+    return table.dropna("all", subset=[c for c in table.columns if c != "month"]).select(*columns.names)
 
 
-# A batch touching more months than this is a reload, not an increment.
-MAX_TOUCHED_MONTHS = 10_000
+def _touched_months(spark: SparkSession, months: list[date], state: str, batch_id: int) -> list[date]:
+    """Months that a batch may change, with those that an interrupted try of it had noted.
 
-
-def _month_list(months: DataFrame) -> list:
-    """The (calendar-bounded) months a batch touches, as literals for partition pruning."""
-    rows = months.distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
-    if len(rows) > MAX_TOUCHED_MONTHS:
-        raise ValueError("batch touches too many months for an incremental update")
-    return [r["month"] for r in rows if r["month"] is not None]
+    After an interrupted merge a line may already stand in its new month, so
+    only the note still tells which month it has left.
+    """
+    path = f"{state}/touched_months/batch={batch_id}"
+    noted = spark.createDataFrame([(m,) for m in months], "month date")
+    noted.coalesce(1).write.mode("append").parquet(path)
+    return sorted(r["month"] for r in spark.read.schema("month date").parquet(path).distinct().collect())
 
 
 @dataclass
@@ -132,30 +128,20 @@ def apply_brand_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
                       ) -> None:
     """Merge one micro-batch of line versions; refresh the cube months it can change."""
     batch = batch.persist()
+    months: list[date] = []
+
+    def note(touched: list[date]) -> None:
+        months.extend(_touched_months(spark, touched, state.root, batch_id))
+
     try:
-        if not _exists(spark, state.lines):
-            empty = spark.createDataFrame([], BRAND_LINES_SCHEMA)
-            ingest.write_clean_brand_lines(empty, state.lines)
-        quarantined_versions(batch).write.mode("overwrite") \
-            .parquet(f"{state.quarantine}/batch={batch_id}")
-        if full is not None:
-            stored = ingest.read_clean_brand_lines(spark, state.lines)
-            newest = newest_line_versions(batch)
-            old_months = (stored.join(newest.select("line_id"), "line_id", "left_semi")
-                          .select(month_start(F.col("sale_date")).alias("month")))
-            new_months = newest.select(
-                month_start(parse_sale_date(F.col("datestr"))).alias("month")).dropna()
-            months = _record_months(spark, old_months.unionByName(new_months), state.root, batch_id)
-        ingest.merge_brand_lines(spark, state.lines, batch)
+        if not exists(spark, f"{state.lines}/_SUCCESS"):
+            ingest.write_clean_brand_lines(spark.createDataFrame([], BRAND_LINES_SCHEMA), state.lines)
+        ingest.merge_brand_lines(spark, state.lines, batch, f"{state.quarantine}/batch={batch_id}",
+                                 note if full is not None else None)
         if full is not None:
-            touched = _month_list(months)
             lines = (ingest.read_clean_brand_lines(spark, state.lines, keep_month=True)
-                     .filter(F.col("sale_month").isin(touched)))
-            fresh = brand_monthly_cube(lines, full, core, cfg)
-            kept = None
-            if _exists(spark, state.cube):
-                kept = spark.read.parquet(state.cube).join(F.broadcast(months), "month", "left_anti")
-            _replace_small_table(spark, fresh if kept is None else kept.unionByName(fresh), state.cube)
+                     .filter(F.col("sale_month").isin(months)))
+            _replace_months(spark, brand_monthly_cube(lines, full, core, cfg), months, state.cube)
     finally:
         batch.unpersist()
 
@@ -165,18 +151,14 @@ def apply_market_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sta
     """Merge one micro-batch of snapshots; refresh the cube months it touches."""
     batch = batch.persist()
     try:
-        if not _exists(spark, state.rows):
+        if not exists(spark, f"{state.rows}/_SUCCESS"):
             ingest.write_clean_market_daily(spark.createDataFrame([], MARKET_DAILY_SCHEMA), state.rows)
         ingest.merge_market_daily(spark, state.rows, batch)
         if cfg is not None:
-            months = batch.select(month_start(F.col("processed_date")).alias("month")).distinct()
+            months = ingest.months_of(batch, "processed_date")
             clean = (ingest.read_clean_market_daily(spark, state.rows, keep_month=True)
-                     .filter(F.col("month").isin(_month_list(months))))
-            fresh = market_monthly_cube(clean, cfg)
-            kept = None
-            if _exists(spark, state.cube):
-                kept = spark.read.parquet(state.cube).join(F.broadcast(months), "month", "left_anti")
-            _replace_small_table(spark, fresh if kept is None else kept.unionByName(fresh), state.cube)
+                     .filter(F.col("month").isin(months)))
+            _replace_months(spark, market_monthly_cube(clean, cfg), months, state.cube)
     finally:
         batch.unpersist()
 
@@ -213,8 +195,18 @@ def maintain_clean_market(spark: SparkSession, landing: str, state: MarketState,
     return writer.start()
 
 
-def read_cube(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+BRAND_CUBE = ("month date, brand string, merchant_type string, category_full string, "
+              "category_core string, lines bigint, units bigint, sales decimal(38,2)")
+MARKET_CUBE = ("month date, country_name string, business_type string, sub_category string, "
+               "rows bigint, orders bigint, sales decimal(38,2)")
+
+
+def read_brand_cube(spark: SparkSession, state: BrandLineState) -> DataFrame:
+    return _read_months(spark, state.cube, BRAND_CUBE)
+
+
+def read_market_cube(spark: SparkSession, state: MarketState) -> DataFrame:
+    return _read_months(spark, state.cube, MARKET_CUBE)
 
 
 class ShareReportPublisher:
@@ -227,14 +219,16 @@ class ShareReportPublisher:
         self._lock = threading.Lock()
 
     def report(self) -> DataFrame:
-        cubes = Cubes(brand=read_cube(self.spark, self.brand.cube),
-                      market=read_cube(self.spark, self.market.cube), sub_map=self.sub_map)
+        cubes = Cubes(brand=read_brand_cube(self.spark, self.brand),
+                      market=read_market_cube(self.spark, self.market), sub_map=self.sub_map)
         return monthly_category_share_all(cubes, self.cfg)
 
     def publish(self) -> None:
         with self._lock, _TABLE_LOCKS[self.brand.cube], _TABLE_LOCKS[self.market.cube]:
-            if _exists(self.spark, self.brand.cube) and _exists(self.spark, self.market.cube):
-                write_report(self.report(), self.destination)
+            write_report(self.report(), self.destination)
+
+
+LATE_VERSIONS = "month date, line_id bigint, ingested_at timestamp, sales_amount decimal(18,2)"
 
 
 def late_versions(batch: DataFrame, cfg: ReportConfig, days: int = 30) -> DataFrame:
@@ -258,21 +252,19 @@ def monitor_late_rows(spark: SparkSession, landing: str, state_root: str, checkp
     table = f"{state_root}/late_versions"
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = late_versions(batch, cfg)
-        months = fresh.select("month").distinct()
-        rows = fresh
-        if _exists(spark, table):
-            rows = (spark.read.parquet(table).join(F.broadcast(months), "month", "left_semi")
-                    .unionByName(fresh))
-        rows = rows.dropDuplicates(["line_id", "ingested_at"])
-        staged = scratch_path(spark, "late-stage")
-        rows.write.mode("overwrite").parquet(staged)
-        (spark.read.parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table))
-        closed = [r["month"] for r in months.filter(
-            F.col("month") < F.lit(cfg.as_of.replace(day=1))).limit(1000).collect()]
-        if closed:
-            (alert or _log_alert)(sorted(closed))
+        fresh = late_versions(batch, cfg).persist()
+        try:
+            months = ingest.months_of(fresh, "month")
+            if months:
+                finish_swaps(spark, table, ("month",), "line_id")
+                known = _read_months(spark, table, LATE_VERSIONS).filter(F.col("month").isin(months))
+                replace_partitions(known.unionByName(fresh).dropDuplicates(["line_id", "ingested_at"]),
+                                   table, ("month",), "line_id")
+            closed = [m for m in months if m < cfg.as_of.replace(day=1)]
+            if closed:
+                (alert or _log_alert)(closed)
+        finally:
+            fresh.unpersist()
 
     writer = (read_landing(spark, landing, BRAND_LINES_SCHEMA, files_per_batch)
               .writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
@@ -287,7 +279,7 @@ def _log_alert(months: list) -> None:
 
 
 def late_rows_by_month(spark: SparkSession, state_root: str) -> DataFrame:
-    v = spark.read.parquet(f"{state_root}/late_versions")
+    v = _read_months(spark, f"{state_root}/late_versions", LATE_VERSIONS)
     return (v.groupBy("month")
             .agg(F.count(F.lit(1)).alias("late_versions"),
                  F.countDistinct("line_id").alias("late_lines"),

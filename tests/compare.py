@@ -7,7 +7,7 @@ import math
 from decimal import Decimal
 
 TABLES = ("brand_lines", "market_daily", "cities", "brand_rules", "sub_category_map",
-          "report_targets")
+          "report_targets", "city_population")
 
 
 def duckdb_rows(base: str, sql: str):

@@ -1,36 +1,40 @@
-"""Held-out checks of the estimates on the sf0.01 tables."""
+"""The estimates on the tables, and at the calendar's edges."""
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import functions as F
+import pytest
 
+from shelfshare import jobs
 from shelfshare.config import PUBLISHED
-from shelfshare.plans import estimates, reports
-from shelfshare.plans.inputs import Cubes, ReportInputs
+from shelfshare.plans import estimates
+from shelfshare.plans.inputs import ReportInputs
 
 
-def test_nowcast_backtest_on_a_closed_month(spark, sf001):
+def test_suggester_recovers_held_out_brands(spark, sf001):
+    found = jobs.brand_category_suggester_accuracy(spark, sf001).collect()
+    right = sum(r.lines for r in found if r.correct)
+    assert found and right >= 0.9 * sum(r.lines for r in found)
+
+
+def test_suggestions_for_unlisted_brands(spark, sf001):
+    found = {r.brand: r for r in jobs.brand_category_suggester(spark, sf001).collect()}
+    assert found["LOOPS"].suggested_category == "Cereal"
+    assert all(0 < r.support <= 1 for r in found.values() if r.suggested_category)
+
+
+@pytest.mark.parametrize("as_of", [date(2025, 9, 1), date(2025, 8, 31), date(2025, 3, 30)])
+def test_nowcast_has_every_category_on_any_day(spark, sf001, as_of):
     inputs = ReportInputs.load(spark, sf001)
-    cfg = PUBLISHED.with_as_of(date(2025, 8, 17))
-    est = {r.category: r.estimated_sales for r in estimates.market_month_nowcast(inputs, cfg).collect()}
-    actual = {r.category: float(r.market_sales)
-              for r in reports.market_by_category(Cubes.build(inputs, cfg), cfg)
-              .filter(F.col("month") == date(2025, 8, 1)).collect()}
-    assert set(est) == set(actual)
-    errors = [abs(est[c] - actual[c]) / actual[c] for c in actual]
-    assert sum(errors) / len(errors) < 0.25
+    found = estimates.market_month_nowcast(inputs, PUBLISHED.with_as_of(as_of)).collect()
+    assert [r.category for r in sorted(found, key=lambda r: r.category)] == ["Bars", "Cereal", "Fruit Snacks", "Yogurt"]
+    assert all(r.estimated_sales > 0 for r in found)
 
 
-def test_suggester_recovers_held_out_brands(spark, sf001):
+def test_nowcast_ignores_later_snapshots(spark, sf001):
     inputs = ReportInputs.load(spark, sf001)
-    held_out = {"Loops Honey": "Cereal", "Yovelle Mini": "Yogurt", "Trail Granola": "Bars",
-                "Berry Bites": "Fruit Snacks"}
-    renamed = F.col("brand")
-    for b in held_out:
-        renamed = F.when(F.col("brand") == b, F.lit(b + " (held out)")).otherwise(renamed)
-    lines = (inputs.lines.filter(F.col("portfolio").isin(list(PUBLISHED.portfolios)))
-             .withColumn("brand", renamed))
-    got = {r.brand: r.suggested_category
-           for r in estimates.brand_category_suggester(inputs, PUBLISHED, lines).collect()}
-    hits = sum(got.get(b + " (held out)") == c for b, c in held_out.items())
-    assert hits >= 3
+    before = inputs.raw.market_daily.where("snapshot_at < timestamp'2025-06-17 00:00:00'")
+    cut = replace(inputs, raw=replace(inputs.raw, market_daily=before))
+    cfg = PUBLISHED.with_as_of(date(2025, 6, 17))
+    assert (sorted(estimates.market_month_nowcast(inputs, cfg).collect())
+            == sorted(estimates.market_month_nowcast(cut, cfg).collect()))

@@ -1,10 +1,15 @@
-"""Merging later deliveries into the clean line table equals a full load."""
+"""Merging later deliveries into the clean tables equals a full load."""
 
+import itertools
 from datetime import datetime, timezone
 from decimal import Decimal
 
+import pytest
+
 from shelfshare.plans import ingest
-from shelfshare.sources.tables import BRAND_LINES_SCHEMA
+from shelfshare.sources import swap
+from shelfshare.sources.tables import BRAND_LINES_SCHEMA, MARKET_DAILY_SCHEMA
+from tests.fixtures import MARKET
 
 
 def line(i, datestr, loaded_day, amount="1.00", portfolio="P1"):
@@ -13,24 +18,71 @@ def line(i, datestr, loaded_day, amount="1.00", portfolio="P1"):
             Decimal(amount), loaded)
 
 
+# Made-up deliveries: line 1 is alone in March and is corrected into April,
+# line 2 gets a newest version with a malformed date, line 3 is new, line 4 is untouched.
+FIRST = [line(1, "2024-03-05", 1), line(2, "2024-04-01", 1), line(4, "2024-04-02", 1)]
+LATER = [line(1, "2024-04-09", 5, "2.00"), line(2, "2024/04/01", 6), line(3, "2024-05-01", 7),
+         line(3, "2024-05-01", 7)]
+
+
+def stored(spark, table):
+    return sorted(tuple(r) for r in ingest.read_clean_brand_lines(spark, table).collect())
+
+
+def full_load(spark, rows, table):
+    ingest.write_clean_brand_lines(spark.createDataFrame(rows, BRAND_LINES_SCHEMA), table)
+    return stored(spark, table)
+
+
 def test_merge_handles_moves_removals_and_repeats(spark, scratch):
-    # Made-up deliveries: line 1 is alone in March and is corrected into April,
-    # line 2 gets a newest version with a malformed date, line 3 is new, line 4 is untouched.
-    first = [line(1, "2024-03-05", 1), line(2, "2024-04-01", 1), line(4, "2024-04-02", 1)]
-    later = [line(1, "2024-04-09", 5, "2.00"), line(2, "2024/04/01", 6), line(3, "2024-05-01", 7),
-             line(3, "2024-05-01", 7)]
-    before = spark.createDataFrame(first, BRAND_LINES_SCHEMA)
-    batch = spark.createDataFrame(later, BRAND_LINES_SCHEMA)
-    table = f"{scratch}/lines"
-    ingest.write_clean_brand_lines(before, table)
-    ingest.merge_brand_lines(spark, table, batch, f"{scratch}/quarantine")
-    ingest.merge_brand_lines(spark, table, batch, f"{scratch}/quarantine")
-    merged = sorted(tuple(r) for r in ingest.read_clean_brand_lines(spark, table).collect())
-    full_table = f"{scratch}/full"
-    ingest.write_clean_brand_lines(before.unionByName(batch), full_table)
-    full = sorted(tuple(r) for r in ingest.read_clean_brand_lines(spark, full_table).collect())
-    assert merged == full
+    batch = spark.createDataFrame(LATER, BRAND_LINES_SCHEMA)
+    full_load(spark, FIRST, f"{scratch}/lines")
+    ingest.merge_brand_lines(spark, f"{scratch}/lines", batch, f"{scratch}/quarantine")
+    ingest.merge_brand_lines(spark, f"{scratch}/lines", batch, f"{scratch}/quarantine")
+    merged = stored(spark, f"{scratch}/lines")
+    assert merged == full_load(spark, FIRST + LATER, f"{scratch}/full")
     assert [r[0] for r in merged] == [1, 3, 4]
     assert merged[0][12] == Decimal("2.00")
     quarantined = spark.read.parquet(f"{scratch}/quarantine").collect()
     assert [(r.line_id, r.reason) for r in quarantined] == [(2, "bad_date")]
+
+
+@pytest.mark.parametrize("order", list(itertools.permutations(range(3))))
+def test_any_order_of_versions_gives_the_full_load(spark, scratch, order):
+    # Made up: a valid version, a newer one with a bad date, and a late copy of the valid one.
+    versions = [line(1, "2024-03-05", 1), line(1, "bad", 5), line(1, "2024-03-05", 1)]
+    full_load(spark, [versions[order[0]]], f"{scratch}/lines")
+    for i in order[1:]:
+        ingest.merge_brand_lines(spark, f"{scratch}/lines", spark.createDataFrame([versions[i]], BRAND_LINES_SCHEMA))
+    assert stored(spark, f"{scratch}/lines") == []
+
+
+def test_interrupted_merge_is_finished_by_the_next(spark, scratch, monkeypatch):
+    table = f"{scratch}/lines"
+    full_load(spark, FIRST, table)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the swap")
+
+    with monkeypatch.context() as m:
+        m.setattr(swap, "_swap_in", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            ingest.merge_brand_lines(spark, table, spark.createDataFrame(LATER, BRAND_LINES_SCHEMA))
+    # Spark had already deleted a partition that it was going to replace.
+    fs, april = swap._hadoop(spark, f"{table}/portfolio=P1/sale_month=2024-04-01")
+    assert fs.delete(april, True)
+    ingest.merge_brand_lines(spark, table, spark.createDataFrame([], BRAND_LINES_SCHEMA))
+    assert stored(spark, table) == full_load(spark, FIRST + LATER, f"{scratch}/full")
+
+
+def test_market_merge_reads_and_changes_its_months_only(spark, scratch):
+    rows = spark.createDataFrame(MARKET, MARKET_DAILY_SCHEMA)
+    before, batch = rows.where("row_id <> 5"), rows.where("row_id = 5")
+    ingest.write_clean_market_daily(before, f"{scratch}/market")
+    untouched = {f for f in spark.read.parquet(f"{scratch}/market").inputFiles() if "month=2024-03-01" not in f}
+    ingest.merge_market_daily(spark, f"{scratch}/market", batch)
+    ingest.write_clean_market_daily(rows, f"{scratch}/full")
+    merged, full = (sorted(tuple(r) for r in ingest.read_clean_market_daily(spark, f"{scratch}/{t}").collect())
+                    for t in ("market", "full"))
+    assert merged == full
+    assert untouched <= set(spark.read.parquet(f"{scratch}/market").inputFiles())

@@ -1,9 +1,11 @@
 """Publishing behaviour of the weekly refresh on the hand-built tables."""
 
 import os
+from dataclasses import replace
 
 import pytest
 
+from shelfshare.config import PUBLISHED
 from shelfshare.plans import publish, refresh
 from shelfshare.plans.inputs import ReportInputs
 from tests import fixtures
@@ -87,12 +89,45 @@ def test_stringify_keeps_nulls_and_other_columns(spark):
                                                  (None, None, 2)]
 
 
+def test_channel_report_without_a_subject_has_the_published_channels(spark, inputs, scratch):
+    extra = [("all_channels", "monthly_channel_share", None, None, "Share", "AZ2"),
+             ("pharmacy", "monthly_channel_share", "PHARMACY", None, "Share", "BA2")]
+    both = replace(inputs, targets=fixtures_targets(spark).limit(0).union(
+        spark.createDataFrame(extra, fixtures_targets(spark).schema)))
+    refresh.weekly_refresh(both, replace(CFG, channels=("GROCERY",)), scratch)
+    rows = refresh.published_rows(spark, refresh.load_catalog(both.targets), scratch).collect()
+    assert {r.cells[0] for r in rows} == {"GROCERY"}
+    assert len(rows) == 5
+
+
+def test_text_is_published_unchanged(spark, scratch):
+    # Made-up text with everything that a CSV file could change.
+    texts = ["  padded ", 'a "quoted", part', "two\nlines", "back\\slash", "Crémeux", None, ""]
+    target = refresh.Target("odd", "brand_detail", None, None, "Odd", "A1")
+    report = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string").repartition(3).orderBy("n")
+    publish.write_report(report, refresh.destination(scratch, target))
+    found = refresh.published_rows(spark, [target], scratch).orderBy("row_no").collect()
+    assert [r.cells for r in found] == [[str(i), t or None] for i, t in enumerate(texts)]
+
+
+def test_every_destination_holds_its_report(spark, sf001, scratch):
+    inputs = ReportInputs.load(spark, sf001)
+    targets = refresh.load_catalog(inputs.targets)
+    statuses = refresh.weekly_refresh(inputs, PUBLISHED, scratch).collect()
+    held = refresh.published_rows(spark, targets, scratch).orderBy("report_key", "row_no").collect()
+    computed = refresh.compute_reports(inputs, PUBLISHED, targets)
+    for status in statuses:
+        lines = [r.cells for r in held if r.report_key == status.report_key]
+        wanted = [[None if v in (None, "") else str(v) for v in row] for row in computed[status.report_key].collect()]
+        assert lines == wanted and len(lines) == status.rows_written, status.report_key
+
+
 def test_failed_query_writes_nothing(spark, inputs, scratch, monkeypatch):
     def broken(i, c, cfg, t):
         raise RuntimeError("query failed")
 
     shapes = dict(refresh.SHAPES)
-    shapes["market_by_channel"] = (broken, None)
+    shapes["market_by_channel"] = refresh.Shape(broken)
     monkeypatch.setattr(refresh, "SHAPES", shapes)
     with pytest.raises(RuntimeError, match="query failed"):
         refresh.weekly_refresh(inputs, CFG, scratch)
