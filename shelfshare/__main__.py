@@ -14,6 +14,7 @@ The session comes from ``spark-submit``/the environment; outputs go to
 from __future__ import annotations
 
 import argparse
+import uuid
 from dataclasses import replace
 from datetime import date
 
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
         from shelfshare.plans import ingest
         from shelfshare.sources.tables import read_table
         ingest.merge_brand_lines(spark, f"{clean}/lines", read_table(spark, args.batch, "brand_lines"),
-                                 f"{clean}/lines_quarantine_{date.today().isoformat()}")
+                                 f"{clean}/lines_quarantine/merge={uuid.uuid4().hex}")
         ingest.merge_market_daily(spark, f"{clean}/market", read_table(spark, args.batch, "market_daily"))
     elif args.command == "refresh":
         from shelfshare.jobs import load_clean_inputs

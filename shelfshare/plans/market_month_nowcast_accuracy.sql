@@ -3,12 +3,12 @@ WITH months AS (
     SELECT CAST(m AS DATE) AS month, CAST(m + INTERVAL 16 DAY AS TIMESTAMP) AS cutoff
     FROM range(DATE '2023-01-01', DATE '2025-09-01', INTERVAL 1 MONTH) AS r(m)
 ), seen_by AS (
-    SELECT months.month AS at, market_daily.*
+    SELECT months.month AS known_in, market_daily.*
     FROM months JOIN market_daily ON timezone('UTC', snapshot_at) < cutoff
     QUALIFY row_number() OVER (PARTITION BY months.month, processed_date, store_id, sub_category
                                ORDER BY snapshot_at DESC, row_id DESC) = 1
 ), known AS (
-    SELECT at, CAST(date_trunc('month', processed_date) AS DATE) AS month, category, sum(sales) AS sales
+    SELECT known_in, CAST(date_trunc('month', processed_date) AS DATE) AS month, category, sum(sales) AS sales
     FROM seen_by JOIN sub_category_map USING (sub_category)
     WHERE country_name = 'Northland' GROUP BY ALL
 ), latest AS (
@@ -21,11 +21,11 @@ WITH months AS (
     WHERE country_name = 'Northland' GROUP BY ALL
 ), parts AS (
     SELECT m.month, c.category,
-           coalesce((SELECT sum(sales) FROM known k WHERE k.at = m.month AND k.month = m.month
+           coalesce((SELECT sum(sales) FROM known k WHERE k.known_in = m.month AND k.month = m.month
                      AND k.category = c.category), 0) AS sales_so_far,
-           coalesce((SELECT sum(sales) FROM known k WHERE k.at = k.month AND k.category = c.category
+           coalesce((SELECT sum(sales) FROM known k WHERE k.known_in = k.month AND k.category = c.category
                      AND k.month < m.month AND k.month >= m.month - INTERVAL 12 MONTH), 0) AS seen,
-           coalesce((SELECT sum(sales) FROM known k WHERE k.at = m.month AND k.category = c.category
+           coalesce((SELECT sum(sales) FROM known k WHERE k.known_in = m.month AND k.category = c.category
                      AND k.month < m.month AND k.month >= m.month - INTERVAL 12 MONTH), 0) AS complete,
            coalesce((SELECT sum(actual) FROM actual a WHERE a.month = m.month AND a.category = c.category), 0) AS actual
     FROM months m CROSS JOIN (SELECT DISTINCT category FROM sub_category_map) c

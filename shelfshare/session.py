@@ -26,8 +26,9 @@ def build_session(master: str | None = None, app_name: str = "shelfshare",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a bare local session), one is set under the
-    warehouse directory so that ``checkpoint()`` and streaming state work.
+    When the session has none, one is set under the warehouse directory so
+    that ``checkpoint()`` and streaming state work. On a cluster that must not
+    be a machine's own disk, which other machines don't see.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_checkpoints"
+        if warehouse.startswith(("file:", "/")) and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
