@@ -72,32 +72,36 @@ def _votes(counts: np.ndarray) -> np.ndarray:
     return np.hstack([counts > 0, patterns]).astype(np.float64)
 
 
-def posterior_labels(votes: np.ndarray, given: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Probability that each text is toxic, from all votes and its given label.
+def posterior_labels(votes: np.ndarray, given: np.ndarray, texts: np.ndarray,
+                     rounds: int = 20) -> np.ndarray:
+    """Probability of being toxic, from all votes and the given label.
 
-    Voters that fire together within a class share their evidence: each is
-    divided by the sum of its correlations with the others.
+    Each row stands for as many ``texts`` with equal votes and label. Voters
+    that fire together within a class share their evidence: each is divided by
+    the sum of its correlations with the others.
     """
     label_odds = np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY)) * (2 * given - 1)
     toxic = np.where(given == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
     for _ in range(rounds):
-        share, fires, evidence = [], [], 0.0
-        for of_class in (toxic, 1 - toxic):
+        share, fires = [], []
+        for of_class in (toxic * texts, (1 - toxic) * texts):
             rate = (of_class @ votes + 0.1) / (of_class.sum() + 1)
-            spread = np.sqrt(rate * (1 - rate))
-            centred = (votes - rate) / spread
+            centred = (votes - rate) / np.sqrt(rate * (1 - rate))
             together = (centred * of_class[:, None]).T @ centred / max(of_class.sum(), 1)
             share.append(np.clip(together, 0, 1).sum(axis=1).clip(1))
             fires.append(rate)
         evidence = (votes * np.log(fires[0] / fires[1])
                     + (1 - votes) * np.log((1 - fires[0]) / (1 - fires[1]))) / np.maximum(*share)
-        prior = np.log((toxic.sum() + 1) / ((1 - toxic).sum() + 1))
-        odds = prior + label_odds + evidence.sum(axis=1)
-        toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        prior = np.log(((toxic * texts).sum() + 1) / (((1 - toxic) * texts).sum() + 1))
+        toxic = _probability(prior + label_odds + evidence.sum(axis=1))
     return toxic
 
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 0.1,
+def _probability(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+
+
+def fit_linear(votes: np.ndarray, target: np.ndarray, texts: np.ndarray, ridge: float = 0.1,
                steps: int = 25) -> np.ndarray:
     """Logistic regression on soft labels by Newton's method; the bias comes last."""
     x = np.hstack([votes, np.ones((len(votes), 1))])
@@ -105,9 +109,9 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 0.1,
     penalty[-1] = 1e-6
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - target) + penalty * w
-        curvature = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty)
+        p = _probability(x @ w)
+        gradient = x.T @ ((p - target) * texts) + penalty * w
+        curvature = (x * ((p * (1 - p) + 1e-6) * texts)[:, None]).T @ x + np.diag(penalty)
         w -= np.linalg.solve(curvature, gradient)
     return w
 
@@ -154,15 +158,13 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def hits(words: pd.Series) -> pd.Series:
         return pd.Series(list(_hits(stems, words)))
 
-    rows = texts.select("toxic", hits("words").alias("hits")).where(
-        (F.col("toxic") == 1) | F.exists("hits", lambda x: x > 0)).toPandas()
-    silent = texts.where("toxic = 0").count() - int((rows["toxic"] == 0).sum())
-    if not stems or not len(rows):
+    if not stems:
         return ToxicityModel((), (0.0,) * 4, -5.0)
-    counts = np.vstack([*rows["hits"], np.zeros((silent, len(stems)), np.float32)])
-    given = np.concatenate([rows["toxic"].to_numpy(), np.zeros(silent, np.int64)])
-    votes = _votes(counts)
-    w = fit_linear(votes, posterior_labels(votes, given))
+    # most texts have no hit at all; equal rows meet in Spark and travel once
+    rows = texts.groupBy("toxic", hits("words").alias("hits")).count().toPandas()
+    votes = _votes(np.vstack(list(rows["hits"])))
+    given, n = rows["toxic"].to_numpy(), rows["count"].to_numpy(np.float64)
+    w = fit_linear(votes, posterior_labels(votes, given, n), n)
     return ToxicityModel(stems, tuple(w[:-1].tolist()), float(w[-1]))
 
 
@@ -176,6 +178,6 @@ def scored(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> Dat
     @F.pandas_udf("double")
     def score(words: pd.Series) -> pd.Series:
         odds = _votes(_hits(model.stems, words)) @ np.array(model.weights) + model.bias
-        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
+        return pd.Series(_probability(odds))
 
     return docs.withColumn(free_name(docs, into), score(normalised(whole_text())))

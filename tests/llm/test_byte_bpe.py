@@ -1,6 +1,5 @@
 """The tree codec against encoding whole texts at once."""
 
-import hashlib
 import os
 
 import numpy as np

@@ -36,8 +36,8 @@ def test_correlated_voters_share_their_evidence():
     draw = np.random.default_rng(0)
     truth = (draw.random(4000) < 0.2).astype(int)
     vote = np.where(draw.random(4000) < 0.8, truth, 1 - truth).astype(float)[:, None]
-    alone = toxicity.posterior_labels(vote, truth)
-    repeated = toxicity.posterior_labels(np.repeat(vote, 6, axis=1), truth)
+    alone = toxicity.posterior_labels(vote, truth, np.ones(4000))
+    repeated = toxicity.posterior_labels(np.repeat(vote, 6, axis=1), truth, np.ones(4000))
     assert np.abs(alone - repeated).max() < 0.05
 
 
