@@ -68,7 +68,7 @@ def exact_groups(docs: DataFrame, round_bits: int = 3) -> DataFrame:
 
     answers = levels.pop()
     while levels:
-        answers = (levels.pop().select("run", *TEXT_KEY, "next_run").alias("below")
+        answers = (levels.pop().select("run", *TEXT_KEY, "next_run")
                    .join(answers.withColumnRenamed("run", "next_run"), ["next_run", *TEXT_KEY])
                    .drop("next_run"))
     return rows.join(answers, ["run", *TEXT_KEY]).select(

@@ -43,15 +43,19 @@ def prefix_depth(threshold: float = THRESHOLD, trees: int = TREES, deepest: int
 
 
 def word_hashes(text: Column) -> Column:
-    """Hashes of the words of a text, which white space separates."""
-    return F.transform(F.filter(F.split(text, r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    """Hashes of the words of a text, which white space separates.
+
+    32 bits keep whole texts small on their way to Python; five of them make a
+    shingle, so different shingles all but never look alike.
+    """
+    return F.transform(F.filter(F.split(text, r"\s+"), lambda w: w != ""), lambda w: F.hash(w))
 
 
 def shingles(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct shingle hashes; a shorter text is one shingle, an empty one has none."""
     if not len(words):
         return np.empty(0, np.uint64)
-    words = words.astype(np.int64).view(np.uint64)
+    words = words.astype(np.int64).view(np.uint64) * np.uint64(0xFF51AFD7ED558CCD)
     size = min(size, len(words))
     mixed = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
