@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.llm.common import whole_text
+from shelfshare.llm.common import stored, whole_text
 
 SHORTEST = 16
 TOKEN = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}={{0,2}}"
@@ -96,8 +96,9 @@ def train(findings: DataFrame, known: tuple[str, ...], trees: int = 40, seed: in
         RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=10, seed=seed,
                                featureSubsetStrategy="onethird"),
     ]
-    return SecretModel(Stages(stages=stages).fit(
-        _measured(findings.where("is_secret in (0, 1)"), known)), known)
+    # learning passes over the findings many times
+    measured = stored(_measured(findings.where("is_secret in (0, 1)"), known))
+    return SecretModel(Stages(stages=stages).fit(measured), known)
 
 
 def scored(found: DataFrame, model: SecretModel) -> DataFrame:
