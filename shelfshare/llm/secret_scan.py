@@ -1,6 +1,6 @@
 """Secrets in texts, told from look-alikes by a random forest.
 
-Words that hold a long run of token characters are candidates. A random forest
+Every long run of token characters in a word is a candidate. A random forest
 learned from labelled findings weighs a candidate's length, how often its
 characters change kind, how much of it dictionary words cover, where it was
 found and which words stand beside it. Everything runs as DataFrame operations.
@@ -24,6 +24,10 @@ SHORTEST = 16
 TOKEN = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}={{0,2}}"
 # A digit, or a capital after a small letter: prose has neither.
 MIXED = r"[0-9]|[a-z][A-Z]"
+# A run with all that stands between it and the run before.
+PIECE = rf"(?s)\G.*?{TOKEN}"
+# So much of the text on either side tells what a candidate is, however long its word.
+NEAR_CHARS = 100
 DICTIONARY_WORDS = 5000
 LEAST_USES = 20
 NEIGHBOUR_BUCKETS = 128
@@ -48,19 +52,32 @@ def dictionary(docs: DataFrame) -> tuple[str, ...]:
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """Every word that may hold a secret, with the words beside it and its path.
+    """Every run that may be a secret, with what stands beside it and its path.
 
-    Columns: ``doc_id``, ``word_no`` (from 0), ``candidate``, ``beside`` and ``path``.
+    Columns: ``doc_id``, ``word_no`` (from 0), ``run_no`` (from 0, among the long runs of
+    the word), ``candidate``, ``beside`` and ``path``.
     """
-    near = [F.get("words", F.col("word_no") + i) for i in (-3, -2, -1, 1)]
+    before = [F.right(F.get("words", F.col("word_no") - i), F.lit(NEAR_CHARS)) for i in (3, 2, 1)]
+    after = F.left(F.get("words", F.col("word_no") + 1), F.lit(NEAR_CHARS))
+
+    def run(piece: Column, i: Column) -> Column:
+        # the run before may be the name that this one is assigned to
+        start = F.concat(F.coalesce(F.get("pieces", i - 1), F.lit("")),
+                         F.regexp_extract(piece, rf"(?s)^(.*?){TOKEN}", 1))
+        return F.struct(F.regexp_extract(piece, TOKEN, 0).alias("candidate"),
+                        F.right(start, F.lit(NEAR_CHARS)).alias("start"))
+
     return (docs.select("doc_id", F.col(path).cast("string").alias("path"),
                         F.split(whole_text(), r"\s+").alias("words"))
             .select("doc_id", "path", "words", F.posexplode("words").alias("word_no", "word"))
             .where((F.length("word") >= SHORTEST) & F.col("word").rlike(MIXED))
-            .select("doc_id", "path", "word_no", F.regexp_extract("word", TOKEN, 0).alias("candidate"),
-                    F.lower(F.concat_ws(" ", *near[:3], F.regexp_extract("word", rf"^(.*?){TOKEN}", 1),
-                                        near[3])).alias("beside"))
-            .where((F.col("candidate") != "") & F.col("candidate").rlike(MIXED)))
+            .select("doc_id", "path", "word_no", F.concat_ws(" ", *before).alias("before"), after.alias("after"),
+                    F.regexp_extract_all("word", F.lit(PIECE), 0).alias("pieces"))
+            .select("doc_id", "path", "word_no", "before", "after",
+                    F.posexplode(F.transform("pieces", run)).alias("run_no", "run"))
+            .where(F.col("run.candidate").rlike(MIXED))
+            .select("doc_id", "path", "word_no", "run_no", "run.candidate",
+                    F.lower(F.concat_ws(" ", "before", "run.start", "after")).alias("beside")))
 
 
 def _measured(found: DataFrame, known: tuple[str, ...]) -> DataFrame:
@@ -109,13 +126,13 @@ def scored(found: DataFrame, model: SecretModel) -> DataFrame:
 
 def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source",
                  least: float = 0.5) -> DataFrame:
-    """Secrets in every whole text: ``doc_id``, ``word_no``, ``secret_sha256``, ``length``,
-    ``shown`` (the first four characters) and ``probability``.
+    """Secrets in every whole text: ``doc_id``, ``word_no``, ``run_no``, ``secret_sha256``,
+    ``length``, ``shown`` (the first four characters) and ``probability``.
 
     * Null and empty texts hold none; a null path tells nothing.
     * Repeated rows and repeated secrets are reported each time.
     * A secret is never copied into the result.
     """
     return scored(candidates(docs, path), model).where(F.col("probability") >= least).select(
-        "doc_id", "word_no", F.sha2("candidate", 256).alias("secret_sha256"),
+        "doc_id", "word_no", "run_no", F.sha2("candidate", 256).alias("secret_sha256"),
         F.length("candidate").alias("length"), F.substring("candidate", 1, 4).alias("shown"), "probability")

@@ -82,6 +82,21 @@ def test_secrets(spark, secret_model):
     assert secret_scan.find_secrets(docs.limit(0), secret_model).count() == 0
 
 
+def test_every_secret_of_a_word(spark, secret_model):
+    # credentials made up for the test
+    one, two = "0123456789abcdef0123456789abcdef01234567", "fedcba9876543210fedcba9876543210fedcba98"
+    texts = [f"use AWS_SECRET_ACCESS_KEY_password={one} here",
+             f'{{"first_service_password":"{one}","日本","other_service_password":"{two}"}}',
+             f"https://example.com/a/long/path/to/some/page?password={two}"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = secret_scan.candidates(docs).orderBy("doc_id", "run_no").collect()
+    assert [(r.doc_id, r.word_no, r.run_no, r.candidate) for r in found] == [
+        (0, 1, 1, one), (1, 0, 1, one), (1, 0, 3, two), (2, 0, 1, two)]
+    assert all("password" in r.beside for r in found)
+    assert {(r.doc_id, r.run_no) for r in secret_scan.find_secrets(docs, secret_model).collect()} == {
+        (0, 1), (1, 1), (1, 3), (2, 1)}
+
+
 def test_nearest_neighbours(spark, monkeypatch):
     for name, value in (("PART_VECTORS", 300), ("PART_QUERIES", 7), ("LEAF_SAMPLE", 50)):
         monkeypatch.setattr(nearest, name, value)
