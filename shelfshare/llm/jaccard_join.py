@@ -31,6 +31,7 @@ TREES = 32
 MAX_DEPTH = 12
 RECALL = 0.999
 BLOCK_SHINGLES = 250_000
+BLOCK_SETS = 2000  # checking a pair of blocks takes memory for the square of its sets
 
 
 def prefix_depth(threshold: float = THRESHOLD, trees: int = TREES, deepest: int = MAX_DEPTH,
@@ -188,12 +189,14 @@ def near_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     meetings = paths.join(hubs, "key").where("node != hub").select("node", "hub")
     clusters = connected_components(meetings).withColumnRenamed("root", "cluster")
 
-    members = clusters.join(sets.select("node", "doc_key", "n_shingles", "weight"), "node")
+    # a small set takes up as much of a block as one of so many that fill it
+    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+    members = clusters.join(sets.select("node", "doc_key", "weight", load.alias("load")), "node")
     blocks = members.groupBy("cluster").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
+        F.ceil(F.sum("load") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     members = stored(members.join(blocks, "cluster").withColumn(
         "block", F.pmod(F.xxhash64("node"), "n_blocks").cast("int")))
-    work = members.agg(F.sum(F.col("n_shingles") * F.col("n_blocks"))).first()[0] or 0
+    work = members.agg(F.sum(F.col("load") * F.col("n_blocks"))).first()[0] or 0
 
     key = free_name(docs, "doc_key")
     texts = docs.select(document_key().alias(key), text.alias("text"))

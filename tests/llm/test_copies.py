@@ -67,6 +67,26 @@ def test_links_are_complete(spark, monkeypatch, block_shingles):
     assert [found[i].class_id for i in range(len(links))] == label
 
 
+def test_many_short_texts_are_checked_in_blocks(spark, monkeypatch):
+    verify = jaccard_join._verify
+
+    def bounded(threshold):
+        pieces = verify(threshold)
+
+        def check(rows):
+            assert rows.groupby(["cluster", "low", "high"]).size().max() < 4500
+            return pieces(rows)
+
+        return check
+
+    monkeypatch.setattr(jaccard_join, "_verify", bounded)
+    start = " ".join(prose(3, 9))
+    docs = spark.range(5000).selectExpr("id doc_id", f"concat('{start} ', id) text")
+    near = spark.range(5000, 5002).selectExpr("id doc_id", f"concat('{start} 7 8 9 10 11 12 13 14 15 16 17 ', id) text")
+    found = jaccard_join.near_classes(docs.union(near)).collect()
+    assert sorted(r.doc_id for r in found if r.links) == [5000, 5001]
+
+
 def test_near_classes_of_odd_rows(spark):
     docs = odd_documents(spark)
     rows = docs.collect()
