@@ -18,6 +18,7 @@ from shelfshare.llm import (
     license_scan,
     mixing,
     nearest,
+    ranked_search,
     sharding,
     toxicity,
 )
@@ -97,3 +98,8 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
     """Public licence notices found in every document."""
     return license_scan.find_notices(_table(spark, base, "documents"),
                                      license_scan.notice_table(spark, NOTICES))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The fifty best documents for every benchmark item, to find what leaked into the corpus."""
+    return ranked_search.search(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
