@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.session import checkpoint_root
+from shelfshare.session import checkpoint_root, scratch_path
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -17,6 +17,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder.
+
+    Unlike that of a checkpoint, a table's size is known before it is joined, so
+    Spark sends a small one to all executors and joins a large one by key.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores appended until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

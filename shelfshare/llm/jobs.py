@@ -20,13 +20,17 @@ from shelfshare.llm import (
     nearest,
     ranked_search,
     sharding,
+    token_alignment,
     toxicity,
 )
+from shelfshare.llm.common import written
 from shelfshare.llm.license_notices import NOTICES
 from shelfshare.session import scratch_path
 
 SHARDS = 40
 BPE_RANKS = "byte_bpe_50k.tiktoken"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -103,3 +107,16 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
     """The fifty best documents for every benchmark item, to find what leaked into the corpus."""
     return ranked_search.search(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual their links are.
+
+    ``tokenizer_dir`` holds both vocabularies; it defaults to ``TOKENIZER_DIR``.
+    """
+    files = (os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], f) for f in (BYTE_VOCABULARY, PIECE_MODEL))
+    rows = token_alignment.aligned(_table(spark, base, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.with_link_counts(
+        written(rows.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.llm.common import stored, whole_text
+from shelfshare.llm.common import stored, whole_text, written
 from shelfshare.operators.ranking import top_k
 
 # Runs of ASCII letters, ASCII digits and all characters beyond ASCII.
@@ -59,7 +59,8 @@ def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     term, which no text contains, so that documents without a match count too.
     """
     words = F.regexp_extract_all(whole_text(), F.lit(TERM), 0)
-    wanted = terms.select("term").distinct().unionByName(docs.sparkSession.range(1).select(F.lit("").alias("term")))
+    no_term = docs.sparkSession.range(1).select(F.lit("").alias("term"))
+    wanted = written(terms.select("term").distinct().unionByName(no_term), "wanted-terms")
     return (docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", words.alias("words"))
             .select("row_id", "doc_id", F.size("words").cast("long").alias("length"),
                     F.explode(F.concat("words", F.array(F.lit("")))).alias("word"))
@@ -141,7 +142,7 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     lists = stored(
         found.where("term != ''").withColumn("relative_length", length)
         .withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(n_blocks)).cast("int"))
-        .join(_weighted(terms, found, n_docs), "term")
+        .join(written(_weighted(terms, found, n_docs), "weighted-terms"), "term")
         .groupBy("owner", "bundle", "block", "term", "items", "rests")
         .agg(F.collect_list(F.struct("row_id", gain.alias("gain"))).alias("list"))  # at most a block
         .select("owner", "bundle", "block", "items", "rests", F.col("list.row_id").alias("docs"),
