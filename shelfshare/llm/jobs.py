@@ -15,6 +15,7 @@ from shelfshare.llm import (
     chat_format,
     exact_dedup,
     jaccard_join,
+    language_mixture,
     license_scan,
     mixing,
     nearest,
@@ -120,3 +121,13 @@ def aligned_tokens(spark: SparkSession, base: str, tokenizer_dir: str | None = N
     counted = token_alignment.with_link_counts(
         written(rows.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, base, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_mixture.train(docs.where(~held_out))
+    return language_mixture.with_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.main").alias("lang_pred"),
+        F.col("language.share").alias("score"), "language.languages")
