@@ -103,10 +103,11 @@ def _add_lists(k: int):
             row = np.searchsorted(items, item)
             rest[row] = left
             scores[row, np.searchsorted(docs, at)] = score
-        for wanted, left, at, gain in zip(*(lists[c] for c in ("items", "rests", "docs", "gains")), strict=True):
+        for wanted, left, weight, at, gains in zip(
+                *(lists[c] for c in ("items", "rests", "weight", "docs", "gains")), strict=True):
             row = np.searchsorted(items, wanted)
             rest[row] = left
-            scores[np.ix_(row, np.searchsorted(docs, at))] += gain
+            scores[np.ix_(row, np.searchsorted(docs, at))] += weight * gains
         least = np.ones(len(items), np.int64)
         if len(docs) > k:
             least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k] - rest)
@@ -138,14 +139,15 @@ def search(docs: DataFrame, items: DataFrame, k: int = 50) -> DataFrame:
     n_docs, n_terms = sizes.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
     n_blocks = sizes.count() // BLOCK_DOCUMENTS + 1
     length = F.expr(f"{100 - LENGTH_PERCENT} + ({LENGTH_PERCENT} * length * {n_docs}L) div {n_terms or 1}L")
-    gain = F.col("weight") * F.expr("(1000000000 * frequency) div (1000 * frequency + 20 * relative_length)")
+    gain = F.expr("(1000000000 * frequency) div (1000 * frequency + 20 * relative_length)")
     lists = stored(
         found.where("term != ''").withColumn("relative_length", length)
-        .withColumn("block", F.pmod(F.xxhash64("row_id"), F.lit(n_blocks)).cast("int"))
+        .select(F.pmod(F.xxhash64("row_id"), F.lit(n_blocks)).cast("int").alias("block"), "term",
+                F.struct("row_id", gain.alias("gain")).alias("posting"))
+        .repartition("block", "term")  # lists begun in many places would take up more than their postings
+        .groupBy("block", "term").agg(F.collect_list("posting").alias("list"))  # at most a block
         .join(written(_weighted(terms, found, n_docs), "weighted-terms"), "term")
-        .groupBy("owner", "bundle", "block", "term", "items", "rests")
-        .agg(F.collect_list(F.struct("row_id", gain.alias("gain"))).alias("list"))  # at most a block
-        .select("owner", "bundle", "block", "items", "rests", F.col("list.row_id").alias("docs"),
+        .select("owner", "bundle", "block", "items", "rests", "weight", F.col("list.row_id").alias("docs"),
                 F.col("list.gain").alias("gains")))
 
     carried = docs.sparkSession.createDataFrame([], STATE)
