@@ -25,10 +25,8 @@ from shelfshare.session import build_session
 
 
 def _config(args):
-    cfg = PUBLISHED
-    if args.as_of:
-        as_of = date.fromisoformat(args.as_of)
-        cfg = cfg.with_as_of(as_of, (as_of.year - 1, as_of.year))
+    as_of = date.fromisoformat(args.as_of) if args.as_of else date.today()
+    cfg = PUBLISHED.with_as_of(as_of, (as_of.year - 1, as_of.year))
     if args.country:
         cfg = replace(cfg, country=args.country)
     if args.portfolio:
@@ -41,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["load", "merge", "refresh", "report", "backfill"])
     parser.add_argument("--tables", required=True, help="folder with the input tables")
     parser.add_argument("--out", required=True, help="output folder")
-    parser.add_argument("--as-of", help="run date, yyyy-MM-dd (default: the published one)")
+    parser.add_argument("--as-of", help="run date, yyyy-MM-dd (default: today)")
     parser.add_argument("--country")
     parser.add_argument("--portfolio", action="append")
     parser.add_argument("--key", help="report key, for the report command")

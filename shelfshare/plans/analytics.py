@@ -109,8 +109,14 @@ def monthly_share_rolling_3m(cubes: Cubes, cfg: ReportConfig) -> DataFrame:
             .join(market.withColumn("_m", F.lit(True)), ["category", "month"], "full_outer")
             .withColumn("_i", _month_index(F.col("month"))))
     w = Window.partitionBy("category").orderBy("_i").rangeBetween(-2, 0)
-    rolled = (both.withColumn("brand_3m", money(F.sum("brand_sales").over(w)))
-              .withColumn("market_3m", money(F.sum("market_sales").over(w))))
+    months = sum(in_years(F.add_months("month", -back), cfg.years).cast("int") for back in range(3))
+
+    def total(sales: str, has_rows: str) -> Column:
+        missing = F.when(F.count(has_rows).over(w) < months, F.lit(0))  # a month that counts 0
+        return money(F.coalesce(F.sum(sales).over(w), missing))
+
+    rolled = both.withColumn("brand_3m", total("brand_sales", "_b")).withColumn(
+        "market_3m", total("market_sales", "_m"))
     return (rolled.filter(F.col("_b") & F.col("_m"))
             .select("category", "month", "brand_3m", "market_3m",
                     share_pct(F.col("brand_3m"), F.col("market_3m")).alias("share_3m_pct"))

@@ -77,20 +77,17 @@ def unknown_city_audit(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
 
 
 def duplicate_delivery_report(brand_lines: DataFrame) -> DataFrame:
-    """Lines delivered more than once: raw rows, distinct versions and exact copies.
+    """Lines delivered more than once: raw rows, load times and exact copies.
 
-    Rows with one ``line_id`` and ``ingested_at`` are copies of each other, so
-    counting these pairs is enough. Copies collapse before the first shuffle,
-    however many there are.
+    Rows are copies if they agree in every column, NULL with NULL. Copies
+    collapse before the first shuffle, however many there are.
     """
-    versions = brand_lines.groupBy("line_id", "ingested_at").agg(F.count("*").alias("rows"))
-    return (versions.groupBy("line_id")
-            .agg(F.sum("rows").alias("raw_rows"), F.count("*").alias("versions"),
+    different = brand_lines.groupBy(*brand_lines.columns).agg(F.count("*").alias("rows"))
+    return (different.groupBy("line_id")
+            .agg(F.sum("rows").alias("raw_rows"), F.count_distinct("ingested_at").alias("versions"),
+                 (F.sum("rows") - F.count("*")).alias("exact_copies"),
                  F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
-            .filter(F.col("raw_rows") > 1)
-            .select("line_id", "raw_rows", "versions",
-                    (F.col("raw_rows") - F.col("versions")).alias("exact_copies"),
-                    "first_at", "last_at"))
+            .filter(F.col("raw_rows") > 1))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

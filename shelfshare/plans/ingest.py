@@ -72,18 +72,21 @@ def read_clean_brand_lines(spark: SparkSession, table: str, keep_month: bool = F
 
 def _in_partitions(partitions: list[Row]) -> Column:
     """A condition on partition columns alone, so that only these folders are read."""
-    months: dict[str, list[date | None]] = {}
+    months: dict[str | None, list[date | None]] = {}
     for r in partitions:
         months.setdefault(r["portfolio"], []).append(r["sale_month"])
     found = F.lit(False)
     for portfolio, listed in months.items():
-        month = F.col("sale_month").isin([m for m in listed if m is not None])
-        if None in listed:
-            month = F.coalesce(month, F.lit(False)) | F.col("sale_month").isNull()
-        found = found | ((F.col("portfolio") == F.lit(portfolio)) & month)
+        found = found | (_among(F.col("portfolio"), [portfolio]) & _among(F.col("sale_month"), listed))
     return found
 
 
+def _among(column: Column, values: list) -> Column:
+    """Whether ``column`` is one of ``values``, where NULL equals NULL; never NULL itself."""
+    found = column.isNotNull() & column.isin([v for v in values if v is not None])
+    return found | column.isNull() if None in values else found
+
+
 def merge_brand_lines(spark: SparkSession, table: str, batch: DataFrame,
                       quarantine: str | None = None,
                       before_swap: Callable[[list[date]], None] | None = None) -> None:
@@ -134,10 +137,10 @@ def read_clean_market_daily(spark: SparkSession, table: str, keep_month: bool =
     return df if keep_month else df.select(*MARKET_COLUMNS)
 
 
-def months_of(rows: DataFrame, column: str) -> list[date]:
-    """The calendar months that a date column of ``rows`` falls into."""
-    months = rows.select(month_start(F.col(column)).alias("month")).distinct().dropna()
-    return sorted(r["month"] for r in months.collect())
+def months_of(rows: DataFrame, column: str) -> list[date | None]:
+    """The calendar months that a date column of ``rows`` falls into; ``None`` first, for rows without a date."""
+    months = rows.select(month_start(F.col(column)).alias("month")).distinct()
+    return [r["month"] for r in months.orderBy(F.asc_nulls_first("month")).collect()]
 
 
 def merge_market_daily(spark: SparkSession, table: str, batch: DataFrame) -> None:
@@ -145,12 +148,13 @@ def merge_market_daily(spark: SparkSession, table: str, batch: DataFrame) -> Non
 
     Later means a larger ``snapshot_at``, or an equal one with a larger
     ``row_id``; new keys are inserted and nothing is deleted. Keys never
-    change month, so only the batch's months are read and rewritten.
+    change month, so only the batch's months are read and rewritten. Rows
+    without a date are a month of their own.
     """
     finish_swaps(spark, table, ("month",), "processed_date")
     months = months_of(batch, "processed_date")
     if months:
-        stored = read_clean_market_daily(spark, table, keep_month=True).filter(F.col("month").isin(months))
+        stored = read_clean_market_daily(spark, table, keep_month=True).filter(_among(F.col("month"), months))
         latest = current_market_rows(stored.select(*MARKET_COLUMNS).unionByName(batch.select(*MARKET_COLUMNS)))
         replace_partitions(_with_month(latest), table, ("month",), "processed_date")
 

@@ -155,7 +155,7 @@ def apply_market_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sta
             ingest.write_clean_market_daily(spark.createDataFrame([], MARKET_DAILY_SCHEMA), state.rows)
         ingest.merge_market_daily(spark, state.rows, batch)
         if cfg is not None:
-            months = ingest.months_of(batch, "processed_date")
+            months = [m for m in ingest.months_of(batch, "processed_date") if m is not None]  # cubes need a date
             clean = (ingest.read_clean_market_daily(spark, state.rows, keep_month=True)
                      .filter(F.col("month").isin(months)))
             _replace_months(spark, market_monthly_cube(clean, cfg), months, state.cube)

@@ -86,3 +86,28 @@ def test_market_merge_reads_and_changes_its_months_only(spark, scratch):
                     for t in ("market", "full"))
     assert merged == full
     assert untouched <= set(spark.read.parquet(f"{scratch}/market").inputFiles())
+
+
+def test_rows_without_portfolio_date_or_store_survive_a_merge(spark, scratch):
+    # Made up: lines without a portfolio, one of them corrected, and snapshots without a date or store.
+    lines = [line(1, "2024-03-05", 1, portfolio=None), line(2, "2024-03-06", 1, portfolio=None), line(3, "bad", 1)]
+    later = [line(2, "2024-03-07", 2, portfolio=None), line(4, "2024-03-07", 2, portfolio=None), line(3, "2024-03-08", 2)]
+    full_load(spark, lines, f"{scratch}/lines")
+    ingest.merge_brand_lines(spark, f"{scratch}/lines", spark.createDataFrame(later, BRAND_LINES_SCHEMA))
+    assert stored(spark, f"{scratch}/lines") == full_load(spark, lines + later, f"{scratch}/full-lines")
+    assert len(stored(spark, f"{scratch}/lines")) == 4
+
+    def snapshot(i, day, store, sub="Bars"):
+        return (i, day, *MARKET[0][2:4], sub, store, *MARKET[0][6:9], datetime(2025, 1, i, tzinfo=timezone.utc))
+
+    day = MARKET[0][1]
+    old = [snapshot(1, None, "s1"), snapshot(2, None, None), snapshot(3, day, None), snapshot(4, day, "s1", None)]
+    new = [snapshot(5, None, "s2"), snapshot(6, day, None), snapshot(7, day, "s2", None)]
+    tables = {name: spark.createDataFrame(rows, MARKET_DAILY_SCHEMA)
+              for name, rows in (("merged", old), ("batch", new), ("full", old + new))}
+    for name in ("merged", "full"):
+        ingest.write_clean_market_daily(tables[name], f"{scratch}/{name}")
+    ingest.merge_market_daily(spark, f"{scratch}/merged", tables["batch"])
+    merged, full = (sorted(r.row_id for r in ingest.read_clean_market_daily(spark, f"{scratch}/{name}").collect())
+                    for name in ("merged", "full"))
+    assert merged == full == [1, 2, 4, 5, 6, 7]
