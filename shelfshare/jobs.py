@@ -11,12 +11,14 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshare.config import PUBLISHED
 from shelfshare.operators.classify import classify_lines, classify_market
 from shelfshare.operators.versions import newest_line_versions
 from shelfshare.plans import (
-    analytics, assortment, audits, backfill, estimates, ingest, publish, refresh, reports,
+    analytics, assortment, audits, backfill, compare, estimates, ingest, pricing, publish, reach, refresh,
+    reports, series,
 )
 from shelfshare.plans.inputs import CORE, FULL, Cubes, ReportInputs
 from shelfshare.session import scratch_path
@@ -299,8 +301,80 @@ def brands_bought_together(spark: SparkSession, base: str) -> DataFrame:
     return assortment.brands_bought_together(ReportInputs.load(spark, base), PUBLISHED)
 
 
+def brands_bought_together_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of listed brands in common orders, per sales channel."""
+    return assortment.brands_bought_together_by_channel(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def items_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Sets of two or more items that at least one in ten thousand orders contain together."""
+    return assortment.items_bought_together(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def store_brand_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Five listed brands for each store to try, and whether it bought them in the two months after."""
+    return assortment.store_brand_suggestions(ReportInputs.load(spark, base), PUBLISHED, date(2024, 1, 1),
+                                              date(2025, 6, 30), date(2025, 8, 31))
+
+
+def store_category_gap_history(spark: SparkSession, base: str) -> DataFrame:
+    """How long each white-space store has sold a category without the manufacturer's brands."""
+    return assortment.store_category_gap_history(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def store_directory(spark: SparkSession, base: str) -> DataFrame:
+    """One record per store with the city and channel that both feeds agree on."""
+    return assortment.store_directory(ReportInputs.load(spark, base))
+
+
+def price_in_force(spark: SparkSession, base: str) -> DataFrame:
+    """Each sales line beside its item's last earlier price in the same store."""
+    return pricing.price_in_force(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def brand_price_elasticity(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly each listed brand's units react to its price, within stores."""
+    return pricing.brand_price_elasticity(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def share_breakpoints(spark: SparkSession, base: str) -> DataFrame:
+    """The lasting levels of each category's share in each channel, and when they changed."""
+    return series.share_breakpoints(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def category_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Marketplace sales of June to August 2025 as forecast before June, by category and city."""
+    return series.category_sales_forecast(ReportInputs.load(spark, base), PUBLISHED, date(2025, 6, 1))
+
+
+def store_reach_any_period(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct stores per listed brand in the 1, 4, 13 and 52 weeks up to every Sunday."""
+    inputs, out = ReportInputs.load(spark, base), scratch_path(spark, "store-reach")
+    lines = inputs.lines.filter(F.col("portfolio").isin(list(PUBLISHED.portfolios))
+                                & inputs.taxonomy(FULL).listed(F.col("brand")))
+    reach.write_daily_reach(lines.select("sale_date", "brand", "store_id"), out)
+    sundays = F.sequence(F.lit(date(2024, 1, 7)), F.lit(date(2025, 9, 14)), F.expr("interval 7 days"))
+    periods = (spark.range(1).select(F.explode(sundays).alias("period_end"))
+               .withColumn("days", F.explode(F.array(*map(F.lit, (7, 28, 91, 364))))))
+    return reach.stores_in_periods(reach.daily_reach(spark, out), periods)
+
+
 # Audits -------------------------------------------------------------------
 
+def unlisted_brand_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Listed brands that unlisted spellings probably mean."""
+    return audits.unlisted_brand_matches(ReportInputs.load(spark, base), PUBLISHED)
+
+
+def clean_table_difference(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the clean sales table that the deliveries since 10 September 2025 changed."""
+    out, lines = scratch_path(spark, "clean-versions"), read_table(spark, base, "brand_lines")
+    before, _ = ingest.split_at(lines, "ingested_at", datetime(2025, 9, 10, tzinfo=timezone.utc))
+    ingest.write_clean_brand_lines(before, f"{out}/old")
+    ingest.write_clean_brand_lines(lines, f"{out}/new")
+    return compare.line_differences(*(ingest.read_clean_brand_lines(spark, f"{out}/{v}") for v in ("old", "new")))
+
+
 def refresh_input_check(spark: SparkSession, base: str) -> DataFrame:
     """Sale days with no rows, or far fewer than usual, in either feed."""
     return audits.refresh_input_check(ReportInputs.load(spark, base), PUBLISHED)

@@ -7,9 +7,11 @@ the mapping maintained.
 
 from __future__ import annotations
 
+import unicodedata
 from datetime import date, timedelta
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -21,6 +23,8 @@ from shelfshare.operators.cubes import portfolio_lines
 from shelfshare.operators.versions import MARKET_KEY
 from shelfshare.plans.inputs import FULL, ReportInputs
 
+LARGEST_DISTANCE = 2  # edits between a typed brand and the listed one it may mean
+
 
 def _year_lines(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
     return portfolio_lines(inputs.lines, cfg).filter(in_years(F.col("sale_date"), cfg.years))
@@ -48,6 +52,48 @@ def unlisted_brand_audit(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
             .orderBy(F.desc_nulls_last("sales"), "brand"))
 
 
+@F.pandas_udf(StringType())
+def _composed(texts: pd.Series) -> pd.Series:
+    """Letters and their accents as one character each, where Unicode has one."""
+    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+
+def _shortened(text: Column) -> Column:
+    """``text`` and all texts that lack up to ``LARGEST_DISTANCE`` of its characters."""
+    def without_one(t: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))), lambda i: F.concat(
+            F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))))
+
+    found = F.array(text)
+    for _ in range(LARGEST_DISTANCE):
+        found = F.array_distinct(F.concat(found, F.flatten(F.transform(found, without_one))))
+    return found
+
+
+def unlisted_brand_matches(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
+    """Unlisted brands with the listed brands that they are at most two edits away from.
+
+    Two texts that few edits apart become equal when few characters are left
+    out of each, so candidates meet in a join on such shortened texts; no brand
+    is compared with every other. Brands much longer than any listed one are
+    left out before.
+    """
+    texts = F.array(*map(F.lit, sorted(set(inputs.taxonomy(FULL).allow_list)))).cast("array<string>")
+    spelling = _composed(F.lower("brand"))
+    listed = (inputs.lines.sparkSession.range(1).select(F.explode(texts).alias("brand"))
+              .select(F.col("brand").alias("brand_text"), spelling.alias("listed")))
+    longest = listed.agg(F.max(F.length("listed"))).first()[0] or 0
+    brands = (unlisted_brand_audit(inputs, cfg).filter(F.col("brand").isNotNull())
+              .select("brand", "lines", "sales", spelling.alias("typed"))
+              .filter(F.length("typed") <= longest + LARGEST_DISTANCE))
+    pairs = (brands.withColumn("short", F.explode(_shortened(F.col("typed"))))
+             .join(listed.withColumn("short", F.explode(_shortened(F.col("listed")))), "short")
+             .drop("short").distinct())
+    return (pairs.withColumn("distance", F.levenshtein("typed", "listed"))
+            .filter(F.col("distance") <= LARGEST_DISTANCE)
+            .select("brand", "brand_text", "distance", "lines", "sales"))
+
+
 def unmapped_sub_category_audit(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
     """Sub-categories of the report country the map does not track, with the key they likely mean."""
     m = inputs.sub_map

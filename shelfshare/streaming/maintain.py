@@ -24,6 +24,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -127,6 +128,16 @@ def apply_brand_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
                       full: Taxonomy | None, core: Taxonomy | None, cfg: ReportConfig | None
                       ) -> None:
     """Merge one micro-batch of line versions; refresh the cube months it can change."""
+    months = _merge_lines(spark, batch, batch_id, state, full is not None)
+    if full is not None:
+        lines = (ingest.read_clean_brand_lines(spark, state.lines, keep_month=True)
+                 .filter(F.col("sale_month").isin(months)))
+        _replace_months(spark, brand_monthly_cube(lines, full, core, cfg), months, state.cube)
+
+
+def _merge_lines(spark: SparkSession, batch: DataFrame, batch_id: int, state: BrandLineState,
+                 noting: bool = True) -> list[date]:
+    """Merge one micro-batch into the clean table; with ``noting``, the months that it may change."""
     batch = batch.persist()
     months: list[date] = []
 
@@ -137,13 +148,10 @@ def apply_brand_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stat
         if not exists(spark, f"{state.lines}/_SUCCESS"):
             ingest.write_clean_brand_lines(spark.createDataFrame([], BRAND_LINES_SCHEMA), state.lines)
         ingest.merge_brand_lines(spark, state.lines, batch, f"{state.quarantine}/batch={batch_id}",
-                                 note if full is not None else None)
-        if full is not None:
-            lines = (ingest.read_clean_brand_lines(spark, state.lines, keep_month=True)
-                     .filter(F.col("sale_month").isin(months)))
-            _replace_months(spark, brand_monthly_cube(lines, full, core, cfg), months, state.cube)
+                                 note if noting else None)
     finally:
         batch.unpersist()
+    return months
 
 
 def apply_market_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: MarketState,
@@ -285,3 +293,74 @@ def late_rows_by_month(spark: SparkSession, state_root: str) -> DataFrame:
                  F.countDistinct("line_id").alias("late_lines"),
                  F.sum("sales_amount").cast("decimal(38,2)").alias("late_sales"))
             .orderBy("month"))
+
+
+# Stores that stopped buying ---------------------------------------------------
+
+SALE_DAYS = "month date, store_id string, days array<date>"
+ALERTS = "store_id string, last_sale date, event string, check string"
+
+
+def quiet_stores(spark: SparkSession, root: str, as_of: date, days: int = 28) -> DataFrame:
+    """Stores without any line in the ``days`` before ``as_of``, with the day of their last one.
+
+    Read from the stored sale days, so the answer for another ``as_of`` needs no new line.
+    """
+    before = F.array_max(F.filter("days", lambda d: d < F.lit(as_of)))
+    return (_read_months(spark, f"{root}/sale_days", SALE_DAYS).groupBy("store_id")
+            .agg(F.max(before).alias("last_sale")).filter(F.col("last_sale") < F.date_sub(F.lit(as_of), days)))
+
+
+def open_alerts(spark: SparkSession, root: str, before: str | None = None) -> DataFrame:
+    """``store_id`` and ``last_sale`` of the alerts in force, or of those before a check."""
+    log = (spark.read.schema(ALERTS).parquet(f"{root}/alerts") if exists(spark, f"{root}/alerts")
+           else spark.createDataFrame([], ALERTS))
+    log = log if before is None else log.filter(F.col("check") < before)
+    # a spell that is withdrawn and another that is raised may share a check
+    latest = F.max(F.struct("check", (F.col("event") == "raised").alias("open"), "last_sale"))
+    return log.groupBy("store_id").agg(latest.alias("x")).filter("x.open").select("store_id", "x.last_sale")
+
+
+def check_quiet_stores(spark: SparkSession, root: str, as_of: date, number: int | None = None) -> DataFrame:
+    """Raise an alert for each new quiet spell and withdraw those that a sale disproves.
+
+    A spell is known by its last sale, so it is raised once. Call this every
+    day, as a store also falls quiet when nothing arrives; ``number`` tells
+    the checks of one day apart. A repeated check replaces its own events.
+    Returns the events of this check.
+    """
+    check = f"{as_of}-{'end' if number is None else f'{number:09d}'}"
+    now, known = quiet_stores(spark, root, as_of), open_alerts(spark, root, check)
+    spell = ["store_id", "last_sale"]
+    events = (now.join(known, spell, "left_anti").withColumn("event", F.lit("raised"))
+              .unionByName(known.join(now, spell, "left_anti").withColumn("event", F.lit("withdrawn"))))
+    events.write.mode("overwrite").parquet(f"{root}/alerts/check={check}")
+    return spark.read.schema(ALERTS).parquet(f"{root}/alerts").filter(F.col("check") == check)
+
+
+def watch_quiet_stores(spark: SparkSession, landing: str, root: str, checkpoint: str, cfg: ReportConfig,
+                       files_per_batch: int | None = None, on_events: Callable[[DataFrame], None] | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the sale days of every store current and check for quiet ones after each batch.
+
+    Sale days are recomputed from the clean lines for the months that a batch
+    touches, so late, corrected and moved lines all count as they should.
+    """
+    state = BrandLineState(root)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        months = _merge_lines(spark, batch, batch_id, state)
+        lines = (ingest.read_clean_brand_lines(spark, state.lines, keep_month=True)
+                 .filter(F.col("sale_month").isin(months) & F.col("portfolio").isin(list(cfg.portfolios))
+                         & F.col("store_id").isNotNull()))
+        days = lines.groupBy(F.col("sale_month").alias("month"), "store_id").agg(
+            F.collect_set("sale_date").alias("days"))  # a month's days at most
+        _replace_months(spark, days, months, f"{root}/sale_days")
+        events = check_quiet_stores(spark, root, cfg.as_of, batch_id)
+        if on_events is not None:
+            on_events(events)
+
+    writer = (read_landing(spark, landing, BRAND_LINES_SCHEMA, files_per_batch)
+              .writeStream.foreachBatch(run).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
