@@ -1,29 +1,32 @@
 """Secrets in texts, told from look-alikes by a random forest.
 
-Every long run of token characters in a word is a candidate. A random forest
-learned from labelled findings weighs a candidate's length, how often its
-characters change kind, how much of it dictionary words cover, where it was
-found and which words stand beside it. Everything runs as DataFrame operations.
+Long runs of token characters are candidates, as are short ones that are mixed
+or that something is set to. A random forest learned from labelled findings
+weighs a candidate's length, how often its characters change kind, how much of
+it dictionary words cover, where it was found and which words stand beside it.
+The fitted trees are read as expressions, so texts are searched by DataFrame
+operations alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml import Pipeline as Stages
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.llm.common import stored, whole_text
+from shelfshare.session import scratch_path
 
-SHORTEST = 16
+SHORTEST = 6
+LONG = 16  # a run of this length is a candidate whatever it looks like
 TOKEN = rf"[A-Za-z0-9+/_\-]{{{SHORTEST},}}={{0,2}}"
 # A digit, or a capital after a small letter: prose has neither.
 MIXED = r"[0-9]|[a-z][A-Z]"
+# What stands before a value that something is set to.
+SET_TO = r"[=:]\s*[\"'`]?$"
 # A run with all that stands between it and the run before.
 PIECE = rf"(?s)\G.*?{TOKEN}"
 # So much of the text on either side tells what a candidate is, however long its word.
@@ -31,14 +34,14 @@ NEAR_CHARS = 100
 DICTIONARY_WORDS = 5000
 LEAST_USES = 20
 NEIGHBOUR_BUCKETS = 128
-MEASURES = ["length", "changes", "digits", "capitals", "variety", "hexadecimal", "coverage"]
+PATH_BUCKETS = 32
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A fitted forest and the dictionary that its features use."""
+    """A fitted forest as a SQL expression over ``features``, and the dictionary behind them."""
 
-    forest: PipelineModel
+    probability: str
     dictionary: tuple[str, ...]
 
 
@@ -54,9 +57,10 @@ def dictionary(docs: DataFrame) -> tuple[str, ...]:
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Every run that may be a secret, with what stands beside it and its path.
 
-    Columns: ``doc_id``, ``word_no`` (from 0), ``run_no`` (from 0, among the long runs of
+    Columns: ``doc_id``, ``word_no`` (from 0), ``run_no`` (from 0, among the runs of
     the word), ``candidate``, ``beside`` and ``path``.
     """
+    previous = F.coalesce(F.get("words", F.col("word_no") - 1), F.lit(""))
     before = [F.right(F.get("words", F.col("word_no") - i), F.lit(NEAR_CHARS)) for i in (3, 2, 1)]
     after = F.left(F.get("words", F.col("word_no") + 1), F.lit(NEAR_CHARS))
 
@@ -70,58 +74,78 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     return (docs.select("doc_id", F.col(path).cast("string").alias("path"),
                         F.split(whole_text(), r"\s+").alias("words"))
             .select("doc_id", "path", "words", F.posexplode("words").alias("word_no", "word"))
-            .where((F.length("word") >= SHORTEST) & F.col("word").rlike(MIXED))
+            .where((F.length("word") >= LONG) | (F.length("word") >= SHORTEST)
+                   & (F.col("word").rlike(rf"{MIXED}|[=:]") | previous.rlike(SET_TO)))
             .select("doc_id", "path", "word_no", F.concat_ws(" ", *before).alias("before"), after.alias("after"),
                     F.regexp_extract_all("word", F.lit(PIECE), 0).alias("pieces"))
             .select("doc_id", "path", "word_no", "before", "after",
                     F.posexplode(F.transform("pieces", run)).alias("run_no", "run"))
-            .where(F.col("run.candidate").rlike(MIXED))
+            .where((F.length("run.candidate") >= LONG) | F.col("run.candidate").rlike(MIXED)
+                   | F.concat_ws(" ", "before", "run.start").rlike(SET_TO))
             .select("doc_id", "path", "word_no", "run_no", "run.candidate",
                     F.lower(F.concat_ws(" ", "before", "run.start", "after")).alias("beside")))
 
 
 def _measured(found: DataFrame, known: tuple[str, ...]) -> DataFrame:
-    """Candidates with the columns that the forest reads."""
+    """Candidates with ``features``, the numbers that the forest reads."""
     text, n = F.col("candidate"), F.length("candidate")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / n
 
+    def buckets(words: Column, number: int) -> Column:
+        """1 for each bucket that one of the words falls into."""
+        used = F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(number)))
+        return F.transform(F.sequence(F.lit(0), F.lit(number - 1)),
+                           lambda i: F.array_contains(used, i).cast("double"))
+
     runs = F.regexp_extract_all(F.lower(text), F.lit("[a-z]{4,}"), 0)
     covered = F.aggregate(runs, F.lit(0), lambda total, run: total + F.when(
         run.isin(*known), F.length(run)).otherwise(0)) if known else F.lit(0)
+    measures = F.array(
+        n.cast("double"), share("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]"), share("[0-9]"), share("[A-Z]"),
+        F.size(F.array_distinct(F.split(text, ""))) / F.least(n, F.lit(64)),
+        text.rlike("^[0-9a-fA-F]*$").cast("double"), (covered / n).cast("double"))
     signs = F.regexp_replace("beside", r"([^\p{L}\p{N}\s])", " $1 ")
-    return found.select(
-        "*", n.cast("double").alias("length"),
-        share("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]").alias("changes"),
-        share("[0-9]").alias("digits"), share("[A-Z]").alias("capitals"),
-        (F.size(F.array_distinct(F.split(text, ""))) / F.least(n, F.lit(64))).alias("variety"),
-        text.rlike("^[0-9a-fA-F]*$").cast("double").alias("hexadecimal"),
-        (covered / n).alias("coverage"),
-        # letters only, so that what is learned of a name holds for its numbered siblings
-        F.filter(F.split(signs, r"[\s\d_]+"), lambda w: w != "").alias("neighbours"),
-        F.filter(F.split(F.lower(F.coalesce("path", F.lit(""))), r"[^\p{L}]+"),
-                 lambda w: w != "").alias("path_words"))
+    # letters only, so that what is learned of a name holds for its numbered siblings
+    neighbours = F.filter(F.split(signs, r"[\s\d_]+"), lambda w: w != "")
+    path_words = F.filter(F.split(F.lower(F.coalesce("path", F.lit(""))), r"[^\p{L}]+"), lambda w: w != "")
+    return found.select("*", F.concat(measures, buckets(neighbours, NEIGHBOUR_BUCKETS),
+                                      buckets(path_words, PATH_BUCKETS)).alias("features"))
+
+
+def _as_expression(spark: SparkSession, forest: RandomForestClassificationModel) -> str:
+    """The mean over all trees of the share of secrets in the leaf that ``features`` lead to."""
+    path = scratch_path(spark, "secret-forest")
+    forest.write().save(path)
+    nodes = {}
+    for row in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect():  # a bounded model
+        nodes.setdefault(row.treeID, {})[row.id] = row
+
+    def branch(tree: dict, at: int) -> str:
+        node = tree[at]
+        if node.leftChild < 0:
+            return f"{node.impurityStats[1] / sum(node.impurityStats)}D"
+        return (f"IF(features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]}D, "
+                f"{branch(tree, node.leftChild)}, {branch(tree, node.rightChild)})")
+
+    trees = ", ".join(branch(tree, 0) for tree in nodes.values())
+    return f"aggregate(array({trees}), 0D, (total, x) -> total + x) / {len(nodes)}"
 
 
 def train(findings: DataFrame, known: tuple[str, ...], trees: int = 40, seed: int = 1) -> SecretModel:
     """Learn from candidates with a column ``is_secret`` of 0 or 1; others are left out."""
-    stages = [
-        HashingTF(inputCol="neighbours", outputCol="near", numFeatures=NEIGHBOUR_BUCKETS, binary=True),
-        HashingTF(inputCol="path_words", outputCol="place", numFeatures=32, binary=True),
-        VectorAssembler(inputCols=[*MEASURES, "near", "place"], outputCol="features"),
-        RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=10, seed=seed,
-                               featureSubsetStrategy="onethird"),
-    ]
     # learning passes over the findings many times
     measured = stored(_measured(findings.where("is_secret in (0, 1)"), known))
-    return SecretModel(Stages(stages=stages).fit(measured), known)
+    forest = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=10, seed=seed,
+                                    featureSubsetStrategy="onethird").fit(
+        measured.select("is_secret", array_to_vector("features").alias("features")))
+    return SecretModel(_as_expression(findings.sparkSession, forest), known)
 
 
 def scored(found: DataFrame, model: SecretModel) -> DataFrame:
     """Candidates with ``probability``, that of being a secret."""
-    return model.forest.transform(_measured(found, model.dictionary)).select(
-        *found.columns, vector_to_array("probability")[1].alias("probability"))
+    return _measured(found, model.dictionary).select(*found.columns, F.expr(model.probability).alias("probability"))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source",

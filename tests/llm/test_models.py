@@ -1,9 +1,11 @@
 """Toxicity, secrets, licence notices and nearest neighbours."""
 
+import hashlib
 import random
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from shelfshare.llm import license_scan, nearest, secret_scan, toxicity
@@ -63,25 +65,49 @@ def secret_model(spark):
     """Credentials and look-alikes made up for the test."""
     draw = random.Random(5)
     rows = []
-    for i in range(600):
+    for i in range(900):
         value = "".join(draw.choices("0123456789abcdef", k=40))
-        rows.append((i, f"here is password = {value} so" if i % 2 else f"see commit {value} for more", i % 2))
+        letters = "".join(draw.choices("bcdfghjklmnpqrstvwxz", k=24))
+        secrets = [value, letters, value[:draw.randint(8, 12)] + "X", letters[:9]]
+        others = [value, f"{letters[:3]}more" * 4, "v2beta" + value[:2], "morecolour"]
+        if i % 2:
+            rows.append((i, f"here is password = {draw.choice(secrets)} so", 1))
+        else:
+            rows.append((i, f"{draw.choice(['see commit', 'note:', 'for'])} {draw.choice(others)} for more", 0))
     texts = spark.createDataFrame(rows, "doc_id long, text string, is_secret int").withColumn("source", F.lit("a"))
     findings = secret_scan.candidates(texts).join(texts.select("doc_id", "is_secret"), "doc_id")
-    return secret_scan.train(findings, ("more",), trees=10)
+    return secret_scan.train(findings, ("more", "colour"), trees=20)
+
+
+def found_secrets(spark, model, texts):
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    return sorted((r.doc_id, r.secret_sha256) for r in secret_scan.find_secrets(docs, model).collect())
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_secrets(spark, secret_model):
     # made-up credential
     value = "0123456789abcdef0123456789abcdef01234567"
     docs = spark.createDataFrame([(1, f"x\npassword = {value}\ny", None), (2, f"fixed by commit {value} for", "a"),
-                                  (3, "averyveryverylongword indeed", "a")], "doc_id long, text string, source string")
+                                  (3, "for averymoreverylongword more", "a")], "doc_id long, text string, source string")
     found = secret_scan.find_secrets(docs, secret_model).collect()
     assert [(r.doc_id, r.word_no, r.shown, r.length) for r in found] == [(1, 3, "0123", 40)]
     assert secret_scan.find_secrets(odd_documents(spark), secret_model).count() == 0
     assert secret_scan.find_secrets(docs.limit(0), secret_model).count() == 0
 
 
+def test_short_and_lower_case_secrets(spark, secret_model):
+    # credentials and look-alikes made up for the test
+    secrets = {'so password = "hunter2Xk9!" is': "hunter2Xk9", "password = qwxzvbnmkjhgfdsrtplkcvbn so": "qwxzvbnmkjhgfdsrtplkcvbn",
+               "password = zxkwqvbr so": "zxkwqvbr"}
+    others = ["note: v2beta17 for more", "note: morecolour for more", "an ordinary sentence: nothing else"]
+    assert found_secrets(spark, secret_model, [*secrets, *others]) == [
+        (i, sha256(value)) for i, value in enumerate(secrets.values())]
+
+
 def test_every_secret_of_a_word(spark, secret_model):
     # credentials made up for the test
     one, two = "0123456789abcdef0123456789abcdef01234567", "fedcba9876543210fedcba9876543210fedcba98"
@@ -89,12 +115,24 @@ def test_every_secret_of_a_word(spark, secret_model):
              f'{{"first_service_password":"{one}","日本","other_service_password":"{two}"}}',
              f"https://example.com/a/long/path/to/some/page?password={two}"]
     docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
-    found = secret_scan.candidates(docs).orderBy("doc_id", "run_no").collect()
-    assert [(r.doc_id, r.word_no, r.run_no, r.candidate) for r in found] == [
-        (0, 1, 1, one), (1, 0, 1, one), (1, 0, 3, two), (2, 0, 1, two)]
-    assert all("password" in r.beside for r in found)
-    assert {(r.doc_id, r.run_no) for r in secret_scan.find_secrets(docs, secret_model).collect()} == {
-        (0, 1), (1, 1), (1, 3), (2, 1)}
+    found = {(r.doc_id, r.candidate): r.beside for r in secret_scan.candidates(docs).collect()}
+    for key in ((0, one), (1, one), (1, two), (2, two)):
+        assert "password" in found[key]
+        assert (key[0], sha256(key[1])) in found_secrets(spark, secret_model, texts)
+
+
+def test_expression_equals_the_fitted_forest(spark, secret_model, monkeypatch):
+    fitted = []
+    real = secret_scan._as_expression
+    monkeypatch.setattr(secret_scan, "_as_expression", lambda s, forest: fitted.append(forest) or real(s, forest))
+    docs = spark.range(400).selectExpr("id doc_id", "concat('key = ', sha1(cast(id as string)), ' or v2', id * 7919) text",
+                                       "'a' source")
+    found = secret_scan.candidates(docs)
+    model = secret_scan.train(found.withColumn("is_secret", (F.length("candidate") + F.col("doc_id")).cast("int") % 2), ())
+    vectors = secret_scan._measured(found, ()).select(array_to_vector("features").alias("features"),
+                                                      F.expr(model.probability).alias("p"))
+    gaps = fitted[0].transform(vectors).select(F.abs(vector_to_array("probability")[1] - F.col("p")).alias("gap"))
+    assert gaps.agg(F.max("gap")).first()[0] < 1e-9
 
 
 def test_nearest_neighbours(spark, monkeypatch):
