@@ -19,7 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
@@ -34,6 +34,7 @@ MERGE, INSERT, RELABEL, NAME_UNKNOWN = 1.0, 2.0, 3.0, 0.5
 MAY_FOLLOW = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER,)}
 
 OPENING, CLOSING = "<|im_start|>{}\n", "<|im_end|>\n"
+MARKER = r"<\|(im_start|im_end)\|>"
 
 
 @lru_cache(maxsize=None)
@@ -140,30 +141,33 @@ def _border_roles(tables: pd.Series) -> pd.Series:
 def transcripts(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Repair and render every conversation of ``conv_id``, ``turn``, ``role``, ``text``.
 
-    Returns one row per conversation and block of ``block_turns`` turn numbers:
+    Returns one row per conversation and block of at most ``block_turns`` turns:
     ``conv_id``, ``part`` (from 0; the parts in order make the transcript),
     ``transcript``, ``n_turns`` and ``n_repairs``.
 
     * Turns are ordered by number, then role and text; a null number comes last.
     * Roles match without regard to case or surrounding space; a null or unknown
       role takes whichever role costs least.
+    * Markers inside a text get spaces, ``<| im_end |>``, so no text can end its turn.
     * A null text is an empty turn. Repeated turns are merged like any other
       two turns of one role, so no text is lost.
     * Rows without a ``conv_id`` form one conversation.
     """
     role = F.array_position(F.array(*map(F.lit, ROLES[1:])), F.lower(F.trim("role")))
     slim = turns.select(
-        "conv_id", F.floor(F.col("turn") / block_turns).alias("block"), "turn",
+        F.to_json(F.struct("conv_id")).alias("conv"),  # a key that isn't null
+        "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(2**62)).alias("turn"),
         F.when(role > 0, role.cast("int")).otherwise(-1).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"))
-    slim = slim.withColumn("block", F.coalesce("block", F.lit(2**62))).withColumn(
-        "conv", F.to_json(F.struct("conv_id")))  # a key that isn't null
+        F.regexp_replace(F.coalesce("text", F.lit("")), MARKER, "<| $1 |>").alias("text"))
+    # ranges of turn numbers, and blocks of them in case many turns share a number
+    order = Window.partitionBy("conv", "range").orderBy("turn", "role", "text")
+    slim = (slim.withColumn("range", F.floor(F.col("turn") / block_turns))
+            .withColumn("at", F.row_number().over(order) - 1)
+            .withColumn("block", F.struct("range", F.floor(F.col("at") / block_turns).alias("of_range"))))
 
     def in_order(*columns: str):
-        return F.array_sort(F.collect_list(F.struct(
-            F.coalesce("turn", F.lit(2**62)).alias("turn"), "role", *columns)))
+        return F.array_sort(F.collect_list(F.struct("at", "role", *columns)))
 
-    # the order of equal turn numbers and roles doesn't matter for the roles
     costs = slim.groupBy("conv", "block").agg(in_order().alias("run")).select(
         "conv", "block", _run_costs(F.col("run.role")).alias("costs"))
     borders = stored(

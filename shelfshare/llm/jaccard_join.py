@@ -1,11 +1,11 @@
-"""Similarity join of documents on word shingles with a MinHash LSH forest.
+"""Similarity join of documents on word shingles with MinHash bands.
 
 1. Every text becomes a set of shingles and a MinHash signature: for each of
-   ``TREES`` tries, a path of minimum hashes. Documents with the same set of
+   ``TREES`` bands, a path of minimum hashes. Documents with the same set of
    shingles form one class and go on as one.
-2. Two classes are candidates if their paths in some trie share a prefix. The
-   prefix starts at the full path and is shortened until two documents at the
-   threshold meet with the target probability.
+2. Two classes are candidates if they share a band. All bands have the same
+   length, the longest at which two documents at the threshold meet with the
+   target probability.
 3. Candidates are grouped into clusters, and all pairs inside a cluster are
    verified on their exact shingle sets. A large cluster is cut into blocks,
    and each pair of blocks is a piece of work of bounded size. Only link

@@ -50,7 +50,7 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document."""
-    return mixing.mix(_table(spark, base, "documents"))
+    return mixing.mix(_table(spark, base, "documents")).drop("doc_key")
 
 
 def shard_assignment(spark: SparkSession, base: str) -> DataFrame:

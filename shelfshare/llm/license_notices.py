@@ -49,4 +49,24 @@ NOTICES = [
      "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "long",
      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("AGPL-3.0", "header",
+     "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+     "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+     "(at your option) any later version."),
+    ("LGPL-2.1", "header",
+     "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+     "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+     "(at your option) any later version."),
+    ("LGPL-3.0", "header",
+     "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+     "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+     "(at your option) any later version."),
+    ("EPL-2.0", "header",
+     "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+     "2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Unlicense", "header", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", "warranty",
+     "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+     "held liable for any damages arising from the use of this software."),
+    ("BSL-1.0", "short", "Distributed under the Boost Software License, Version 1.0."),
 ]

@@ -73,6 +73,8 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     * Null texts and those with fewer than five words hold no notice.
     * Repeated rows are reported each by itself.
+    * Licences borrow each other's words. Of notices found on the same words, only
+      the one that explains most of them is reported.
     * A notice with fewer than five words can't be found.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id",
@@ -88,11 +90,26 @@ def find_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
                      F.slice("words", start + 1, length).alias("around")))
     there = _shingles(F.col("around"), F.lit(0), F.size("around") - SHINGLE_WORDS)
     contained = F.size(F.array_intersect("notice_shingles", there)) / F.size("notice_shingles")
-    return (found.select("row_id", "doc_id", "license", "notice",
-                         F.struct(contained.alias("containment"), (-F.col("first_word")).alias("at")).alias("m"))
-            .groupBy("row_id", "doc_id", "license", "notice").agg(F.max("m").alias("m"))
-            .where(F.col("m.containment") >= LEAST_CONTAINMENT)
-            .select("doc_id", "license", "notice", "m.containment", (-F.col("m.at")).alias("first_word")))
+    fits = F.struct(contained.alias("containment"), (-F.col("first_word")).alias("at"))
+    best = (found.select("row_id", "doc_id", "license", "notice", fits.alias("m"),
+                         F.size("notice_shingles").alias("n"))
+            .groupBy("row_id", "doc_id", "license", "notice").agg(F.max("m").alias("m"), F.first("n").alias("n"))
+            .where(F.col("m.containment") >= LEAST_CONTAINMENT))
+    match = F.struct((F.col("m.containment") * F.col("n")).alias("shared"), "m.containment", "license", "notice",
+                     (-F.col("m.at")).alias("first_word"), (F.col("n") + SHINGLE_WORDS - 1 - F.col("m.at")).alias("end"))
+
+    def stands(one: Column) -> Column:
+        """No better match covers most of the same words."""
+        def covers(other: Column) -> Column:
+            common = F.least(one["end"], other["end"]) - F.greatest(one["first_word"], other["first_word"])
+            return common * 2 > F.least(one["end"] - one["first_word"], other["end"] - other["first_word"])
+
+        return ~F.exists("matches", lambda other: (other > one) & covers(other))
+
+    # a document has as many matches as there are notices, at most
+    return (best.groupBy("row_id", "doc_id").agg(F.collect_list(match).alias("matches"))
+            .select("doc_id", F.explode(F.filter("matches", stands)).alias("m"))
+            .select("doc_id", "m.license", "m.notice", "m.containment", "m.first_word"))
 
 
 def notice_table(spark, notices: list[tuple[str, str, str]]) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfshare.llm.common import free_name, stored, whole_text
+from shelfshare.llm.common import document_key, free_name, stored, whole_text
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_BUCKET = 20_000
@@ -81,16 +81,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
 
     Returns one row per input row: ``doc_id``, ``size`` (words), ``source_size``,
     ``target`` (words wanted from its source), ``taken`` (words the mix takes,
-    repeats counted) and ``repeats``.
+    repeats counted), ``repeats`` and ``doc_key``.
 
     * A document is taken whole, at most ``MAX_REPEATS`` times.
     * Null and empty texts have size 0 and are never taken.
     * A null source is a source of its own.
     * Repeated rows count as documents of their own.
-    * The order depends on ``seed`` and ``doc_id`` alone, so reruns agree.
+    * The order depends on ``seed``, ``doc_id`` and text alone, so reruns agree.
     """
     sized = stored(docs.select(
-        F.monotonically_increasing_id().alias("row_id"), "doc_id", F.col("source").cast("string"),
+        F.monotonically_increasing_id().alias("row_id"), "doc_id", document_key().alias("doc_key"),
+        F.col("source").cast("string"),
         F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     n_rows = sizes.agg(F.sum("n")).first()[0] or 0
@@ -98,10 +99,10 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
 
     targets = stored(source_targets(sizes, weights, share))
     queued = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
-              .drop("source").withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id")))
+              .drop("source").withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_key")))
     # the top bits of the shuffled order, moved so that they grow with it
     bucket = F.shiftright("shuffled", 64 - bits)
-    sent = with_running_total(queued, "size", "sent", bucket, ["shuffled", "doc_id", "row_id"],
+    sent = with_running_total(queued, "size", "sent", bucket, ["shuffled", "doc_key", "row_id"],
                               ["source_no"])
     entries = stored(
         sent.where("size > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
@@ -116,13 +117,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     return (queued.join(taken, "row_id", "left")
             .withColumn("repeats", F.coalesce("repeats", F.lit(0)))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.col("repeats")).alias("taken"), "repeats"))
+                    (F.col("size") * F.col("repeats")).alias("taken"), "repeats", "doc_key"))
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, repeated as often as it takes them."""
-    times, key = free_name(docs, "repeats"), free_name(docs, "mixed_id")
-    chosen = (mix(docs, **settings).where("repeats > 0").groupBy(F.col("doc_id").alias(key))
-              .agg(F.max("repeats").cast("int").alias(times)))
-    return (docs.join(chosen, docs["doc_id"].eqNullSafe(chosen[key]))
+    """The rows of ``docs`` that the mix takes, repeated as often as it takes them.
+
+    Rows with the same ``doc_id`` and text stand for each other.
+    """
+    times, key = free_name(docs, "repeats"), free_name(docs, "mixed_key")
+    chosen = (mix(docs, **settings).where("repeats > 0").groupBy(F.col("doc_key").alias(key))
+              .agg(F.sum("repeats").cast("int").alias(times)))
+    return (docs.withColumn(key, document_key()).dropDuplicates([key]).join(chosen, key)
             .withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns))

@@ -133,14 +133,18 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with a finite, non-zero vector of the usual length."""
+    """``vec_id`` and ``vector`` of the rows with a finite, non-zero vector of the usual length.
+
+    Of rows with the same ``vec_id`` one is left, that of the smallest vector.
+    """
     v = F.col("vector")
     good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & v.isNotNull()
         & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists(v, lambda x: x != 0))
     lengths = good.groupBy(F.size(v).alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return good.where(F.size(v) == (lengths.length if lengths else 0))
+    usual = good.where(F.size(v) == (lengths.length if lengths else 0))
+    return usual.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -156,6 +160,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5,
 
     * Vectors that are null, zero, of an unusual length or hold a null or
       non-finite component take no part, nor do rows without a ``vec_id``.
+    * Repeated rows, and rows that share a ``vec_id``, count as one vector.
     * With fewer than ``k`` other vectors, all of them are returned.
     * An empty table or one without queries gives an empty result.
     """

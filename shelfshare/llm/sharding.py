@@ -1,6 +1,6 @@
 """Shards of nearly equal bytes through fixed virtual slots.
 
-A record's identifier is hashed into one of a fixed number of virtual slots.
+A record's identifier and text are hashed into one of a fixed number of virtual slots.
 Bytes are totalled per slot, and a small versioned table maps slots to shards.
 Rebalancing edits that table: slots that fit their shard stay where they are,
 the others are dealt, largest first, to the emptiest shard. Records never
@@ -13,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfshare.llm.common import stored, whole_text
+from shelfshare.llm.common import free_name, stored, whole_text
 
 N_SLOTS = 4096
 RECORD_OVERHEAD = 16
 
 
-def virtual_slot(key: Column, n_slots: int = N_SLOTS) -> Column:
-    """The slot of a record; it never changes while ``n_slots`` stays the same."""
-    return F.pmod(F.xxhash64(key), F.lit(n_slots)).cast("int")
+def virtual_slot(n_slots: int = N_SLOTS) -> Column:
+    """The slot of a document; it stays the same as long as the document and ``n_slots`` do.
+
+    The text counts too, so that documents without an identifier are spread.
+    """
+    return F.pmod(F.xxhash64("doc_id", whole_text()), F.lit(n_slots)).cast("int")
 
 
 def slot_totals(records: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
@@ -103,7 +106,7 @@ def sized_records(docs: DataFrame, n_slots: int = N_SLOTS) -> DataFrame:
     text = whole_text()
     return docs.select("doc_id", (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"),
-                       virtual_slot(F.col("doc_id"), n_slots).alias("virtual_slot"))
+                       virtual_slot(n_slots).alias("virtual_slot"))
 
 
 def assign_shards(docs: DataFrame, n_shards: int, map_path: str, version: int = 1,
@@ -115,8 +118,8 @@ def assign_shards(docs: DataFrame, n_shards: int, map_path: str, version: int =
     ``virtual_slot``. ``previous`` names the stored version to edit.
 
     * Shards come out nearly equal in bytes; one record is never split.
-    * Repeated rows are records of their own and share a slot, as do rows
-      without a ``doc_id``.
+    * Repeated rows are records of their own and share a slot. Rows that have
+      only the ``doc_id`` in common, or none, do not.
     * An empty table gives an empty result and a map all the same.
     """
     spark = docs.sparkSession
@@ -136,7 +139,12 @@ def assign_shards(docs: DataFrame, n_shards: int, map_path: str, version: int =
                     (F.col("start") + F.col("place")).alias("place"), "virtual_slot"))
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write the documents as one folder of Parquet files per shard."""
-    shards = assigned.select("doc_id", "shard").distinct()
-    docs.join(shards, "doc_id").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, map_path: str, version: int, path: str, n_slots: int = N_SLOTS) -> None:
+    """Write every row of ``docs`` into one folder of Parquet files per shard, by a stored map.
+
+    The slot is computed from the row itself, so no row depends on a match elsewhere.
+    """
+    slot, shard = free_name(docs, "virtual_slot"), free_name(docs, "shard")
+    slots = read_map(docs.sparkSession, map_path, version).toDF(slot, shard)
+    (docs.withColumn(slot, virtual_slot(n_slots)).join(F.broadcast(slots), slot)  # one row per slot
+     .drop(slot).write.partitionBy(shard).parquet(path))

@@ -56,6 +56,20 @@ def test_mix_of_odd_rows(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_have_the_words_that_the_mix_takes(spark):
+    draw = random.Random(8)
+    rows = [(draw.choice([None, *range(60)]), "w " * draw.randint(0, 9) + draw.choice("ab"), draw.choice("xyz"))
+            for _ in range(400)]
+    docs = spark.createDataFrame(rows + rows[:100], "doc_id long, text string, source string")
+    taken = Counter()
+    for r in mixing.mix(docs).collect():
+        taken[r.doc_id] += r.taken
+    given = Counter()
+    for r in mixing.mixed_documents(docs).collect():
+        given[r.doc_id] += len(r.text.split())
+    assert given == +taken
+
+
 def check_places(found):
     places = defaultdict(list)
     for r in found:
@@ -86,3 +100,21 @@ def test_shards_of_odd_rows(spark, scratch):
     check_places(found)
     assert Counter(r["size"] for r in found) == Counter(len((r.text or "").encode()) + 16 for r in docs.collect())
     assert sharding.assign_shards(docs.limit(0), 3, f"{scratch}/empty").count() == 0
+
+
+def test_written_shards_keep_every_document(spark, scratch):
+    # half of the documents have no identifier or the same one
+    docs = spark.range(12_000).selectExpr(
+        "case when id % 4 = 0 then null when id % 4 = 1 then 7 else id end doc_id",
+        "concat(id, repeat('x', cast(id % 50 as int))) text", "id shard")
+    assigned = sharding.assign_shards(docs, 6, f"{scratch}/map").groupBy("shard").sum("size").collect()
+    sizes = [r[1] for r in assigned]
+    assert len(sizes) == 6 and max(sizes) < 1.01 * min(sizes)
+    sharding.write_shards(docs, f"{scratch}/map", 1, f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert sorted(r.shard for r in written.collect()) == list(range(12_000))
+    stored = written.groupBy("shard_").agg({"text": "count"}).collect()
+    assert len(stored) == 6
+
+    sharding.write_shards(odd_documents(spark), f"{scratch}/map", 1, f"{scratch}/odd")
+    assert spark.read.parquet(f"{scratch}/odd").count() == odd_documents(spark).count()

@@ -60,6 +60,16 @@ def test_license_notices(spark):
     assert license_scan.find_notices(docs.limit(0), table).count() == 0
 
 
+def test_verbatim_notices_name_their_own_license(spark):
+    docs = spark.createDataFrame([(i, f"first words {wording} and last") for i, (_, _, wording) in enumerate(NOTICES)]
+                                 + [(999, f"{NOTICES[0][2]} {NOTICES[-1][2]}")], "doc_id long, text string")
+    found = {}
+    for r in license_scan.find_notices(docs, license_scan.notice_table(spark, NOTICES)).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    assert found.pop(999) == {NOTICES[0][0], NOTICES[-1][0]}
+    assert found == {i: {license_} for i, (license_, _, _) in enumerate(NOTICES)}
+
+
 @pytest.fixture(scope="module")
 def secret_model(spark):
     """Credentials and look-alikes made up for the test."""
@@ -162,3 +172,12 @@ def test_nearest_neighbours(spark, monkeypatch):
     assert [r.vec_id for r in few] == [1, 2]
     assert nearest.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
     assert nearest.nearest_neighbours(table, F.lit(False)).count() == 0
+
+
+def test_repeated_vectors_push_no_neighbour_out(spark):
+    draw = np.random.default_rng(2)
+    rows = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(300, 8)))]
+    schema = "vec_id long, embedding array<float>"
+    once, often = (sorted(map(tuple, nearest.nearest_neighbours(spark.createDataFrame(r, schema), F.col("vec_id") % 50 == 0)
+                              .collect())) for r in (rows, rows + rows[50:200] * 3))
+    assert once == often and len(once) == 30
