@@ -4,12 +4,13 @@ Long runs of token characters are candidates, as are short ones that are mixed
 or that something is set to. A random forest learned from labelled findings
 weighs a candidate's length, how often its characters change kind, how much of
 it dictionary words cover, where it was found and which words stand beside it.
-The fitted trees are read as expressions, so texts are searched by DataFrame
-operations alone.
+The fitted trees are followed by array expressions, so texts are searched by
+DataFrame operations alone.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -35,15 +36,35 @@ DICTIONARY_WORDS = 5000
 LEAST_USES = 20
 NEIGHBOUR_BUCKETS = 128
 PATH_BUCKETS = 32
+DEPTH = 10
+# Each tree is a list of nodes. A node leads to the node ``lower`` if its feature is no larger than
+# its bound, else to ``upper``; a leaf has -1 there and the share of secrets among its findings.
+TREES = "array<array<struct<feature int, bound double, lower int, upper int, share double>>>"
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A fitted forest as a SQL expression over ``features``, and the dictionary behind them."""
+    """The nodes of a fitted forest in JSON (see ``TREES``), and the dictionary behind its features."""
 
-    probability: str
+    trees: str
     dictionary: tuple[str, ...]
 
+    def probability(self) -> Column:
+        """The mean over all trees of the share of secrets in the leaf that ``features`` lead to."""
+        trees = F.from_json(F.lit(self.trees), TREES)
+
+        def share(features: Column, tree: Column) -> Column:
+            def next_node(at: Column, _: Column) -> Column:
+                node = tree[at]
+                lower = F.get(features, node["feature"]) <= node["bound"]
+                return F.when(node["lower"] < 0, at).otherwise(F.when(lower, node["lower"]).otherwise(node["upper"]))
+
+            return tree[F.aggregate(F.sequence(F.lit(1), F.lit(DEPTH)), F.lit(0), next_node)]["share"]
+
+        # a list of one, so that the features are worked out once and not at every node
+        return F.transform(F.array("features"), lambda features: F.aggregate(
+            trees, F.lit(0.0), lambda total, tree: total + share(features, tree)) / F.size(trees))[0]
+
 
 def dictionary(docs: DataFrame) -> tuple[str, ...]:
     """The words of 4 to 12 letters that the whole corpus uses most."""
@@ -114,38 +135,32 @@ def _measured(found: DataFrame, known: tuple[str, ...]) -> DataFrame:
                                       buckets(path_words, PATH_BUCKETS)).alias("features"))
 
 
-def _as_expression(spark: SparkSession, forest: RandomForestClassificationModel) -> str:
-    """The mean over all trees of the share of secrets in the leaf that ``features`` lead to."""
+def _nodes(spark: SparkSession, forest: RandomForestClassificationModel) -> str:
+    """The forest's nodes in JSON, as it stores them itself."""
     path = scratch_path(spark, "secret-forest")
     forest.write().save(path)
-    nodes = {}
-    for row in spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect():  # a bounded model
-        nodes.setdefault(row.treeID, {})[row.id] = row
-
-    def branch(tree: dict, at: int) -> str:
-        node = tree[at]
-        if node.leftChild < 0:
-            return f"{node.impurityStats[1] / sum(node.impurityStats)}D"
-        return (f"IF(features[{node.split.featureIndex}] <= {node.split.leftCategoriesOrThreshold[0]}D, "
-                f"{branch(tree, node.leftChild)}, {branch(tree, node.rightChild)})")
-
-    trees = ", ".join(branch(tree, 0) for tree in nodes.values())
-    return f"aggregate(array({trees}), 0D, (total, x) -> total + x) / {len(nodes)}"
+    trees = {}
+    rows = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").orderBy("treeID", "id")
+    for n in rows.collect():  # no more than the depth and number of trees allow
+        trees.setdefault(n.treeID, []).append({
+            "feature": n.split.featureIndex, "bound": (n.split.leftCategoriesOrThreshold or [0.0])[0],
+            "lower": n.leftChild, "upper": n.rightChild, "share": n.impurityStats[1] / sum(n.impurityStats)})
+    return json.dumps(list(trees.values()))
 
 
 def train(findings: DataFrame, known: tuple[str, ...], trees: int = 40, seed: int = 1) -> SecretModel:
     """Learn from candidates with a column ``is_secret`` of 0 or 1; others are left out."""
     # learning passes over the findings many times
     measured = stored(_measured(findings.where("is_secret in (0, 1)"), known))
-    forest = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=10, seed=seed,
+    forest = RandomForestClassifier(labelCol="is_secret", numTrees=trees, maxDepth=DEPTH, seed=seed,
                                     featureSubsetStrategy="onethird").fit(
         measured.select("is_secret", array_to_vector("features").alias("features")))
-    return SecretModel(_as_expression(findings.sparkSession, forest), known)
+    return SecretModel(_nodes(findings.sparkSession, forest), known)
 
 
 def scored(found: DataFrame, model: SecretModel) -> DataFrame:
     """Candidates with ``probability``, that of being a secret."""
-    return _measured(found, model.dictionary).select(*found.columns, F.expr(model.probability).alias("probability"))
+    return _measured(found, model.dictionary).select(*found.columns, model.probability().alias("probability"))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, path: str = "source",

@@ -131,16 +131,16 @@ def test_every_secret_of_a_word(spark, secret_model):
         assert (key[0], sha256(key[1])) in found_secrets(spark, secret_model, texts)
 
 
-def test_expression_equals_the_fitted_forest(spark, secret_model, monkeypatch):
+def test_probability_equals_the_fitted_forest(spark, secret_model, monkeypatch):
     fitted = []
-    real = secret_scan._as_expression
-    monkeypatch.setattr(secret_scan, "_as_expression", lambda s, forest: fitted.append(forest) or real(s, forest))
+    real = secret_scan._nodes
+    monkeypatch.setattr(secret_scan, "_nodes", lambda s, forest: fitted.append(forest) or real(s, forest))
     docs = spark.range(400).selectExpr("id doc_id", "concat('key = ', sha1(cast(id as string)), ' or v2', id * 7919) text",
                                        "'a' source")
     found = secret_scan.candidates(docs)
     model = secret_scan.train(found.withColumn("is_secret", (F.length("candidate") + F.col("doc_id")).cast("int") % 2), ())
-    vectors = secret_scan._measured(found, ()).select(array_to_vector("features").alias("features"),
-                                                      F.expr(model.probability).alias("p"))
+    vectors = secret_scan._measured(found, ()).withColumn("p", model.probability()).withColumn(
+        "features", array_to_vector("features"))
     gaps = fitted[0].transform(vectors).select(F.abs(vector_to_array("probability")[1] - F.col("p")).alias("gap"))
     assert gaps.agg(F.max("gap")).first()[0] < 1e-9
 
