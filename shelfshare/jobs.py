@@ -17,8 +17,8 @@ from shelfshare.config import PUBLISHED
 from shelfshare.operators.classify import classify_lines, classify_market
 from shelfshare.operators.versions import newest_line_versions
 from shelfshare.plans import (
-    analytics, assortment, audits, backfill, compare, estimates, ingest, pricing, publish, reach, refresh,
-    reports, series,
+    analytics, assortment, audits, backfill, changes, compare, estimates, ingest, pricing, publish, reach,
+    refresh, reports, series,
 )
 from shelfshare.plans.inputs import CORE, FULL, Cubes, ReportInputs
 from shelfshare.session import scratch_path
@@ -512,6 +512,18 @@ def published_report_rows(spark: SparkSession, base: str) -> DataFrame:
     return refresh.published_rows(spark, refresh.load_catalog(inputs.targets), out)
 
 
+LAST_REFRESH = datetime(2025, 9, 10, 8, tzinfo=timezone.utc)
+
+
+def refresh_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every published figure that this week's refresh changes against last week's."""
+    new = ReportInputs.load(spark, base)
+    old = ReportInputs.from_raw(changes.tables_at(new.raw, LAST_REFRESH))
+    return changes.changed_figures(
+        changes.published_figures(old, PUBLISHED.with_as_of(LAST_REFRESH.date())),
+        changes.published_figures(new, PUBLISHED))
+
+
 def run_report_by_key(spark: SparkSession, base: str, key: str = "ytd_share_cereal") -> DataFrame:
     """Compute and publish one catalogued report; returns its rows as published."""
     out = scratch_path(spark, "report-on-demand")
