@@ -1,7 +1,7 @@
 """Toxicity scores learned by weak supervision.
 
-Word beginnings that labelled toxic texts favour become voters, and a few
-patterns of hits join them. A generative label model estimates how often each
+Word beginnings and short words that labelled toxic texts favour become voters,
+and a few patterns of hits join them. A generative label model estimates how often each
 voter fires in either class and how strongly voters repeat each other; with
 the given label as one more, fallible voter, it turns the votes on each
 training text into a posterior label. A linear classifier learned on the
@@ -32,13 +32,16 @@ LABEL_ACCURACY = 0.95
 
 
 def normalised(text: Column) -> Column:
-    """Lower-case words, each after one space."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case words, each between spaces."""
+    return F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word beginnings with the weights of the linear classifier."""
+    """Word beginnings with the weights of the linear classifier.
+
+    A beginning that ends in a space is a whole short word.
+    """
 
     stems: tuple[str, ...]
     weights: tuple[float, ...]  # one per stem, then one per pattern
@@ -117,12 +120,16 @@ def fit_linear(votes: np.ndarray, target: np.ndarray, texts: np.ndarray, ridge:
 
 
 def _favoured_stems(texts: DataFrame) -> tuple[str, ...]:
-    """Word beginnings found mostly in toxic training texts, each at its telling length."""
+    """Word beginnings found mostly in toxic training texts, each at its telling length.
+
+    A word too short for a beginning counts as a whole, with the space after it.
+    """
     shortest, longest = STEM_LENGTHS
-    words = F.filter(F.array_distinct(F.split("words", " ")), lambda w: F.length(w) >= shortest)
-    starts = F.array_distinct(F.flatten(F.transform(words, lambda w: F.transform(
-        F.sequence(F.lit(shortest), F.least(F.length(w), F.lit(longest))),
-        lambda n: F.substring(w, F.lit(1), n)))))
+    words = F.filter(F.array_distinct(F.split("words", " ")), lambda w: w != "")
+    starts = F.array_distinct(F.flatten(F.transform(words, lambda w: F.when(
+        F.length(w) < shortest, F.array(F.concat(w, F.lit(" ")))).otherwise(F.transform(
+            F.sequence(F.lit(shortest), F.least(F.length(w), F.lit(longest))),
+            lambda n: F.substring(w, F.lit(1), n))))))
     usual = texts.agg(F.avg("toxic")).first()[0] or 0.0
     if not 0 < usual < 1:
         return ()

@@ -25,6 +25,17 @@ def test_held_out_toxicity(spark, data_dir):
     assert n[1, True] / (n[1, True] + n[1, False]) > 0.85
 
 
+def test_short_words_are_judged_as_wholes(spark):
+    # Made-up words: "zug" and "ox" only stand in texts labelled toxic, longer words that begin alike
+    # in others, and the words around them in both.
+    said = ["you zug", "such an ox!", "you zugor", "such an oxen"]
+    docs = spark.createDataFrame([(i, f"{said[i % 4]} {i}") for i in range(400)], "doc_id long, text string")
+    model = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 4 < 2) toxic"))
+    assert {"zug ", "ox "} <= set(model.stems)
+    new = spark.createDataFrame([("Zug",), ("such an ox",), ("zugor",), ("oxen",), ("",)], "text string")
+    assert [r.toxicity >= 0.5 for r in toxicity.scored(new, model).collect()] == [True, True, False, False, False]
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = odd_documents(spark)
     labels = docs.selectExpr("doc_id", "cast(null as int) toxic")
