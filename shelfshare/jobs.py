@@ -332,6 +332,11 @@ def price_in_force(spark: SparkSession, base: str) -> DataFrame:
     return pricing.price_in_force(ReportInputs.load(spark, base), PUBLISHED)
 
 
+def price_change_response(spark: SparkSession, base: str) -> DataFrame:
+    """Units of an item in a store in the four weeks before and after each change of its price."""
+    return pricing.price_change_response(ReportInputs.load(spark, base), PUBLISHED)
+
+
 def brand_price_elasticity(spark: SparkSession, base: str) -> DataFrame:
     """How strongly each listed brand's units react to its price, within stores."""
     return pricing.brand_price_elasticity(ReportInputs.load(spark, base), PUBLISHED)
@@ -347,6 +352,11 @@ def category_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
     return series.category_sales_forecast(ReportInputs.load(spark, base), PUBLISHED, date(2025, 6, 1))
 
 
+def category_sales_forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """The three-month forecasts of every month of 2025, held against the sales that followed."""
+    return series.category_sales_forecast_accuracy(ReportInputs.load(spark, base), PUBLISHED, date(2025, 1, 1))
+
+
 def store_reach_any_period(spark: SparkSession, base: str) -> DataFrame:
     """Distinct stores per listed brand in the 1, 4, 13 and 52 weeks up to every Sunday."""
     inputs, out = ReportInputs.load(spark, base), scratch_path(spark, "store-reach")

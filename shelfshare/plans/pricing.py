@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,35 @@ def price_in_force(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
         F.col("before.price").alias("price_before"), F.col("before.sale_date").alias("priced_on"))
 
 
+def price_change_response(inputs: ReportInputs, cfg: ReportConfig, days: int = 28,
+                          least_change: float = 0.05) -> DataFrame:
+    """Units of an item that a store bought in the ``days`` before its price changed and in those from then on.
+
+    A price counts as changed if it differs by ``least_change`` or more from the
+    last one on an earlier day. Changes are left out if either period reaches
+    beyond the reported days. A change shows on a day with sales, which count as
+    after it, so single changes say little about items that a store seldom buys.
+    Units are first totalled per store, item and day.
+    """
+    priced = (F.col("units") > 0) & F.col("sales_amount").isNotNull()
+    price = F.sum(F.when(priced, F.col("sales_amount"))).cast("double") / F.sum(F.when(priced, F.col("units")))
+    daily = (portfolio_lines(inputs.lines, cfg)
+             .filter(F.col("store_id").isNotNull() & F.col("item_name").isNotNull()
+                     & F.col("sale_date").between(F.lit(cfg.start), F.lit(cfg.as_of)))
+             .groupBy("store_id", "item_name", "sale_date")
+             .agg(price.alias("price"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+             .withColumn("day", F.unix_date("sale_date")))
+    of_item = Window.partitionBy("store_id", "item_name").orderBy("day")
+    before = F.last("price", ignorenulls=True).over(of_item.rowsBetween(Window.unboundedPreceding, -1))
+    units = F.sum("units")
+    return (daily.select("store_id", "item_name", F.col("sale_date").alias("changed_on"), before.alias("price_before"),
+                         "price", F.coalesce(units.over(of_item.rangeBetween(-days, -1)), F.lit(0)).alias("units_before"),
+                         units.over(of_item.rangeBetween(0, days - 1)).alias("units_after"))
+            .filter((F.abs(F.col("price") / F.nullif("price_before", F.lit(0.0)) - 1) >= least_change)
+                    & F.col("changed_on").between(F.lit(cfg.start + timedelta(days=days)),
+                                                  F.lit(cfg.as_of - timedelta(days=days - 1)))))
+
+
 def brand_price_elasticity(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
     """Price elasticity of each listed brand's units, each store compared only with itself.
 

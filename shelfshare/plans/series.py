@@ -79,6 +79,27 @@ def share_breakpoints(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
                 _levels, "category string, channel string, first_day date, last_day date, days long, share_pct double"))
 
 
+def _country_forecasts(monthly: DataFrame, n_months: int) -> DataFrame:
+    """The ``whole`` sales of each ``category`` in the ``n_months`` from each ``start`` on.
+
+    ``monthly`` has the sales of the months before a start; ``age`` is 1 for the last one.
+    """
+    history = monthly.groupBy("start", "category").agg(
+        F.map_from_entries(F.collect_list(F.struct("age", "sales"))).alias("sales"))  # one entry per month
+    ages = F.sequence(F.lit(1), F.lit(12))
+    known = F.filter(ages, lambda a: F.col("sales")[a].isNotNull() & (F.col("sales")[a + 12] > 0))
+
+    def smoothed(over: Column, back: int = 0) -> Column:
+        return F.aggregate(over, F.lit(0.0), lambda total, a: total + F.coalesce(
+            F.col("sales")[a + back], F.lit(0.0)) * F.pow(F.lit(SMOOTHING), a))
+
+    growth = F.when(F.size(known) > 0, smoothed(known) / smoothed(known, 12))
+    level = smoothed(ages) / sum(SMOOTHING ** a for a in range(1, 13))
+    return (history.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(n_months - 1))))
+            .select("start", "category", F.add_months("start", F.col("ahead")).alias("month"), F.coalesce(
+                F.col("sales")[F.lit(12) - F.col("ahead")] * growth, level).alias("whole")))
+
+
 def category_sales_forecast(inputs: ReportInputs, cfg: ReportConfig, start: date, n_months: int = 3) -> DataFrame:
     """Marketplace sales of the months from ``start`` on, per tracked category and city, beside the actual ones.
 
@@ -96,20 +117,8 @@ def category_sales_forecast(inputs: ReportInputs, cfg: ReportConfig, start: date
     past = monthly.filter(F.col("age") > 0).withColumn("sales", F.coalesce(F.col("sales").cast("double"), F.lit(0.0)))
     weight = F.pow(F.lit(SMOOTHING), F.col("age"))
 
-    history = past.groupBy("category", "age").agg(F.sum("sales").alias("sales")).groupBy("category").agg(
-        F.map_from_entries(F.collect_list(F.struct("age", "sales"))).alias("sales"))  # one entry per month
-    ages = F.sequence(F.lit(1), F.lit(12))
-    known = F.filter(ages, lambda a: F.col("sales")[a].isNotNull() & (F.col("sales")[a + 12] > 0))
-
-    def smoothed(over: Column, back: int = 0) -> Column:
-        return F.aggregate(over, F.lit(0.0), lambda total, a: total + F.coalesce(
-            F.col("sales")[a + back], F.lit(0.0)) * F.pow(F.lit(SMOOTHING), a))
-
-    growth = F.when(F.size(known) > 0, smoothed(known) / smoothed(known, 12))
-    level = smoothed(ages) / sum(SMOOTHING ** a for a in range(1, 13))
-    country = (history.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(n_months - 1))))
-               .select("category", F.add_months(first, F.col("ahead")).alias("month"), F.coalesce(
-                   F.col("sales")[F.lit(12) - F.col("ahead")] * growth, level).alias("whole")))
+    totals = past.groupBy("category", "age").agg(F.sum("sales").alias("sales")).withColumn("start", first)
+    country = _country_forecasts(totals, n_months).drop("start")
     cities = past.groupBy("category", "city_id").agg(F.sum(F.col("sales") * weight).alias("recent"))
     sums = cities.groupBy("category").agg(F.sum("recent").alias("all"), F.count("*").alias("n"))
     part = F.when(F.col("all") > 0, F.col("recent") / F.col("all")).otherwise(1 / F.col("n"))
@@ -126,3 +135,34 @@ def category_sales_forecast(inputs: ReportInputs, cfg: ReportConfig, start: date
     return (forecast.withColumn("key", key).join(actual.select(key.alias("key"), "sales"), "key", "left")
             .select("month", "category", "level", "city_id", "forecast",
                     money(F.coalesce("sales", F.lit(0))).alias("actual")))
+
+
+def category_sales_forecast_accuracy(inputs: ReportInputs, cfg: ReportConfig, first: date,
+                                     n_months: int = 3) -> DataFrame:
+    """The country forecasts of every month from ``first`` on, beside the sales that followed and last year's.
+
+    Each forecast sees only the months before its ``start``. The market is read
+    once; its monthly totals serve all forecasts. Open months are left out.
+    """
+    m, end = inputs.sub_map, cfg.as_of.replace(day=1)
+    monthly = (inputs.market.filter((F.col("country_name") == cfg.country) & m.tracked(F.col("sub_category"))
+                                    & (F.col("processed_date") < F.lit(end)))
+               .groupBy(m.category(F.col("sub_category")).alias("category"),
+                        month_start(F.col("processed_date")).alias("month"))
+               .agg(money(F.coalesce(F.sum("sales"), F.lit(0))).alias("actual")))
+    starts = F.explode(F.sequence(F.lit(first), F.lit(end), F.expr("interval 1 month")))
+    age = F.months_between("start", "month").cast("int")
+    past = monthly.withColumn("start", starts).select(
+        "start", "category", age.alias("age"), F.col("actual").cast("double").alias("sales")).filter(F.col("age") > 0)
+    last_year = monthly.select("category", F.add_months("month", 12).alias("month"), F.col("actual").alias("last_year"))
+
+    def missed_pct(guess: str) -> Column:
+        actual = F.col("actual").cast("double")
+        return F.when(actual > 0, F.abs(F.col(guess).cast("double") - actual) / actual * 100)
+
+    return (_country_forecasts(past, n_months).filter(F.col("month") < F.lit(end))
+            .join(monthly, ["category", "month"], "left").join(last_year, ["category", "month"], "left")
+            .select("start", "month", "category", F.col("whole").alias("forecast"), "last_year",
+                    money(F.coalesce("actual", F.lit(0))).alias("actual"),
+                    missed_pct("whole").alias("forecast_missed_pct"),
+                    missed_pct("last_year").alias("last_year_missed_pct")))

@@ -132,3 +132,10 @@ def test_failed_query_writes_nothing(spark, inputs, scratch, monkeypatch):
     with pytest.raises(RuntimeError, match="query failed"):
         refresh.weekly_refresh(inputs, CFG, scratch)
     assert os.listdir(scratch) == []
+
+
+def test_one_report_on_demand(spark, inputs, scratch):
+    rows = refresh.run_report_by_key(inputs, CFG, scratch, "ytd_share_cereal").collect()
+    assert rows and [tuple(map(str, r)) for r in rows] == published(spark, scratch, "ytd_share_cereal")
+    with pytest.raises(KeyError, match="no_such_report"):
+        refresh.run_report_by_key(inputs, CFG, scratch, "no_such_report")

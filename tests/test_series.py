@@ -65,6 +65,18 @@ def test_forecast_follows_growth_and_adds_up(growing):
     assert {k: r.forecast for k, r in changed.items()} == {k: r.forecast for k, r in found.items()}
 
 
+def test_replayed_forecasts_equal_those_made_at_the_time(growing):
+    replayed = series.category_sales_forecast_accuracy(growing, PUBLISHED, date(2025, 1, 1)).collect()
+    assert len(replayed) == 6 * 3 + 2 + 1  # the months after August are still open
+    for start in (date(2025, 2, 1), date(2025, 7, 1)):
+        made = {r.month: r for r in series.category_sales_forecast(growing, PUBLISHED, start)
+                .where("level = 'country'").collect()}
+        for r in (r for r in replayed if r.start == start):
+            assert r.forecast == pytest.approx(made[r.month].forecast) and r.actual == made[r.month].actual
+            assert float(r.last_year) * 1.3 == pytest.approx(float(r.actual), rel=0.05)
+            assert r.last_year_missed_pct == pytest.approx(100 - 100 * float(r.last_year / r.actual))
+
+
 def test_forecast_beats_last_year(spark, data_dir):
     base = os.path.join(data_dir, "sf0.1")
     rows = jobs.category_sales_forecast(spark, base).where("level = 'country'").collect()

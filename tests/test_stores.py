@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfshare import jobs
 from shelfshare.config import PUBLISHED
-from shelfshare.plans import assortment, audits, pricing, reach
-from shelfshare.plans.inputs import FULL, ReportInputs
+from shelfshare.plans import analytics, assortment, audits, pricing, reach
+from shelfshare.plans.inputs import CORE, FULL, ReportInputs
 from tests.compare import assert_same_rows
 
 LINES = ("sale_date date, brand string, store_id string, item_name string, order_id string, portfolio string, "
@@ -140,3 +140,33 @@ def test_planted_elasticity(inputs, spark):
     found = pricing.brand_price_elasticity(with_lines(inputs, spark, rows), PUBLISHED).first()
     assert (found.observations, found.stores) == (360, 30)
     assert found.elasticity == pytest.approx(-1.5, abs=0.01) and found.std_error < 0.01
+
+
+def test_units_around_price_changes(inputs, spark):
+    change = date(2024, 6, 10)
+    sold = [(-29, 5, 10), (-28, 3, 6), (-1, 2, 4), (-1, 4, None), (0, 1, 3), (0, 1, 3), (27, 7, 21), (28, 9, 27)]
+    rows = [(change + timedelta(days=d), "b", "s", "i", "o", units, None if amount is None else Decimal(amount))
+            for d, units, amount in sold]
+    rows += [(change, "b", None, "i", "o", 1, Decimal(9)), (change, "b", "s", None, "o", 1, Decimal(9)),
+             (change, "b", "free", "i", "o", 1, Decimal(0)), (change + timedelta(days=1), "b", "free", "i", "o", 1, Decimal(1)),
+             (date(2024, 1, 5), "b", "early", "i", "o", 1, Decimal(1)), (date(2024, 1, 28), "b", "early", "i", "o", 1, Decimal(2)),
+             (date(2025, 8, 1), "b", "late", "i", "o", 1, Decimal(1)), (date(2025, 8, 22), "b", "late", "i", "o", 1, Decimal(2))]
+    found = pricing.price_change_response(with_lines(inputs, spark, rows), PUBLISHED).collect()
+    assert [tuple(r) for r in found] == [("s", "i", change, 2.0, 3.0, 9, 9)]
+
+
+def test_share_by_city_size(inputs, spark):
+    # Made up: four cities that sell one listed brand, with a market of a tracked sub-category in each.
+    brand = next(b for b in inputs.taxonomy(CORE).allow_list if b.startswith("Loops"))
+    people = spark.createDataFrame([(1, 500_000), (2, 100_000), (3, 99_999), (4, None)], "city_id long, population long")
+    day, cities = date(2024, 5, 20), (1, 2, 3, 4, 99, None)
+    lines = spark.createDataFrame([(day, brand, "x", c, "FOODSNACKS_NL", Decimal(10 * n)) for n, c in enumerate(cities, 1)],
+                                  "sale_date date, brand string, item_name string, city_id long, portfolio string, "
+                                  "sales_amount decimal(18,2)")
+    market = spark.createDataFrame([(day, "Northland", "Cold Cereal", c, Decimal(100)) for c in cities],
+                                   "processed_date date, country_name string, sub_category string, city_id long, "
+                                   "sales decimal(18,2)")
+    found = analytics.monthly_share_by_city_tier(replace(inputs, lines=lines, market=market), people, PUBLISHED)
+    assert {(r.month, r.tier, r.share) for r in found.collect()} == {
+        (date(2024, 5, 1), "large", "10.00%"), (date(2024, 5, 1), "medium", "20.00%"),
+        (date(2024, 5, 1), "small", "30.00%"), (date(2024, 5, 1), "unknown", "50.00%")}
