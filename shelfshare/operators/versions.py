@@ -3,12 +3,12 @@
 Both feeds are append-only logs: a sales line is delivered again when it is
 corrected (newer ``ingested_at``) or re-sent unchanged (an exact copy), and a
 market key is restated by a later snapshot. Reports read the current version
-only. Picking it is one shuffle on the identifying key and a
-``row_number() = 1`` window: Catalyst prunes unused columns through the
-window (so a report reads only the columns it needs) and inserts a
-per-partition group limit before the shuffle, which drops superseded
-versions and exact copies map-side. Exact copies are identical, so which
-copy is kept does not matter.
+only, and only the columns that they need.
+
+Most sales lines are delivered once. Counting the rows of each ``line_id``
+finds the others, and only these are shuffled and sorted to pick the newest
+version with a ``row_number() = 1`` window. Exact copies are identical, so
+which copy is kept does not matter.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.functions.dates import parse_sale_date
+from shelfshare.operators.likely import marked, repeated
 
 MARKET_KEY = ("processed_date", "store_id", "sub_category")
 
@@ -38,8 +39,10 @@ def newest_line_versions(lines: DataFrame) -> DataFrame:
     Rows equal in (line_id, ingested_at) are copies, so the choice is unique.
     """
     w = Window.partitionBy("line_id").orderBy(F.col("ingested_at").desc())
-    return (lines.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1).drop("_rn"))
+    lines = marked(lines, repeated(lines, "line_id"), "line_id", "_again")
+    newest = (lines.filter("_again").withColumn("_rn", F.row_number().over(w))
+              .filter(F.col("_rn") == 1).drop("_rn"))
+    return lines.filter(~F.col("_again")).unionByName(newest).drop("_again")
 
 
 def clean_brand_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ was interrupted is completed by the next one (see
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -42,7 +41,7 @@ STORED_LINES_SCHEMA = T.StructType(
     CLEAN_LINES_SCHEMA.fields + [T.StructField("sale_month", T.DateType())])
 
 
-def _newest_lines(lines: DataFrame) -> DataFrame:
+def newest_lines(lines: DataFrame) -> DataFrame:
     """The newest version of each delivered line, as stored: invalid dates are NULL."""
     return (newest_line_versions(lines).withColumn("sale_date", parse_sale_date(F.col("datestr")))
             .withColumn("sale_month", month_start(F.col("sale_date"))).select(*STORED_LINE_COLUMNS))
@@ -50,7 +49,7 @@ def _newest_lines(lines: DataFrame) -> DataFrame:
 
 def write_clean_brand_lines(lines: DataFrame, table: str, quarantine: str | None = None) -> None:
     """Full load: newest version per line; invalid versions to quarantine."""
-    (clustered(_newest_lines(lines), LINE_PARTITIONS, "line_id").write.mode("overwrite")
+    (clustered(newest_lines(lines), LINE_PARTITIONS, "line_id").write.mode("overwrite")
      .partitionBy(*LINE_PARTITIONS).parquet(table))
     if quarantine is not None:
         quarantined_versions(lines).write.mode("overwrite").parquet(quarantine)
@@ -88,8 +87,7 @@ def _among(column: Column, values: list) -> Column:
 
 
 def merge_brand_lines(spark: SparkSession, table: str, batch: DataFrame,
-                      quarantine: str | None = None,
-                      before_swap: Callable[[list[date]], None] | None = None) -> None:
+                      quarantine: str | None = None) -> None:
     """Merge newly delivered line versions into the clean table at ``table``.
 
     Per line, the newest of the stored and the delivered versions wins; if its
@@ -98,17 +96,14 @@ def merge_brand_lines(spark: SparkSession, table: str, batch: DataFrame,
 
     One scan of the key columns finds the partitions that hold the batch's
     lines; those and the partitions they move to are rewritten.
-    ``before_swap`` gets the sale months of both before anything changes.
     """
     checkpoint_root(spark)
     finish_swaps(spark, table, LINE_PARTITIONS, "line_id")
     stored = _stored_lines(spark, table)
-    newest = _newest_lines(batch).checkpoint()
+    newest = newest_lines(batch).checkpoint()
     touched = (stored.select("line_id", *LINE_PARTITIONS)
                .join(newest.select("line_id"), "line_id", "left_semi").select(*LINE_PARTITIONS)
                .union(newest.select(*LINE_PARTITIONS)).distinct().collect())  # one row per partition
-    if before_swap is not None:
-        before_swap(sorted({r["sale_month"] for r in touched if r["sale_month"] is not None}))
     if touched:
         marks = spark.createDataFrame([tuple(r) for r in touched], "portfolio string, sale_month date")
         merged = newest_line_versions(stored.filter(_in_partitions(touched)).unionByName(newest))
