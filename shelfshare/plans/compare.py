@@ -5,37 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfshare.functions.dates import month_start
+from shelfshare.operators.likely import likely_among
 from shelfshare.operators.versions import CLEAN_LINE_COLUMNS
 
-BUCKETS = 1024
 
+def _unlike_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``line_id`` of each line whose digest differs, or that one version lacks.
 
-def _digests(lines: DataFrame, cell: list[str]) -> DataFrame:
-    """What a cell of a table holds, in a few numbers that don't depend on its order."""
-    row = F.struct(*CLEAN_LINE_COLUMNS)
-    return lines.groupBy(*cell).agg(F.struct(
-        F.count("*"), F.bit_xor(F.xxhash64(row)), F.bit_xor(F.xxhash64(F.lit("again"), row))).alias("digest"))
-
-
-def _in_different_cells(old: DataFrame, new: DataFrame, cell: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The lines of both versions in those cells whose digests differ."""
-    a, b = _digests(old, cell), _digests(new, cell).withColumnRenamed("digest", "other")
-    different = a.join(b, cell, "full").filter(~F.col("digest").eqNullSafe(F.col("other"))).select(*cell)
-    return old.join(different, cell, "left_semi"), new.join(different, cell, "left_semi")
+    Digests skip NULLs, so where they stand is part of what is digested.
+    """
+    columns = [F.col(c) for c in CLEAN_LINE_COLUMNS]
+    digest = F.xxhash64(*columns, *(c.isNull() for c in columns)).alias("digest")
+    sides = [v.select("line_id", digest, F.lit(n).alias("n")) for v, n in ((old, 1), (new, -1))]
+    return (sides[0].union(sides[1]).groupBy("line_id")
+            .agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"))
+            .filter((F.col("n") != 0) | (F.col("digest") != 0)).select("line_id"))
 
 
 def line_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """Lines that only one version has, or whose values differ: ``line_id``, ``change``, ``changed_columns``.
 
-    Digests per month, and then per bucket of lines within the months that
-    differ, leave few lines to be matched. A line that moved to another month
-    changes the digests of both.
+    Only digests of all lines are shuffled. They leave few whole lines to be
+    matched, however the differences are spread over the table.
     """
-    old, new = (v.select(*CLEAN_LINE_COLUMNS, month_start(F.col("sale_date")).alias("_month"),
-                         F.pmod(F.xxhash64("line_id"), F.lit(BUCKETS)).alias("_bucket")) for v in (old, new))
-    for cell in (["_month"], ["_month", "_bucket"]):
-        old, new = _in_different_cells(old, new, cell)
+    unlike = _unlike_lines(old, new)
+    old, new = (likely_among(v, unlike, "line_id") for v in (old, new))
     values = [c for c in CLEAN_LINE_COLUMNS if c != "line_id"]
     changed = F.filter(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c))
                                  for c in values)), lambda c: c.isNotNull())
