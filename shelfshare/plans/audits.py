@@ -7,11 +7,9 @@ the mapping maintained.
 
 from __future__ import annotations
 
-import unicodedata
 from datetime import date, timedelta
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -20,6 +18,7 @@ from shelfshare.config import ReportConfig
 from shelfshare.functions.dates import in_years, month_start, parse_sale_date
 from shelfshare.functions.shares import money
 from shelfshare.operators.cubes import portfolio_lines
+from shelfshare.operators.likely import likely_among, repeated
 from shelfshare.operators.versions import MARKET_KEY
 from shelfshare.plans.inputs import FULL, ReportInputs
 
@@ -52,10 +51,9 @@ def unlisted_brand_audit(inputs: ReportInputs, cfg: ReportConfig) -> DataFrame:
             .orderBy(F.desc_nulls_last("sales"), "brand"))
 
 
-@F.pandas_udf(StringType())
-def _composed(texts: pd.Series) -> pd.Series:
-    """Letters and their accents as one character each, where Unicode has one."""
-    return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+def _composed(text: Column) -> Column:
+    """Letters and their accents as one character each, where Unicode has one; ``text`` must not be NULL."""
+    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
 
 
 def _shortened(text: Column) -> Column:
@@ -126,8 +124,10 @@ def duplicate_delivery_report(brand_lines: DataFrame) -> DataFrame:
     """Lines delivered more than once: raw rows, load times and exact copies.
 
     Rows are copies if they agree in every column, NULL with NULL. Copies
-    collapse before the first shuffle, however many there are.
+    collapse before their first shuffle, however many there are, and lines
+    delivered once are left out before.
     """
+    brand_lines = likely_among(brand_lines, repeated(brand_lines, "line_id"), "line_id")
     different = brand_lines.groupBy(*brand_lines.columns).agg(F.count("*").alias("rows"))
     return (different.groupBy("line_id")
             .agg(F.sum("rows").alias("raw_rows"), F.count_distinct("ingested_at").alias("versions"),
