@@ -116,7 +116,8 @@ def items_bought_together(inputs: ReportInputs, cfg: ReportConfig, least_share:
     """Sets of two or more items that enough orders contain together, found by pattern growth.
 
     Orders are divided among tasks by the frequent items in them, and each task
-    grows its sets only as long as enough orders hold them.
+    grows its sets only as long as enough orders hold them. Orders of a single
+    item only count towards that item.
     """
     orders = (portfolio_lines(inputs.lines, cfg)
               .filter(in_years(F.col("sale_date"), cfg.years) & F.col("order_id").isNotNull()
@@ -126,10 +127,13 @@ def items_bought_together(inputs: ReportInputs, cfg: ReportConfig, least_share:
     orders = orders.checkpoint()
     n = max(orders.count(), 1)
     least = max(least_orders, n * least_share)
+    several = orders.filter(F.size("items") > 1)
     # half an order less, so that rounding can't lose a set that just reaches the threshold
-    found = FPGrowth(minSupport=min(1.0, (-(-least // 1) - 0.5) / n)).fit(orders).freqItemsets.checkpoint()
-    single = found.filter(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("own"))
-    sets = found.filter(F.size("items") > 1).select(F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
+    support = min(1.0, (-(-least // 1) - 0.5) / max(several.count(), 1))
+    found = FPGrowth(minSupport=support).fit(several).freqItemsets.checkpoint()
+    single = orders.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("own"))
+    sets = found.filter((F.size("items") > 1) & (F.col("freq") >= least)).select(
+        F.array_sort("items").alias("items"), F.col("freq").alias("orders"))
     shares = F.aggregate(F.collect_list(F.col("own") / n), F.lit(1.0), lambda product, share: product * share)
     return (sets.withColumn("item", F.explode("items")).join(single, "item").groupBy("items", "orders")
             .agg(shares.alias("by_chance")).select("items", "orders", (F.col("orders") / n / F.col("by_chance")).alias("lift")))
