@@ -15,7 +15,7 @@ import base64
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,10 +94,10 @@ def encoder(ranks_path: str):
     with open(ranks_path, "rb") as f:
         ranks_file = f.read()
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:  # one text at a time becomes a Python object
         codec = _codec(ranks_file)
-        return texts.map(lambda text: codec.encode(text).tobytes())
+        return pa.array((codec.encode(text.as_py()).tobytes() for text in texts), pa.binary())
 
     return encode
 
@@ -107,10 +107,10 @@ def decoder(ranks_path: str):
     with open(ranks_path, "rb") as f:
         ranks_file = f.read()
 
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decode(packed: pa.Array) -> pa.Array:
         codec = _codec(ranks_file)
-        return packed.map(lambda ids: codec.decode(np.frombuffer(ids, "<u4")))
+        return pa.array((codec.decode(np.frombuffer(ids.as_buffer(), "<u4")) for ids in packed), pa.binary())
 
     return decode
 
