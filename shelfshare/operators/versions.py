@@ -13,7 +13,7 @@ which copy is kept does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfshare.functions.dates import parse_sale_date
@@ -38,11 +38,15 @@ def newest_line_versions(lines: DataFrame) -> DataFrame:
 
     Rows equal in (line_id, ingested_at) are copies, so the choice is unique.
     """
-    w = Window.partitionBy("line_id").orderBy(F.col("ingested_at").desc())
-    lines = marked(lines, repeated(lines, "line_id"), "line_id", "_again")
-    newest = (lines.filter("_again").withColumn("_rn", F.row_number().over(w))
-              .filter(F.col("_rn") == 1).drop("_rn"))
-    return lines.filter(~F.col("_again")).unionByName(newest).drop("_again")
+    return _first_of_repeated(lines, "line_id", Window.partitionBy("line_id").orderBy(F.col("ingested_at").desc()))
+
+
+def _first_of_repeated(rows: DataFrame, key: str, w: WindowSpec) -> DataFrame:
+    """The first row of each partition of ``w``, whose rows share their ``key``; rows with a key of their own stay put."""
+    rows = marked(rows, repeated(rows, key), key, "_again")
+    first = (rows.filter("_again").withColumn("_rn", F.row_number().over(w))
+             .filter(F.col("_rn") == 1).drop("_rn"))
+    return rows.filter(~F.col("_again")).unionByName(first).drop("_again")
 
 
 def clean_brand_lines(lines: DataFrame) -> DataFrame:
@@ -64,6 +68,18 @@ def current_market_rows(market: DataFrame) -> DataFrame:
     The kept row has the latest ``snapshot_at``; ties go to the larger ``row_id``.
     Filters on the key columns are pushed below the window by Catalyst.
     """
-    w = Window.partitionBy(*MARKET_KEY).orderBy(F.col("snapshot_at").desc(), F.col("row_id").desc())
-    return (market.withColumn("_rn", F.row_number().over(w))
+    return (market.withColumn("_rn", F.row_number().over(_latest_snapshot()))
             .filter(F.col("_rn") == 1).select(*MARKET_COLUMNS))
+
+
+def current_stored_snapshots(market: DataFrame) -> DataFrame:
+    """The rows of :func:`current_market_rows`, for stored snapshots that are read again and again.
+
+    Only restated keys are shuffled, at the price of two more scans.
+    """
+    hashed = market.withColumn("_key", F.xxhash64(*MARKET_KEY))
+    return _first_of_repeated(hashed, "_key", _latest_snapshot()).select(*MARKET_COLUMNS)
+
+
+def _latest_snapshot() -> WindowSpec:
+    return Window.partitionBy(*MARKET_KEY).orderBy(F.col("snapshot_at").desc(), F.col("row_id").desc())

@@ -1,11 +1,12 @@
 """Narrowing a table down to listed keys, and what it spares."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from shelfshare.operators.likely import likely_among, repeated
-from shelfshare.sources.tables import BRAND_LINES_SCHEMA
+from shelfshare.operators.versions import current_market_rows
+from shelfshare.sources.tables import BRAND_LINES_SCHEMA, MARKET_DAILY_SCHEMA
 from shelfshare.streaming import maintain
-from tests.fixtures import CFG
+from tests.fixtures import CFG, MARKET
 from tests.test_merge import line
 
 
@@ -33,3 +34,22 @@ def test_later_batches_leave_stored_lines_alone(spark, scratch):
     add(1, line(1, "2024-04-05", 2), line(3, "2024-03-07", 2))  # repeated after a stop
     assert {r.line_id: r.sale_date for r in maintain.read_clean_lines(spark, state).collect()} == {
         1: date(2024, 4, 5), 2: date(2024, 3, 6), 3: date(2024, 3, 7)}
+
+
+def test_later_batches_leave_stored_snapshots_alone(spark, scratch):
+    def snapshot(i, day, store, sub="Bars"):  # made up, some without a date, store or sub-category
+        return (i, day, *MARKET[0][2:4], sub, store, *MARKET[0][6:9], datetime(2025, 1, i, tzinfo=timezone.utc))
+
+    day, state = MARKET[0][1], maintain.MarketState(scratch)
+    batches = [[snapshot(1, day, "s"), snapshot(2, None, "s"), snapshot(3, day, None), snapshot(4, day, "s", None)],
+               [snapshot(5, day, "s"), snapshot(6, None, "s"), snapshot(7, None, None)]]
+    files = []
+    for number in (0, 1, 1):  # the second is repeated after a stop
+        maintain.apply_market_batch(spark, spark.createDataFrame(batches[number], MARKET_DAILY_SCHEMA), number, state, CFG)
+        files.append(set(spark.read.parquet(state.rows).inputFiles()))
+    assert files[0] < files[1]
+    whole = current_market_rows(spark.createDataFrame(sum(batches, []), MARKET_DAILY_SCHEMA))
+    found = maintain.read_clean_market(spark, state).collect()
+    assert sorted(found, key=str) == sorted(whole.collect(), key=str)
+    assert sorted(r.row_id for r in found) == [3, 4, 5, 6, 7]
+    assert [r.rows for r in maintain.read_market_cube(spark, state).filter("sub_category = 'Bars'").collect()] == [2]
